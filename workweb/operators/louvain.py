@@ -31,6 +31,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from workweb.session import materialize
+
 from workweb.operators.projections import DEFAULT_CHUNK
 from workweb.operators.setsig import identical_set_groups
 
@@ -59,65 +61,67 @@ class _Level:
         self.k = (
             b.join(staff, "company")
             .groupBy("node")
-            .agg(F.sum(F.col("a") * (F.col("n") - 1)).alias("K"))
-            .checkpoint()
+            .agg(F.sum(F.col("a") * (F.col("n") - 1)).alias("deg"))
+            .transform(materialize)
         )
 
     def aggregates(self, comm: DataFrame) -> tuple[DataFrame, DataFrame]:
         cc = (
             self.b.join(comm, "node")
             .groupBy("community", "company")
-            .agg(F.sum("a").alias("A"))
+            .agg(F.sum("a").alias("a_c"))
         )
         tot = (
             self.k.join(comm, "node")
             .groupBy("community")
-            .agg(F.sum("K").alias("tot"), F.count(F.lit(1)).alias("size"))
+            .agg(F.sum("deg").alias("tot"), F.count(F.lit(1)).alias("size"))
         )
         return cc, tot
 
     def modularity(self, comm: DataFrame) -> float:
+        """``Q = sum_c in(c)/M - (tot(c)/M)^2``, in one Spark action."""
         cc, tot = self.aggregates(comm)
-        inside = cc.agg(F.sum(F.col("A") * (F.col("A") - 1)).alias("s")).first()["s"] or 0
-        spread = tot.agg(F.sum(F.col("tot").cast("double") * F.col("tot")).alias("s")).first()["s"] or 0.0
-        return float(inside) / self.m - float(spread) / (self.m * self.m)
+        inside = cc.select((F.col("a_c") * (F.col("a_c") - 1)).cast("double").alias("x"), F.lit(0.0).alias("y"))
+        spread = tot.select(F.lit(0.0).alias("x"), (F.col("tot").cast("double") * F.col("tot")).alias("y"))
+        row = inside.unionByName(spread).agg(F.sum("x").alias("x"), F.sum("y").alias("y")).first()
+        return float(row["x"] or 0.0) / self.m - float(row["y"] or 0.0) / (self.m * self.m)
 
     def best_moves(self, comm: DataFrame, tol: float) -> DataFrame:
         """For each node, its best other community and the modularity gain."""
         cc, tot = self.aggregates(comm)
         m = F.lit(self.m)
-        own = comm.select("node", F.col("community").alias("D"))
+        own = comm.select("node", F.col("community").alias("own_c"))
         cand = (
-            _salted_lookup(self.b, cc.withColumnRenamed("community", "C"), "company", self.chunk)
+            _salted_lookup(self.b, cc.withColumnRenamed("community", "cand"), "company", self.chunk)
             .join(own, "node")
             .withColumn(
                 "part",
-                F.col("a") * (F.col("A") - F.when(F.col("C") == F.col("D"), F.col("a")).otherwise(F.lit(0))),
+                F.col("a") * (F.col("a_c") - F.when(F.col("cand") == F.col("own_c"), F.col("a")).otherwise(F.lit(0))),
             )
-            .groupBy("node", "D", "C")
+            .groupBy("node", "own_c", "cand")
             .agg(F.sum("part").alias("k"))
         )
-        tot_c = tot.select(F.col("community").alias("C"), F.col("tot").alias("totC"), F.col("size").alias("sizeC"))
+        tot_c = tot.select(F.col("community").alias("cand"), F.col("tot").alias("totC"), F.col("size").alias("sizeC"))
         scored = (
             cand.join(self.k, "node")
-            .join(tot_c, "C")
+            .join(tot_c, "cand")
             .withColumn(
                 "gain",
                 F.lit(2.0) * F.col("k") / m
-                - F.lit(2.0) * F.col("K")
-                * (F.col("totC") - F.when(F.col("C") == F.col("D"), F.col("K")).otherwise(F.lit(0)))
+                - F.lit(2.0) * F.col("deg")
+                * (F.col("totC") - F.when(F.col("cand") == F.col("own_c"), F.col("deg")).otherwise(F.lit(0)))
                 / (m * m),
             )
         )
-        stay = scored.where(F.col("C") == F.col("D")).select("node", F.col("gain").alias("g_own"), F.col("sizeC").alias("sizeD"))
-        other = scored.where(F.col("C") != F.col("D"))
-        best = other.groupBy("node", "D").agg(
-            F.min_by(F.struct("C", "gain", "sizeC"), F.struct(-F.col("gain"), F.col("C"))).alias("b")
+        stay = scored.where(F.col("cand") == F.col("own_c")).select("node", F.col("gain").alias("g_own"), F.col("sizeC").alias("sizeD"))
+        other = scored.where(F.col("cand") != F.col("own_c"))
+        best = other.groupBy("node", "own_c").agg(
+            F.min_by(F.struct("cand", "gain", "sizeC"), F.struct(-F.col("gain"), F.col("cand"))).alias("b")
         )
         return (
             best.join(stay, "node")
             .select(
-                "node", "D", F.col("b.C").alias("C"), (F.col("b.gain") - F.col("g_own")).alias("dq"),
+                "node", "own_c", F.col("b.cand").alias("cand"), (F.col("b.gain") - F.col("g_own")).alias("dq"),
                 "sizeD", F.col("b.sizeC").alias("sizeC"),
             )
             .where(F.col("dq") > F.lit(tol))
@@ -126,38 +130,45 @@ class _Level:
 
 def _apply(comm: DataFrame, moves: DataFrame) -> DataFrame:
     return (
-        comm.join(moves.select("node", "C"), "node", "left")
-        .select("node", F.coalesce("C", "community").alias("community"))
-        .checkpoint()
+        comm.join(moves.select("node", "cand"), "node", "left")
+        .select("node", F.coalesce("cand", "community").alias("community"))
+        .transform(materialize)
     )
 
 
-def _local_moves(level: _Level, comm: DataFrame, tol: float, level_no: int, max_sweeps: int) -> tuple[DataFrame, bool]:
+def _local_moves(
+    level: _Level, comm: DataFrame, tol: float, level_no: int, max_sweeps: int, level_gain: float
+) -> tuple[DataFrame, bool]:
+    """Synchronous sweeps until no node can gain (or the level's gains get
+    small, after which the caller contracts and continues one level up)."""
     moved_any = False
     q = level.modularity(comm)
     for sweep in range(max_sweeps):
-        moves = level.best_moves(comm, tol).checkpoint()
+        moves = level.best_moves(comm, tol).transform(materialize)
         if moves.isEmpty():
             return comm, moved_any
-        guarded = moves.where(~((F.col("sizeD") == 1) & (F.col("sizeC") == 1) & (F.col("C") > F.col("D"))))
-        accepted = None
-        for k in range(5):
+        guarded = moves.where(~((F.col("sizeD") == 1) & (F.col("sizeC") == 1) & (F.col("cand") > F.col("own_c"))))
+        accepted, q_new = None, q
+        for k in range(4):
             subset = guarded.where(
                 F.pmod(F.xxhash64("node", F.lit(level_no), F.lit(sweep), F.lit(k)), F.lit(1 << k)) == 0
             ) if k else guarded
             if subset.isEmpty():
                 continue
             trial = _apply(comm, subset)
-            q_new = level.modularity(trial)
-            if q_new > q + 1e-12:
-                accepted, q = trial, q_new
+            q_trial = level.modularity(trial)
+            if q_trial > q + 1e-12:
+                accepted, q_new = trial, q_trial
                 break
         if accepted is None:
             single = moves.orderBy(F.desc("dq"), "node").limit(1)
             accepted = _apply(comm, single)
-            q = level.modularity(accepted)
-        comm = accepted
+            q_new = level.modularity(accepted)
+        log.info("louvain level %d sweep %d: modularity %.6f", level_no, sweep, q_new)
+        comm, gained, q = accepted, q_new - q, q_new
         moved_any = True
+        if gained < level_gain:
+            return comm, moved_any
     log.warning("louvain level %d stopped after %d sweeps", level_no, max_sweeps)
     return comm, moved_any
 
@@ -169,14 +180,15 @@ def louvain_communities(
     max_levels: int = 50,
     max_sweeps: int = 200,
     chunk: int = DEFAULT_CHUNK,
+    level_gain: float = 1e-4,
 ) -> DataFrame:
     """``(name, community_id)`` for every user; the id is the least member name.
 
     ``users`` has ``name``; ``memberships`` has distinct ``(user, company)``
     rows (the WORKED_AT edges).  Users without co-workers stay alone.
     """
-    members = memberships.select("user", "company").distinct().checkpoint()
-    staff = members.groupBy("company").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    members = memberships.select("user", "company").distinct().transform(materialize)
+    staff = members.groupBy("company").agg(F.count(F.lit(1)).alias("n")).transform(materialize)
     m = staff.agg(F.sum(F.col("n") * (F.col("n") - 1)).alias("m")).first()["m"] or 0
     names = users.select("name").distinct()
     if m == 0:
@@ -184,27 +196,27 @@ def louvain_communities(
 
     groups = identical_set_groups(members, ["user"], ["company"])
     node_names = groups.groupBy("_group").agg(F.min("user").alias("node"))
-    user_node = groups.join(node_names, "_group").select("user", "node").checkpoint()
+    user_node = groups.join(node_names, "_group").select("user", "node").transform(materialize)
     b = (
         members.join(user_node, "user")
         .groupBy("node", "company")
         .agg(F.count(F.lit(1)).alias("a"))
-        .checkpoint()
+        .transform(materialize)
     )
     for level_no in range(max_levels):
         level = _Level(b, staff, float(m), chunk)
-        comm = level.k.select("node", F.col("node").alias("community")).checkpoint()
-        comm, moved = _local_moves(level, comm, tol, level_no, max_sweeps)
+        comm = level.k.select("node", F.col("node").alias("community")).transform(materialize)
+        comm, moved = _local_moves(level, comm, tol, level_no, max_sweeps, level_gain)
         if not moved:
             break
         user_node = (
-            user_node.join(comm, "node").select("user", F.col("community").alias("node")).checkpoint()
+            user_node.join(comm, "node").select("user", F.col("community").alias("node")).transform(materialize)
         )
         b = (
             b.join(comm, "node")
             .groupBy(F.col("community").alias("node"), "company")
             .agg(F.sum("a").alias("a"))
-            .checkpoint()
+            .transform(materialize)
         )
     naming = user_node.groupBy("node").agg(F.min("user").alias("community_id"))
     assigned = user_node.join(naming, "node").select(F.col("user").alias("name"), "community_id")

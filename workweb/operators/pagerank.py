@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from workweb.session import materialize
+
 
 def pagerank(
     vertices: DataFrame,
@@ -34,9 +36,9 @@ def pagerank(
         edges.join(out_weight, "src")
         .select("src", "dst", F.try_divide(F.col("weight").cast("double"), F.col("_w")).alias("share"))
         .where(F.col("share").isNotNull() & (F.col("share") != 0))
-        .checkpoint()
+        .transform(materialize)
     )
-    ids = vertices.select("id").distinct().checkpoint()
+    ids = vertices.select("id").distinct().transform(materialize)
     scores = ids.select("id", F.lit(base).alias("score"))
     for _ in range(max_iter):
         flow = (
@@ -47,7 +49,7 @@ def pagerank(
         new = (
             ids.join(flow.withColumnRenamed("dst", "id"), "id", "left")
             .select("id", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"))
-            .checkpoint()
+            .transform(materialize)
         )
         delta = (
             new.join(scores.withColumnRenamed("score", "_old"), "id")

@@ -108,7 +108,8 @@ def similarity_stats(same_company: DataFrame) -> DataFrame:
     each distinct undirected link.
     """
     e = same_company.select(
-        F.struct("src_label", "src").alias("a"), F.struct("dst_label", "dst").alias("b")
+        F.struct(F.col("src_label").alias("label"), F.col("src").alias("name")).alias("a"),
+        F.struct(F.col("dst_label").alias("label"), F.col("dst").alias("name")).alias("b"),
     )
     links = e.select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y")).distinct()
     tagged = e.select(F.lit("edge").alias("tag"), F.col("a").alias("n")).unionByName(

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from workweb.session import materialize
+
 
 def _signatures(members: DataFrame, item: list[str], elem: list[str], seed: int) -> DataFrame:
     h1 = F.xxhash64(F.lit(seed), *[F.col(c) for c in elem])
@@ -52,7 +54,7 @@ def identical_set_groups(
             .where(F.col("_hits") != F.col("_members"))
             .select("_group")
             .distinct()
-            .checkpoint()
+            .transform(materialize)
         )
         good = sig.join(bad, "_group", "left_anti").select(*item, "_group", "_size")
         done = good if done is None else done.unionByName(good)

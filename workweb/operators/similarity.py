@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from workweb.operators.projections import DEFAULT_CHUNK, salted_self_pairs
 from workweb.operators.setsig import identical_set_groups
+from workweb.session import materialize
 
 
 def _least_members(groups: DataFrame, group_cols: list[str], order_cols: list, k: int) -> DataFrame:
@@ -75,7 +76,7 @@ def node_similarity_metric(
     then cosine (both descending), then the least peer name.
     """
     members = worked_at.select(F.col("src").alias("user"), F.col("dst").alias("company")).distinct()
-    groups = identical_set_groups(members, ["user"], ["company"]).checkpoint()
+    groups = identical_set_groups(members, ["user"], ["company"]).transform(materialize)
     group_sets = (
         members.join(groups.select("user", "_group", "_size"), "user")
         .select("_group", "_size", "company")

@@ -41,7 +41,7 @@ from workweb.operators.similarity import node_similarity as identical_neighbourh
 from workweb.operators.similarity import node_similarity_metric as overlap_peers
 from workweb.plans import analysis as AN
 from workweb.plans.load import GRAPH_TABLE_NAMES, load_exports, run_audits
-from workweb.session import scratch_path, work_dir
+from workweb.session import materialize, scratch_path, work_dir
 from workweb.sources.exports import ExportTables, export_inventory, profile_exports as profile_tables
 from workweb.sources.graph_store import new_store_root
 
@@ -495,7 +495,7 @@ def top_ranked_neighbourhood(spark, tables_dir):
     """The ten highest-PageRank nodes with every outgoing edge."""
     st = _staged(spark, tables_dir)
     g = _in_memory_graph(st)
-    top = AN.employer_pagerank_top(g["user_nodes"], g["company_nodes"], g["worked_at_edges"]).checkpoint()
+    top = AN.employer_pagerank_top(g["user_nodes"], g["company_nodes"], g["worked_at_edges"]).transform(materialize)
     same = identical_neighbourhoods(P.project_subgraph(g["worked_at_edges"]), top_k=10)
     typed = {
         "STUDIED_AT": (g["studied_at_edges"], "User", "University", "dst"),

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -50,3 +50,16 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path)
+
+
+def materialize(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` to a new table in the work folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, and the re-read plan starts
+    afresh: no constraints or statistics of earlier steps are carried along,
+    which keeps planning time flat across the iterations of a loop.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
