@@ -40,7 +40,7 @@ from workweb.operators.merge import upsert_nodes as merge_nodes
 from workweb.operators.similarity import node_similarity as identical_neighbourhoods
 from workweb.operators.similarity import node_similarity_metric as overlap_peers
 from workweb.plans import analysis as AN
-from workweb.plans.load import GRAPH_TABLE_NAMES, load_exports, run_audits
+from workweb.plans.load import GRAPH_TABLE_NAMES, load_exports
 from workweb.session import materialize, scratch_path, work_dir
 from workweb.sources.exports import ExportTables, export_inventory, profile_exports as profile_tables
 from workweb.sources.graph_store import new_store_root
@@ -306,11 +306,6 @@ def _in_memory_graph(st: Staged, names=GRAPH_TABLE_NAMES) -> dict[str, DataFrame
 # ----------------------------------------------------------------- audits
 
 
-def _audits(spark, tables_dir) -> dict[str, DataFrame]:
-    st = _staged(spark, tables_dir)
-    return run_audits(st, _in_memory_graph(st))
-
-
 def missing_connections(spark, tables_dir):
     """Connection lines with no CONNECTED edge of the same date."""
     st = _staged(spark, tables_dir)
@@ -325,22 +320,42 @@ def missing_users(spark, tables_dir):
 
 def missing_companies(spark, tables_dir):
     """Offered company values without a Company node, per staging table."""
-    return _audits(spark, tables_dir)["missing_companies"]
+    st = _staged(spark, tables_dir)
+    offered = {
+        "stage_positions": st.positions,
+        "stage_contact_jobs": st.contact_jobs,
+        "stage_follows": st.follows,
+        "stage_saved_jobs": st.saved_jobs,
+    }
+    return A.missing_companies(offered, build_table(st, "company_nodes"))
 
 
 def duplicate_names(spark, tables_dir):
     """Names held by more than one node of a label."""
-    return _audits(spark, tables_dir)["duplicate_names"]
+    st = _staged(spark, tables_dir)
+    g = _in_memory_graph(st, ("user_nodes", "company_nodes", "university_nodes", "skill_nodes"))
+    return A.duplicate_names({
+        "User": g["user_nodes"], "Company": g["company_nodes"],
+        "University": g["university_nodes"], "Skill": g["skill_nodes"],
+    })
 
 
 def unique_violations(spark, tables_dir):
     """Violations of the key uniqueness rules."""
-    return _audits(spark, tables_dir)["unique_violations"]
+    st = _staged(spark, tables_dir)
+    names = ("user_nodes", "company_nodes", "university_nodes", "language_nodes", "skill_nodes", "job_nodes")
+    g = _in_memory_graph(st, names)
+    return A.unique_violations({
+        "User": (g["user_nodes"], "name"), "Company": (g["company_nodes"], "name"),
+        "University": (g["university_nodes"], "name"), "Language": (g["language_nodes"], "name"),
+        "Skill": (g["skill_nodes"], "name"), "Job": (g["job_nodes"], "job_id"),
+    })
 
 
 def node_key_violations(spark, tables_dir):
     """Incomplete certification keys and duplicate certification nodes."""
-    return _audits(spark, tables_dir)["node_key_violations"]
+    st = _staged(spark, tables_dir)
+    return A.node_key_violations(st.certifications, build_table(st, "certification_nodes"))
 
 
 # ---------------------------------------------------------- projections
