@@ -16,9 +16,12 @@ contracts communities into super nodes, until a level moves nothing.
 Simultaneous moves are kept safe as in Lu et al.: a singleton may join
 another singleton only if that one has the smaller id, a sweep is kept only
 if modularity rises, otherwise a hash-chosen half of the movers is tried,
-and as a last resort the single best move.  The run ends when no node of
-the top level can raise modularity by more than ``tol``, so merging any two
-linked communities gains at most ``tol``.
+and as a last resort the single best move.  A level stops sweeping once
+a sweep gains less than ``level_gain`` and is contracted.  The run ends
+when a level moves nothing, or when the last level gained less than
+``merge_tol`` and no node of the new top level (each one a community) can
+gain more than half of it, so merging any two linked communities gains at
+most ``merge_tol``.
 
 All decisions use exact integer sums and deterministic tie breaks (least
 community id), so the result does not depend on row order or partitioning.
@@ -138,22 +141,26 @@ def _apply(comm: DataFrame, moves: DataFrame) -> DataFrame:
 
 def _local_moves(
     level: _Level, comm: DataFrame, tol: float, level_no: int, max_sweeps: int, level_gain: float
-) -> tuple[DataFrame, bool]:
+) -> tuple[DataFrame, bool, float]:
     """Synchronous sweeps until no node can gain (or the level's gains get
-    small, after which the caller contracts and continues one level up)."""
+    small, after which the caller contracts and continues one level up).
+    Returns the assignment, whether anything moved, and the level's gain."""
     moved_any = False
     q = level.modularity(comm)
+    q_start = q
     for sweep in range(max_sweeps):
         moves = level.best_moves(comm, tol).transform(materialize)
-        if moves.isEmpty():
-            return comm, moved_any
-        guarded = moves.where(~((F.col("sizeD") == 1) & (F.col("sizeC") == 1) & (F.col("cand") > F.col("own_c"))))
+        allowed = ~((F.col("sizeD") == 1) & (F.col("sizeC") == 1) & (F.col("cand") > F.col("own_c")))
+        counts = moves.agg(F.count(F.lit(1)).alias("n"), F.count_if(allowed).alias("ok")).first()
+        if counts["n"] == 0:
+            return comm, moved_any, q - q_start
+        guarded = moves.where(allowed)
         accepted, q_new = None, q
-        for k in range(4):
+        for k in range(4 if counts["ok"] else 0):
             subset = guarded.where(
                 F.pmod(F.xxhash64("node", F.lit(level_no), F.lit(sweep), F.lit(k)), F.lit(1 << k)) == 0
             ) if k else guarded
-            if subset.isEmpty():
+            if k and subset.isEmpty():
                 continue
             trial = _apply(comm, subset)
             q_trial = level.modularity(trial)
@@ -168,19 +175,20 @@ def _local_moves(
         comm, gained, q = accepted, q_new - q, q_new
         moved_any = True
         if gained < level_gain:
-            return comm, moved_any
+            return comm, moved_any, q - q_start
     log.warning("louvain level %d stopped after %d sweeps", level_no, max_sweeps)
-    return comm, moved_any
+    return comm, moved_any, q - q_start
 
 
 def louvain_communities(
     users: DataFrame,
     memberships: DataFrame,
-    tol: float = 1e-7,
+    tol: float = 1e-9,
     max_levels: int = 50,
     max_sweeps: int = 200,
     chunk: int = DEFAULT_CHUNK,
-    level_gain: float = 1e-4,
+    level_gain: float = 1e-3,
+    merge_tol: float = 1e-4,
 ) -> DataFrame:
     """``(name, community_id)`` for every user; the id is the least member name.
 
@@ -203,10 +211,15 @@ def louvain_communities(
         .agg(F.count(F.lit(1)).alias("a"))
         .transform(materialize)
     )
+    last_gain = 1.0
     for level_no in range(max_levels):
         level = _Level(b, staff, float(m), chunk)
         comm = level.k.select("node", F.col("node").alias("community")).transform(materialize)
-        comm, moved = _local_moves(level, comm, tol, level_no, max_sweeps, level_gain)
+        if last_gain < merge_tol and level.best_moves(comm, merge_tol / 2).isEmpty():
+            # Every node is a community: no merge of two linked communities
+            # gains more than merge_tol, and the last level gained less.
+            break
+        comm, moved, last_gain = _local_moves(level, comm, tol, level_no, max_sweeps, level_gain)
         if not moved:
             break
         user_node = (

@@ -150,10 +150,12 @@ def load_exports(
     version = store.commit(built, loaded, extra)
     if run_audit:
         stored = store.tables(version, GRAPH_TABLE_NAMES)
-        audits = run_audits(Staged(exports), stored)
+        full = st if prev is None else Staged(exports, persist=True)
+        audits = run_audits(full, stored)
         audit_counts(audits).coalesce(1).write.mode("errorifexists").parquet(
             f"{store.root}/{version.folder}/{AUDITS}"
         )
+        full.release()
     st.release()
     report = (
         store.manifest(version)

@@ -362,8 +362,14 @@ def node_key_violations(spark, tables_dir):
 
 
 def _worked_at(spark, tables_dir) -> tuple[Staged, DataFrame]:
+    """Staged exports and the WORKED_AT edges, written once as a table.
+
+    Analyses read the edges several times (signatures, joins, reports);
+    writing them once keeps the name cleaning from running again per use.
+    """
     st = _staged(spark, tables_dir)
-    return st, public_columns("worked_at_edges", build_table(st, "worked_at_edges"))
+    edges = public_columns("worked_at_edges", build_table(st, "worked_at_edges"))
+    return st, materialize(edges, "worked_at_edges")
 
 
 def title_weighted_edges(spark, tables_dir):
