@@ -24,16 +24,18 @@ def title_weighted_edges(worked_at: DataFrame) -> DataFrame:
 
 
 def salted_self_pairs(
-    members: DataFrame, item: str, group: str, chunk: int = DEFAULT_CHUNK
+    members: DataFrame, item: str, group: str, chunk: int = DEFAULT_CHUNK, carry: str | None = None
 ) -> DataFrame:
     """All ordered ``(left, right)`` item pairs sharing a group, one row per
     shared group, self pairs included.
 
     ``members`` holds distinct ``(item, group)`` rows.  Groups larger than
     ``chunk`` are split into ``ceil(size / chunk)`` salt buckets on the left
-    side, with the right side replicated per bucket.
+    side, with the right side replicated per bucket.  A ``carry`` column of
+    ``members`` comes along as ``left_<carry>`` and ``right_<carry>``.
     """
-    m = members.select(F.col(item).alias("_item"), F.col(group).alias("_group"))
+    extra = [F.col(carry).alias("_carry")] if carry else []
+    m = members.select(F.col(item).alias("_item"), F.col(group).alias("_group"), *extra)
     buckets = m.groupBy("_group").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("_buckets")
     )
@@ -41,36 +43,61 @@ def salted_self_pairs(
     left = sized.select(
         "_group",
         F.col("_item").alias("left"),
+        *([F.col("_carry").alias(f"left_{carry}")] if carry else []),
         F.pmod(F.xxhash64("_item"), F.col("_buckets")).cast("int").alias("_salt"),
     )
     right = sized.select(
         "_group",
         F.col("_item").alias("right"),
+        *([F.col("_carry").alias(f"right_{carry}")] if carry else []),
         F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_salt"),
     )
-    return left.join(right, ["_group", "_salt"]).select("left", "right", F.col("_group").alias(group))
+    carried = [f"left_{carry}", f"right_{carry}"] if carry else []
+    return left.join(right, ["_group", "_salt"]).select("left", "right", F.col("_group").alias(group), *carried)
+
+
+def _employment_pairs(worked_at: DataFrame, chunk: int) -> tuple[DataFrame, DataFrame]:
+    """Co-worker pairs split by whether they can share more than one employer.
+
+    A user with a single employer shares exactly one company with each
+    co-worker, so pairs involving such a user have weight 1 and need no
+    aggregation; only pairs of two multi-employer users are summed.
+    """
+    members = worked_at.select(F.col("src").alias("user"), F.col("dst").alias("company")).distinct()
+    employers = members.groupBy("user").agg((F.count(F.lit(1)) > 1).alias("multi"))
+    flagged = salted_self_pairs(members.join(employers, "user"), "user", "company", chunk, carry="multi").where(
+        F.col("left") != F.col("right")
+    )
+    both = F.col("left_multi") & F.col("right_multi")
+    single = flagged.where(~both).select("left", "right", F.lit(1).cast("long").alias("weight"))
+    summed = (
+        flagged.where(both)
+        .groupBy("left", "right")
+        .agg(F.count(F.lit(1)).alias("weight"))
+    )
+    return single, summed
 
 
 def coworker_projection(worked_at: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Users linked by the number of employers they share, both directions.
 
     ``weight(u, v)`` counts companies with a WORKED_AT edge from both users;
-    no row pairs a user with itself.  Pair counts are summed with a map-side
-    partial aggregation before the shuffle.
+    no row pairs a user with itself.  Only pairs of two multi-employer users
+    are aggregated (with a map-side partial sum before the shuffle).
     """
-    members = worked_at.select(F.col("src").alias("user"), F.col("dst").alias("company")).distinct()
-    pairs = salted_self_pairs(members, "user", "company", chunk).where(F.col("left") != F.col("right"))
-    return pairs.groupBy(F.col("left").alias("src"), F.col("right").alias("dst")).agg(
-        F.count(F.lit(1)).alias("weight")
+    single, summed = _employment_pairs(worked_at, chunk)
+    return single.unionByName(summed).select(
+        F.col("left").alias("src"), F.col("right").alias("dst"), F.col("weight").cast("long")
     )
 
 
 def shared_employer_pairs(worked_at: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Unordered user pairs (``user_a < user_b``) with the employers shared."""
-    members = worked_at.select(F.col("src").alias("user"), F.col("dst").alias("company")).distinct()
-    pairs = salted_self_pairs(members, "user", "company", chunk).where(F.col("left") < F.col("right"))
-    return pairs.groupBy(F.col("left").alias("user_a"), F.col("right").alias("user_b")).agg(
-        F.count(F.lit(1)).alias("shared")
+    single, summed = _employment_pairs(worked_at, chunk)
+    return (
+        single.unionByName(summed)
+        .where(F.col("left") < F.col("right"))
+        .select(F.col("left").alias("user_a"), F.col("right").alias("user_b"), F.col("weight").cast("long").alias("shared"))
     )
 
 
