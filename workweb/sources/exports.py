@@ -105,6 +105,20 @@ def export_schema(kind: str) -> T.StructType:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read as fewer partitions than the cluster has cores.
+
+    Name cleaning is per-row regular-expression work that runs in the scan
+    stage; a small table stored as one row group would otherwise be cleaned
+    by a single task.  Large inputs already arrive in many partitions and are
+    left as they are, so no shuffle is added where the data is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass(frozen=True)
 class ExportTables:
     """The bundles table and one DataFrame per export kind."""
@@ -124,7 +138,7 @@ class ExportTables:
         """
         bundles = spark.read.schema(BUNDLES_SCHEMA).parquet(f"{folder}/bundles.parquet")
         tables = {
-            k: spark.read.schema(export_schema(k)).parquet(f"{folder}/{k}.parquet") for k in kinds
+            k: spread(spark.read.schema(export_schema(k)).parquet(f"{folder}/{k}.parquet")) for k in kinds
         }
         return cls(bundles, tables)
 
