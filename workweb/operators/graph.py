@@ -130,9 +130,13 @@ class Staged:
     def follows(self):
         return self._get("follows", S.stage_follows)
 
+    @property
+    def lines(self):
+        return self._get("lines", S.contact_lines)
+
     @property
     def contact_jobs(self):
-        return self._get("contact_jobs", S.stage_contact_jobs)
+        return self._get("contact_jobs", lambda t: S.stage_contact_jobs(t, self.lines))
 
     @property
     def invitations(self):
@@ -140,15 +144,15 @@ class Staged:
 
     @property
     def contact_names(self):
-        return self._get("contact_names", S.stage_contact_names)
+        return self._get("contact_names", lambda t: S.stage_contact_names(t, self.lines))
 
     @property
     def connections(self):
-        return self._get("connections", S.stage_connections)
+        return self._get("connections", lambda t: S.stage_connections(t, self.lines))
 
     @property
     def connection_lines(self):
-        return self._get("connection_lines", S.connection_lines)
+        return self._get("connection_lines", lambda t: S.connection_lines(t, self.lines))
 
     @property
     def parties(self):

@@ -135,15 +135,29 @@ def stage_follows(tables: ExportTables) -> DataFrame:
     ).distinct()
 
 
-def stage_contact_jobs(tables: ExportTables) -> DataFrame:
+def contact_lines(tables: ExportTables) -> DataFrame:
+    """Every connection line with its keys computed once.
+
+    ``contact`` (person key of the joined name, '' for private members),
+    ``company`` (company key), ``title`` (trimmed position), ``owner``
+    (null for a bundle missing from ``bundles``) and ``since`` (parsed
+    date).  The contact-based staged tables below all derive from it, so the
+    name rules run once per line.
+    """
+    return tables["connections"].join(owners(tables.bundles), "bundle_id", "left").select(
+        contact_key("first_name", "last_name").alias("contact"),
+        company_key("company").alias("company"),
+        F.trim("position").alias("title"),
+        "owner",
+        parse_day_date("connected_on").alias("since"),
+    )
+
+
+def stage_contact_jobs(tables: ExportTables, lines: DataFrame | None = None) -> DataFrame:
     """Each contact's employer and position over all connection lists."""
+    lines = contact_lines(tables) if lines is None else lines
     return (
-        tables["connections"]
-        .select(
-            contact_key("first_name", "last_name").alias("user"),
-            company_key("company").alias("company"),
-            F.trim("position").alias("title"),
-        )
+        lines.select(F.col("contact").alias("user"), "company", "title")
         .where(non_empty("user") & non_empty("company"))
         .distinct()
     )
@@ -159,29 +173,22 @@ def stage_invitations(tables: ExportTables) -> DataFrame:
     ).distinct()
 
 
-def stage_contact_names(tables: ExportTables) -> DataFrame:
+def stage_contact_names(tables: ExportTables, lines: DataFrame | None = None) -> DataFrame:
     """Distinct non-empty person keys of all contacts."""
-    return (
-        tables["connections"]
-        .select(contact_key("first_name", "last_name").alias("name"))
-        .where(non_empty("name"))
-        .distinct()
-    )
+    lines = contact_lines(tables) if lines is None else lines
+    return lines.select(F.col("contact").alias("name")).where(non_empty("name")).distinct()
 
 
-def connection_lines(tables: ExportTables) -> DataFrame:
-    """Every connection line as (contact, owner, since), unfiltered."""
-    return _owned(tables, "connections").select(
-        contact_key("first_name", "last_name").alias("contact"),
-        "owner",
-        parse_day_date("connected_on").alias("since"),
-    )
+def connection_lines(tables: ExportTables, lines: DataFrame | None = None) -> DataFrame:
+    """Every connection line of a known bundle as (contact, owner, since)."""
+    lines = contact_lines(tables) if lines is None else lines
+    return lines.where(F.col("owner").isNotNull()).select("contact", "owner", "since")
 
 
-def stage_connections(tables: ExportTables) -> DataFrame:
+def stage_connections(tables: ExportTables, lines: DataFrame | None = None) -> DataFrame:
     """Contact-to-owner connections with both names and a parsed date."""
     return (
-        connection_lines(tables)
+        connection_lines(tables, lines)
         .where(non_empty("contact") & non_empty("owner") & F.col("since").isNotNull())
         .distinct()
     )
