@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workweb.operators.common import Order, non_empty, order_key, pick_one
+from workweb.operators.common import Order, pick_one
 
 
 def upsert_nodes(existing: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -99,9 +99,3 @@ def delete_node(
         out[name] = (df.where(~hit), df.where(hit))
     return out
 
-
-def keep_non_empty(df: DataFrame, col: str) -> DataFrame:
-    return df.where(non_empty(col))
-
-
-__all__ = ["upsert_nodes", "upsert_edges", "delete_node", "order_key", "keep_non_empty"]
