@@ -192,3 +192,39 @@ def test_csv_reader_handles_quotes_index_and_latin1(spark):
     assert (a[0].bundle_id, a[0].first_name, a[0].last_name, a[0].company, a[0].position) == (
         1, "José", 'Ríos "JR"', "Acme, Inc.", "Line one\nline two")
     assert (b[0].bundle_id, b[0].first_name, b[0].last_name) == (2, "Núñez", "Peña")
+
+
+def test_audits_report_planted_faults(exports):
+    from workweb.operators import audits as A
+
+    st = Staged(exports)
+    connected = build_table(st, "connected_edges")
+    missing = _rows(A.missing_connections(st.connection_lines, connected))
+    # The impossible date, the nameless private member, and the older date of
+    # a pair whose edge kept a later one.
+    assert ("Gil Paz", "Ana Ríos", None) in missing
+    assert ("", "Ana Ríos", dt.date(2024, 1, 1)) in missing
+    assert ("Eva Luna", "Ana Ríos", dt.date(2023, 6, 4)) in missing
+    assert _rows(A.missing_users(exports["connections"], build_table(st, "user_nodes"))) == [("",)]
+    offered = {"stage_follows": st.follows, "stage_positions": st.positions}
+    gaps = _rows(A.missing_companies(offered, build_table(st, "company_nodes")))
+    assert ("stage_follows", "", 1) in gaps and ("stage_positions", None, 1) in gaps
+    keys = _rows(A.node_key_violations(st.certifications, build_table(st, "certification_nodes")))
+    assert keys == [("Ana Ríos", "Scrum", None, "missing authority")]
+
+
+def test_profile_matches_pandas(spark, exports):
+    from workweb.sources.exports import profile_table
+
+    df = exports["connections"]
+    got = {r.column_name: (r.data_type, r.rows, r.nulls, r.empties, r.distinct_values)
+           for r in profile_table("connections", df).collect()}
+    pdf = df.toPandas()
+    for c in df.columns:
+        col = pdf[c]
+        empties = int((col == "").sum()) if c != "bundle_id" else 0
+        want = (
+            "bigint" if c == "bundle_id" else "string",
+            len(pdf), int(col.isna().sum()), empties, int(col.dropna().nunique()),
+        )
+        assert got[c] == want
