@@ -192,6 +192,14 @@ def test_node_similarity_matches_brute_force(spark):
         assert got == _brute_identical(rows, top_k)
 
 
+def test_jaccard_below_one_for_users(spark):
+    sub = P.project_subgraph(_edges(spark))
+    got = {(r.src, r.dst): r.score for r in node_similarity(sub, top_k=10, cutoff=0.5, label="User").collect()}
+    assert len(got) == 12
+    assert got[("Ana", "Beto")] == 1.0 and got[("Dani", "Eva")] == 1.0
+    assert all(got[(x, "Caro")] == 0.5 and got[("Caro", x)] == 0.5 for x in ("Ana", "Beto", "Dani", "Eva"))
+
+
 def test_node_similarity_metric_matches_brute_force(spark):
     rows = GOLDEN + [("Hugo", "Acme", "t"), ("Hugo", "Bolt", "t"), ("Hugo", "Core", "t"), ("Ivan", "Core", "t")]
     got = {(r.src, r.dst): (r.shared, round(r.overlap, 9), round(r.cosine, 9))

@@ -33,14 +33,21 @@ def _least_members(groups: DataFrame, group_cols: list[str], order_cols: list, k
     return ranked
 
 
-def node_similarity(subgraph: DataFrame, top_k: int | None = 10) -> DataFrame:
-    """Pairs of nodes with identical neighbour sets (Jaccard 1.0).
+def node_similarity(
+    subgraph: DataFrame, top_k: int | None = 10, cutoff: float = 1.0, label: str | None = None
+) -> DataFrame:
+    """Pairs of nodes by Jaccard similarity of their neighbour sets.
 
-    ``subgraph`` has ``src_label, src, dst_label, dst``.  Each node keeps at
-    most ``top_k`` peers, ties by least ``(label, name)``; ``top_k=None``
-    keeps all peers of the group.
+    ``subgraph`` has ``src_label, src, dst_label, dst``; ``label`` limits the
+    compared nodes to one label.  At ``cutoff`` 1.0 only identical sets pair.
+    Each node keeps at most ``top_k`` peers, highest score first, ties by
+    least ``(label, name)``; ``top_k=None`` keeps all peers (cutoff 1.0).
     """
     members = subgraph.select("src_label", "src", "dst_label", "dst").distinct()
+    if label is not None:
+        members = members.where(F.col("src_label") == F.lit(label))
+    if cutoff < 1.0:
+        return _jaccard_peers(members, cutoff, top_k if top_k is not None else 10)
     groups = identical_set_groups(members, ["src_label", "src"], ["dst_label", "dst"], partition=["src_label"])
     if top_k is None:
         a = groups.select("_group", "src_label", "src")
@@ -120,3 +127,48 @@ def node_similarity_metric(
         F.col("p.overlap").alias("overlap"),
         F.col("p.cosine").alias("cosine"),
     )
+
+
+def _jaccard_peers(members: DataFrame, cutoff: float, top_k: int, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Jaccard below 1.0: pairs of identical-set groups through shared
+    neighbours, then each group's ``top_k + 1`` best candidates."""
+    groups = identical_set_groups(
+        members, ["src_label", "src"], ["dst_label", "dst"], partition=["src_label"]
+    ).transform(materialize)
+    group_sets = (
+        members.join(groups, ["src_label", "src"])
+        .select("_group", "_size", F.struct("dst_label", "dst").alias("_elem"))
+        .distinct()
+    )
+    sizes = group_sets.select("_group", "_size").distinct()
+    pairs = (
+        salted_self_pairs(group_sets.select("_group", "_elem"), "_group", "_elem", chunk)
+        .groupBy("left", "right")
+        .agg(F.count(F.lit(1)).alias("shared"))
+    )
+    scored = (
+        pairs.join(sizes.select(F.col("_group").alias("left"), F.col("_size").alias("sa")), "left")
+        .join(sizes.select(F.col("_group").alias("right"), F.col("_size").alias("sb")), "right")
+        .select("left", "right", (F.col("shared") / (F.col("sa") + F.col("sb") - F.col("shared"))).alias("score"))
+        .where(F.col("score") >= F.lit(cutoff))
+    )
+    heads = _least_members(groups, ["_group"], ["src_label", "src"], top_k + 1).select(
+        F.col("_group").alias("right"), F.col("src_label").alias("dst_label"), F.col("src").alias("dst")
+    )
+    ranked = _least_members(
+        scored.join(heads, "right"), ["left"], [F.desc("score"), F.asc("dst_label"), F.asc("dst")], top_k + 1
+    )
+    lists = ranked.groupBy("left").agg(
+        F.sort_array(F.collect_list(F.struct("_rn", "dst_label", "dst", "score"))).alias("_c")
+    )
+    per_node = groups.select("src_label", "src", F.col("_group").alias("left")).join(lists, "left")
+    picked = per_node.select(
+        "src_label", "src",
+        F.slice(
+            F.filter("_c", lambda c: (c["dst"] != F.col("src")) | (c["dst_label"] != F.col("src_label"))), 1, top_k
+        ).alias("_c"),
+    )
+    return picked.select("src_label", "src", F.explode("_c").alias("p")).select(
+        "src_label", "src", F.col("p.dst_label").alias("dst_label"), F.col("p.dst").alias("dst"),
+        F.col("p.score").alias("score"),
+    )
