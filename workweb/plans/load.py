@@ -26,7 +26,7 @@ from workweb.operators.graph import (
     build_table,
     candidates,
 )
-from workweb.sources.exports import LOADED_KINDS, ExportTables
+from workweb.sources.exports import LOADED_KINDS, ExportTables, orphan_rows
 from workweb.sources.graph_store import QUARANTINE, GraphStore, Version
 
 GRAPH_TABLE_NAMES = NODE_TABLES + EDGE_TABLES
@@ -146,7 +146,10 @@ def load_exports(
         built = {name: merge_table(name, existing[name], df) for name, df in built.items()}
     offers = _offer_counts(st)
     loaded = exports.bundles.select("bundle_id").unionByName(done).distinct()
-    extra = {QUARANTINE: _quarantine(st), "_offers": offers}
+    unknown = orphan_rows(exports, tuple(exports.kinds)).select(
+        F.col("kind").alias("table_name"), F.lit("unknown bundle").alias("reason"), "row"
+    )
+    extra = {QUARANTINE: _quarantine(st).unionByName(unknown), "_offers": offers}
     version = store.commit(built, loaded, extra)
     if run_audit:
         stored = store.tables(version, GRAPH_TABLE_NAMES)

@@ -40,7 +40,7 @@ from workweb.operators.similarity import node_similarity_metric as overlap_peers
 from workweb.plans import analysis as AN
 from workweb.plans.load import GRAPH_TABLE_NAMES, load_exports
 from workweb.session import materialize, scratch_path, work_dir
-from workweb.sources.exports import ExportTables, export_inventory, profile_exports as profile_tables
+from workweb.sources.exports import ExportTables, land_exports, profile_exports as profile_tables
 from workweb.sources.graph_store import new_store_root
 
 CUTOVER = "2025-01-01"
@@ -538,8 +538,9 @@ def top_ranked_neighbourhood(spark, tables_dir):
 
 
 def read_exports(spark, tables_dir):
-    """Rows per bundle and export kind, with owner and encoding."""
-    return export_inventory(_exports(spark, tables_dir))
+    """Rows per bundle and export kind, with owner and encoding; rows of
+    unknown bundles are written aside to a quarantine table."""
+    return land_exports(_exports(spark, tables_dir), scratch_path(spark, "unknown_bundle_rows"))
 
 
 def profile_exports(spark, tables_dir):

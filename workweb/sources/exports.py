@@ -236,6 +236,33 @@ def orphan_inventory(tables: ExportTables, kinds=ALL_KINDS) -> DataFrame:
     )
 
 
+def orphan_rows(tables: ExportTables, kinds=ALL_KINDS) -> DataFrame:
+    """Rows of every kind whose bundle is unknown, as ``(kind, bundle_id, row)``.
+
+    ``row`` is the line as JSON; these rows are set aside, never loaded.
+    """
+    ids = tables.bundles.select("bundle_id")
+    return reduce(
+        DataFrame.unionByName,
+        [
+            tables[k].join(ids, "bundle_id", "left_anti").select(
+                F.lit(k).alias("kind"), "bundle_id", F.to_json(F.struct(*tables[k].columns)).alias("row")
+            )
+            for k in kinds
+        ],
+    )
+
+
+def land_exports(tables: ExportTables, quarantine_path: str, kinds=ALL_KINDS) -> DataFrame:
+    """Inventory rows per bundle and kind; write rows of unknown bundles aside.
+
+    The set-aside rows go to ``quarantine_path`` as a Parquet table, so no
+    row is dropped silently.
+    """
+    orphan_rows(tables, kinds).write.mode("errorifexists").parquet(quarantine_path)
+    return export_inventory(tables, kinds)
+
+
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """Per column: declared type, rows, nulls, empty strings, exact distinct values.
 
