@@ -17,6 +17,7 @@ ORACLE_FILES = {
     "parse_iso_dates": "iso_dates_parsed.sql",
     "parse_zoned_timestamps": "zoned_timestamps_parsed.sql",
     "parse_short_timestamps": "short_timestamps_parsed.sql",
+    "profile_exports": "column_profile_of_exports.sql",
 }
 
 # Reports whose SQL needs a derived view (named in the file) besides the exports.
