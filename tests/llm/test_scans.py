@@ -54,9 +54,11 @@ def test_personal_data_of_long_texts_and_empty_tables(make_docs):
     assert personal_data_report(make_docs([])).count() == 0
 
 
-def test_terms_beside_one_value_only_are_removed(make_docs, prose):
-    texts = [f"{prose(12, i)} the zorblat wrote from kim@mail.example.org {prose(12, 100 + i)}" for i in range(6)]
-    texts += [f"{prose(9, 50 + i)} the usual wrote {prose(9, 150 + i)}" for i in range(40)] + ["Zorblat alone"]
+def test_terms_beside_one_value_only_are_removed(make_docs):
+    common = ["the", "usual", "words", "wrote", "from", "here"]
+    some = lambda i: " ".join(common[(i * k) % 6] for k in range(1, 6))
+    texts = [f"{some(i)} zorblat {some(i + 1)} kim@mail.example.org {some(i + 2)}" for i in range(6)]
+    texts += [" ".join(common)] * 40 + ["Zorblat alone"]
     docs = make_docs(texts)
     found = {r.doc_id: r for r in find_personal_data(docs).collect()}
     assert [s.value for s in found[46].terms] == ["Zorblat"]
@@ -84,8 +86,8 @@ def test_secrets_and_confirmed_keys(make_docs):
         f"key {key[:64]}\n{key[64:]}", f"see {token}.", f"{ssh} and {'QUJD' * 20}", "e" * 100_000,
     ]
     rows = {r.doc_id: r for r in find_secrets(make_docs(texts)).collect()}
-    assert [rows[i].spans for i in range(5)] == ["", "", "assign:0:21", "access:5:21", "hex:1:33"]
-    assert rows[2].base_sha256 == hashlib.sha256(b"assign:0:21").hexdigest()
+    assert [rows[i].spans for i in range(5)] == ["", "", "assign:0:20", "access:5:21", "hex:1:33"]
+    assert rows[2].base_sha256 == hashlib.sha256(b"assign:0:20").hexdigest()
     assert rows[5].spans == f"der_key:4:{5 + len(key)}" and rows[5].n_keys == 1
     assert rows[6].spans == f"signed_token:4:{4 + len(token)}"
     assert rows[7].spans == f"ssh_key:0:{len(ssh)}"

@@ -6,7 +6,7 @@ not marked yet, again and again, until only runs below the seed's length are
 left.  The share of the item's words under tiles is its coverage.  As tiles
 may lie in any order, a passage counts whose sentences were moved about.
 
-Words are runs of letters and digits, A-Z in lower case.  A null or empty
+Words are runs of letters and digits in either case.  A null or empty
 text holds nothing, and an item without words is in no document.
 """
 

@@ -4,7 +4,7 @@ Texts are hashed as UTF-8 bytes with numpy: a running polynomial hash over
 the bytes gives the hash of any word from two prefix sums, so no Python
 object is made per word.  Two ways to cut words are offered: at white space
 only (``SPACED``), and at everything but letters and digits (``PLAIN``).
-Both ignore the case of A-Z.
+The first ignores the case of A-Z, the second of all letters.
 """
 
 from __future__ import annotations
@@ -68,7 +68,8 @@ def word_hashes(
     null or empty has no words.  With ``first``, only so many leading bytes of
     each word count.
     """
-    parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+    texts = [(t or "").lower() if table is PLAIN else t or "" for t in texts]
+    parts = [t.encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b" ".join(parts) + b" ", np.uint8)
     codes = table[data]
     inside = codes != 0
