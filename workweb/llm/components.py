@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workweb.session import materialize
@@ -42,39 +42,46 @@ def connected(links: DataFrame) -> DataFrame:
             return edges
 
 
-def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame], centres: int = 4) -> DataFrame:
+def link_buckets(
+    members: DataFrame, verify: Callable[[DataFrame], DataFrame], may_meet: Callable[[str, str], Column], centres: int = 4
+) -> DataFrame:
     """item and root of all items linked within buckets; every link counts that ``verify`` confirms.
 
-    ``members`` has one row per bucket and item.  ``verify`` keeps the linked
-    pairs of a table (a, b).  First each bucket's members are compared with
-    one of them, so that a large group of similar items falls together at a
-    cost in proportion to its size.  Then only members that are still in
-    different components are compared with each other: all of them, so no
-    component is missed.
+    ``members`` has one row per bucket and item, ``central`` (how much an item
+    is like the others) and what ``may_meet`` looks at: it tells of two
+    members of a bucket, given as structs, whether to compare them there.
+    ``verify`` keeps the linked pairs of a table (a, b).
+
+    First each bucket's members are compared with its most central one, so
+    that a large group of similar items falls together at a cost in proportion
+    to its size.  Then members that are still in different components are
+    compared with each other: all of them, so no component is missed.
     """
-    # A few ways to choose the centre make a group that shares many buckets meet few centres.
-    chosen = F.xxhash64("item", F.pmod("bucket", F.lit(centres)))
-    centre = members.groupBy("bucket").agg(F.min_by("item", chosen).alias("centre"))
-    near = members.join(centre, "bucket").where(F.col("item") != F.col("centre"))
-    pair = [F.least("item", "centre").alias("a"), F.greatest("item", "centre").alias("b")]
+    columns = [c for c in members.columns if c != "bucket"]
+    rows = members.select("bucket", F.struct(*columns).alias("x"))
+    # Among equals, a few ways to choose make a group that shares many buckets meet few centres.
+    chosen = F.struct("x.central", F.xxhash64("x.item", F.pmod("bucket", F.lit(centres))))
+    centre = rows.groupBy("bucket").agg(F.max_by("x", chosen).alias("y"))
+    pair = [F.least("x.item", "y.item").alias("a"), F.greatest("x.item", "y.item").alias("b")]
+    near = rows.join(centre, "bucket").where((F.col("x.item") != F.col("y.item")) & may_meet("x", "y"))
     first = materialize(verify(near.select(*pair).distinct()), "centre-links")
     roots = connected(first)
 
     labelled = materialize(
-        members.join(roots, "item", "left").select("bucket", "item", F.coalesce("root", "item").alias("root")), "labelled"
+        rows.join(roots.select(F.col("item").alias("of"), "root"), F.col("x.item") == F.col("of"), "left")
+        .select("bucket", "x", F.coalesce("root", "x.item").alias("root")),
+        "labelled",
     )
     per_root = labelled.groupBy("bucket", "root").agg(F.count("*").alias("n"))
     main = per_root.groupBy("bucket").agg(
         F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots")
     ).where(F.col("roots") > 1).select("bucket", "main")
-    open_members = labelled.join(main, "bucket")
+    rest = labelled.join(main, "bucket")
     # The largest component of a bucket isn't compared with itself.
-    left = open_members.where(F.col("root") != F.col("main")).select("bucket", F.col("item").alias("x"), F.col("root").alias("x_root"))
-    cross = left.join(open_members, "bucket").where(
-        (F.col("root") == F.col("main")) | (F.col("x_root") < F.col("root"))
-    )
-    second = verify(cross.select(F.least("x", "item").alias("a"), F.greatest("x", "item").alias("b")).distinct())
-    second = materialize(second, "cross-links")
+    left = rest.where(F.col("root") != F.col("main")).select("bucket", F.col("x").alias("y"), F.col("root").alias("y_root"))
+    different = (F.col("root") == F.col("main")) | (F.col("y_root") < F.col("root"))
+    cross = left.join(rest, "bucket").where(different & may_meet("x", "y"))
+    second = materialize(verify(cross.select(*pair).distinct()), "cross-links")
     if second.isEmpty():
         return roots
     return connected(second.union(roots.select("root", "item")))

@@ -83,11 +83,16 @@ def _prefix_length(n: int) -> int:
     return n - -(-n * SIMILARITY // 100) + 1
 
 
-def ordered(shingles: np.ndarray, frequency: np.ndarray, order: int) -> np.ndarray:
-    """``shingles`` in the total order number ``order``: rare ones first, as far as the table tells."""
+def ranks_of(frequency: np.ndarray) -> np.ndarray:
+    """The rank of each slot in all orders: 0 up to about the mean count, then rising with it."""
     mean = frequency.mean()
-    rank = np.maximum(frequency[_slots(shingles)] - mean, 0) // (2 * np.sqrt(mean) + 1)
-    return shingles[np.lexsort((mixed(shingles ^ np.uint64(order)), rank))]
+    rank = np.maximum(frequency - mean, 0) // (2 * np.sqrt(mean) + 1)
+    return np.minimum(rank, (1 << 20) - 1).astype(np.uint64) << np.uint64(44)
+
+
+def ordered(shingles: np.ndarray, ranks: np.ndarray, order: int) -> np.ndarray:
+    """``shingles`` in the total order number ``order``: rare ones first, as far as the table tells."""
+    return shingles[np.argsort(ranks[_slots(shingles)] | (mixed(shingles ^ np.uint64(order)) >> np.uint64(20)))]
 
 
 def _marks(shingles: np.ndarray) -> np.ndarray:
@@ -97,7 +102,7 @@ def _marks(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
-def _describe(frequency: np.ndarray) -> Callable[[Sequence[str]], dict]:
+def _describe(ranks: np.ndarray) -> Callable[[Sequence[str]], dict]:
     """item (a hash of the whole set), n, marks and prefix of each text."""
 
     def describe(texts: Sequence[str]) -> dict:
@@ -106,7 +111,7 @@ def _describe(frequency: np.ndarray) -> Callable[[Sequence[str]], dict]:
             made["item"].append(int(mixed(np.array([mixed(s).sum(dtype=np.uint64) + np.uint64(len(s))])).view(np.int64)[0]))
             made["n"].append(len(s))
             made["marks"].append(_marks(s) if len(s) else np.empty(0, np.int64))
-            made["prefix"].append(ordered(s, frequency, 1)[: _prefix_length(len(s))].view(np.int64) if len(s) else np.empty(0, np.int64))
+            made["prefix"].append(ordered(s, ranks, 1)[: _prefix_length(len(s))].view(np.int64) if len(s) else np.empty(0, np.int64))
         return made
 
     return describe
@@ -133,6 +138,17 @@ def _may_link(a: str, b: str) -> Column:
     return (large * SIMILARITY <= small * 100) & (differing * (100 + SIMILARITY) <= (small + large) * (100 - SIMILARITY))
 
 
+def _may_meet(x: str, y: str) -> Column:
+    """Whether two sets can be similar whose first common shingle is at the places given.
+
+    What is common lies from there on, so neither set may have too few members left.
+    """
+    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+    least = (n + m) * SIMILARITY
+    enough = [(F.col(f"{s}.n") - F.col(f"{s}.place")) * (100 + SIMILARITY) >= least for s in (x, y)]
+    return (n * SIMILARITY <= m * 100) & (m * SIMILARITY <= n * 100) & enough[0] & enough[1]
+
+
 def _same_in_prefix(a: Column, b: Column) -> Column:
     """Whether two sets in the same order share a member of their prefixes."""
     length = lambda s: (F.size(s) - F.ceil(F.size(s) * SIMILARITY / 100) + 1).cast("int")
@@ -144,7 +160,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     texts = docs.select("text")
     frequency = hashed_counts(texts, lambda batch: shingle_sets(batch.column("text").to_pylist()))
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast(frequency)
+    shared = context.broadcast(ranks_of(frequency))
     described = materialize(
         map_texts(docs, lambda t: _describe(shared.value)(t), {"item": "long", "n": "long", "marks": "array<long>", "prefix": "array<long>"}),
         "shingle-prefixes",
@@ -153,9 +169,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     items = described.where("n > 0").groupBy("item").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("marks").alias("marks"), F.first("prefix").alias("prefix")
     )
-    postings = items.select("item", F.explode("prefix").alias("bucket")).repartition("bucket")
+    postings = items.select("item", "n", F.posexplode("prefix").alias("place", "bucket")).repartition("bucket")
     common = postings.groupBy("bucket").agg(F.count("*").alias("items")).where("items > 1").select("bucket")
     members = materialize(postings.join(common, "bucket", "left_semi"), "shared-prefixes")
+    # An original shares more of its shingles than its varied copies, so it is the best centre of their group.
+    shares = members.groupBy("item").agg((F.count("*") / F.first("n")).alias("central"))
+    members = materialize(members.join(shares, "item"), "prefix-members")
     facts = materialize(
         described.where("n > 0").groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("marks").alias("marks"))
         .join(members.select("item").distinct(), "item", "left_semi"),
@@ -186,7 +205,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         both = F.size(F.array_intersect("s", "t"))
         return compared.where(both * 100 >= (F.size("s") + F.size("t") - both) * SIMILARITY).select("a", "b")
 
-    roots = link_buckets(members, verify)
+    roots = link_buckets(members, verify, _may_meet)
     first = described.where("n > 0").groupBy("item").agg(F.min("doc_id").alias("first"))
     labelled = first.join(roots, "item", "left").select("item", "first", F.coalesce("root", "item").alias("root"))
     classes = labelled.join(labelled.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("item", "component_id")
@@ -195,14 +214,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def _sets(docs: DataFrame, flags, frequency) -> DataFrame:
+def _sets(docs: DataFrame, flags, ranks) -> DataFrame:
     """doc_id and shingles, in the second order, of the documents whose id is flagged."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(flags.value[_slots(batch.column("h").to_numpy().view(np.uint64))]))
             if batch.num_rows:
-                sets = [ordered(s, frequency.value, 2).view(np.int64) for s in shingle_sets(batch.column("text").to_pylist())]
+                sets = [ordered(s, ranks.value, 2).view(np.int64) for s in shingle_sets(batch.column("text").to_pylist())]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
