@@ -174,7 +174,7 @@ def disclosing_terms(
         "term-holders",
     )
     doubt = (
-        holders.groupBy("term").agg(F.countDistinct("doc_id").alias("documents"))
+        holders.groupBy("term").agg(F.count("*").alias("documents"))
         .join(joint, "term")
         .select("term", (F.log2("documents") - F.log2("together")).alias("bits"))
         .where(F.col("bits") < generalise_bits)
