@@ -69,7 +69,7 @@ def clean_person_name(c) -> Column:
     whitespace, trim and capitalise each word.
     """
     degrees = "|".join(PERSON_DEGREES)
-    x = F.regexp_replace(_as_col(c), rf",\s*(?:{degrees})(?![A-Za-z0-9_])\.?", "")
+    x = F.regexp_replace(_as_col(c), rf",\s*(?:{degrees})(?![\p{{L}}\p{{N}}_])\.?", "")
     x = F.regexp_replace(x, _BRACKETED, " ")
     x = F.regexp_replace(x, r"\s*\.(?=\S)", "")
     x = F.regexp_replace(x, _ASCII_SPACE_RUN, " ")
@@ -116,7 +116,7 @@ def scrub_name(c, particles=CONTACT_PARTICLES) -> Column:
     x = F.regexp_replace(x, r"(?U)(?<=\w)-(?=\w)", " ")
     x = _strip(F.regexp_replace(x, r"(?U)\s+", " "))
     for particle in particles:
-        x = F.regexp_replace(x, "(?i) " + particle.replace(" ", " ") + " ", " ")
+        x = F.regexp_replace(x, "(?i) " + particle + " ", " ")
     x = F.regexp_replace(x, rf"(?U)[^A-Za-z{KEPT_ACCENTED_LETTERS}\s]", "")
     x = _strip(F.regexp_replace(x, r"(?U)\s+", " "))
     return F.initcap(x)
@@ -140,6 +140,6 @@ def repair_mojibake(c) -> Column:
     Pure ASCII text is returned as is.
     """
     v = _as_col(c)
-    latin1_only = v.rlike(r"^[\x{0}-\x{FF}]*$")
+    latin1_only = v.rlike(r"^[\x{0}-\x{FF}]*\z")
     raw = F.encode(F.when(latin1_only, v), "ISO-8859-1").cast("string")
     return F.when(latin1_only & F.is_valid_utf8(raw), raw).otherwise(v)

@@ -58,7 +58,10 @@ def top_ranked_neighbourhood(top: DataFrame, edges: DataFrame) -> DataFrame:
 
 def community_members(assignment: DataFrame) -> DataFrame:
     """User names with their community, ordered by community, then name."""
-    return assignment.select("name", "community_id").orderBy("community_id", "name")
+    return (
+        assignment.where(F.col("community_id").isNotNull())
+        .select("community_id", "name").orderBy("community_id", "name")
+    )
 
 
 def community_sizes(assignment: DataFrame) -> DataFrame:

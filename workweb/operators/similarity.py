@@ -41,13 +41,15 @@ def node_similarity(
     ``subgraph`` has ``src_label, src, dst_label, dst``; ``label`` limits the
     compared nodes to one label.  At ``cutoff`` 1.0 only identical sets pair.
     Each node keeps at most ``top_k`` peers, highest score first, ties by
-    least ``(label, name)``; ``top_k=None`` keeps all peers (cutoff 1.0).
+    least ``(label, name)``; ``top_k=None`` keeps all peers and needs cutoff 1.0.
     """
     members = subgraph.select("src_label", "src", "dst_label", "dst").distinct()
     if label is not None:
         members = members.where(F.col("src_label") == F.lit(label))
     if cutoff < 1.0:
-        return _jaccard_peers(members, cutoff, top_k if top_k is not None else 10)
+        if top_k is None:
+            raise ValueError("below cutoff 1.0 top_k must be given")
+        return _jaccard_peers(members, cutoff, top_k)
     groups = identical_set_groups(members, ["src_label", "src"], ["dst_label", "dst"], partition=["src_label"])
     if top_k is None:
         a = groups.select("_group", "src_label", "src")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workweb.functions import scrub_contact_name, scrub_invitation_name
-from workweb.sources.exports import EXPORT_COLUMNS, ExportTables, export_schema, write_clean_csv
+from workweb.sources.exports import EXPORT_COLUMNS, ExportTables, read_clean_csv, write_clean_csv
 
 SCRUBBED = {
     "connections": {"first_name": scrub_contact_name, "last_name": scrub_contact_name},
@@ -46,11 +46,7 @@ def preclean(spark: SparkSession, exports: ExportTables, out_dir: str) -> DataFr
         df = exports[kind].select("bundle_id", *EXPORT_COLUMNS[kind])
         path = f"{out_dir}/{kind}"
         write_clean_csv(scrubbed_copy(df, rules), path)
-        written = (
-            spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-            .schema(export_schema(kind))
-            .csv(path)
-        )
+        written = read_clean_csv(spark, path, kind)
         tagged = df.select(
             F.lit(1).alias("i"), F.lit(0).alias("o"), changed_rows(df, rules).alias("c")
         ).unionByName(written.select(F.lit(0).alias("i"), F.lit(1).alias("o"), F.lit(False).alias("c")))

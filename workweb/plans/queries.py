@@ -10,6 +10,7 @@ cluster's ``spark.checkpoint.dir``), each run in a folder of its own.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from workweb import functions as wf
 from workweb.operators import audits as A
+from workweb.operators import networks as N
 from workweb.operators import projections as P
 from workweb.operators import reports as R
 from workweb.operators import staging as S
@@ -43,7 +45,8 @@ from workweb.session import materialize, scratch_path, work_dir
 from workweb.sources.exports import ExportTables, land_exports, profile_exports as profile_tables
 from workweb.sources.graph_store import new_store_root
 
-CUTOVER = "2025-01-01"
+#: Bundles up to here form the first of two loads.
+CUTOVER = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _exports(spark: SparkSession, tables_dir: str) -> ExportTables:
@@ -497,6 +500,40 @@ def recommend_peers(spark, tables_dir, name: str | None = None):
     return R.recommend_peers(same, worked, name)
 
 
+# --------------------------------------------------------------- networks
+
+
+def connection_growth(spark, tables_dir):
+    """Connections each owner added per month, with the running total."""
+    return N.connection_growth(connected_edges(spark, tables_dir))
+
+
+def employer_turnover(spark, tables_dir):
+    """Contacts whose employer changed between two exports of one owner."""
+    return N.employer_turnover(_exports(spark, tables_dir))
+
+
+def saved_job_referrals(spark, tables_dir):
+    """The owner's own contacts at the company of each saved job."""
+    staged, worked = _worked_at(spark, tables_dir)
+    return N.saved_job_referrals(staged.saved_jobs, build_table(staged, "connected_edges"), worked)
+
+
+def community_members(spark, tables_dir):
+    """Users with the community stored on them, community by community."""
+    _, _, stored, _ = _stored_communities(spark, tables_dir)
+    return R.community_members(stored)
+
+
+def scan_nodes(spark, tables_dir, label: str = "User"):
+    """Names of the stored nodes of one label; an unknown label has none."""
+    store, version, _ = _load(spark, tables_dir)
+    table = f"{label.lower()}_nodes"
+    if table not in NODE_TABLES:
+        return spark.createDataFrame([], "name string")
+    return store.table(version, table).select("name")
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -569,7 +606,7 @@ def reload_exports_incremental(spark, tables_dir):
     """Load bundles landed before the cut-over, then all; stored counts."""
     exports = _exports(spark, tables_dir)
     root = new_store_root(work_dir(spark))
-    early = exports.bundles.where(F.col("landed_at") < F.lit(CUTOVER).cast("timestamp"))
+    early = exports.bundles.where(F.col("landed_at") < F.lit(CUTOVER))
     load_exports(spark, ExportTables(early, exports.kinds), root, run_audit=False)
     store, version, _ = load_exports(spark, exports, root, run_audit=False)
     return store.manifest(version).select("table_name", F.col("stored").cast("long"))
@@ -607,7 +644,7 @@ def forget_person(spark, tables_dir, name: str | None = None):
 def upsert_nodes(spark, tables_dir):
     """Merge Company nodes of later exports into those of earlier ones."""
     exports = _exports(spark, tables_dir)
-    cut = F.lit(CUTOVER).cast("timestamp")
+    cut = F.lit(CUTOVER)
     early = Staged(exports.restrict(exports.bundles.where(F.col("exported_at") < cut)))
     late = Staged(exports.restrict(exports.bundles.where(F.col("exported_at") >= cut)))
     existing = build_table(early, "company_nodes").withColumn("first_load", F.lit("old"))
@@ -619,7 +656,7 @@ def upsert_edges(spark, tables_dir):
     """Merge FOLLOWS rows of later exports into earlier FOLLOWS edges."""
     exports = _exports(spark, tables_dir)
     everything = Staged(exports)
-    cut = F.lit(CUTOVER).cast("timestamp")
+    cut = F.lit(CUTOVER)
     early = Staged(exports.restrict(exports.bundles.where(F.col("exported_at") < cut)))
     late = Staged(exports.restrict(exports.bundles.where(F.col("exported_at") >= cut)))
     existing = build_table(early, "follows_edges")

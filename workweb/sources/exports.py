@@ -105,15 +105,19 @@ def export_schema(kind: str) -> T.StructType:
     )
 
 
+#: Tables read as fewer partitions are small enough to be dealt out anew.
+SPREAD_PARTITIONS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a table read as fewer partitions than the cluster has cores.
 
     Name cleaning is per-row regular-expression work that runs in the scan
     stage; a small table stored as one row group would otherwise be cleaned
-    by a single task.  Large inputs already arrive in many partitions and are
-    left as they are, so no shuffle is added where the data is big.
+    by a single task.  A table of ``SPREAD_PARTITIONS`` partitions or more is
+    left as it is on any cluster, so a large table is never shuffled for this.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    cores = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_PARTITIONS)
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
@@ -151,6 +155,10 @@ class ExportTables:
         )
 
 
+#: Columns that a landed CSV file may have.
+MAX_CSV_COLUMNS = 40
+
+
 def read_export_csv(
     spark: SparkSession, bundles: DataFrame, kind: str, folders: list[str], encoding: str = "UTF-8"
 ) -> DataFrame:
@@ -163,20 +171,16 @@ def read_export_csv(
     """
     file_name, headers = CSV_FILES[kind]
     paths = [f"{f.rstrip('/')}/{file_name}" for f in folders]
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("encoding", encoding)
-        .option("inferSchema", False)
-        .csv(paths)
-        .withColumn("_file", F.col("_metadata.file_path"))
+    cells = [f"c{i}" for i in range(MAX_CSV_COLUMNS)]
+    lines = (
+        spark.read.options(header=False, multiLine=True, escape='"', encoding=encoding)
+        .schema(", ".join(f"{c} string" for c in cells)).csv(paths)
+        .select(F.array(*cells).alias("cells"), F.col("_metadata.file_path").alias("_file"))
     )
-    present = set(raw.columns)
-    cols = [
-        (F.col(f"`{h}`") if h in present else F.lit(None).cast("string")).alias(name)
-        for h, name in headers.items()
-    ]
+    # Files may differ in their headers, so each file's own first line names its cells.
+    first = lines.withColumn("at", F.monotonically_increasing_id()).groupBy("_file").agg(F.min_by("cells", "at").alias("head"))
+    raw = lines.join(first, "_file").where(F.col("cells") != F.col("head"))
+    cols = [F.get("cells", F.array_position("head", F.lit(h)).cast("int") - 1).alias(name) for h, name in headers.items()]
     folder_of_file = F.regexp_replace(F.url_decode(F.col("_file")), r"/[^/]*\z", "")
     landed = raw.select(folder_of_file.alias("_folder"), *cols)
     folder_key = F.regexp_replace(F.col("file_path"), r"/+\z", "")
@@ -190,9 +194,28 @@ def read_export_csv(
     return joined.select("bundle_id", *EXPORT_COLUMNS[kind])
 
 
+#: How clean copies write a null.
+NULL_TEXT = "\\N"
+
+
 def write_clean_csv(df: DataFrame, path: str) -> None:
-    """Write a table as headed CSV to a new folder; never overwrites input."""
-    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    """Write a table as headed CSV to a new folder; never overwrites input.
+
+    Values come back from :func:`read_clean_csv` as they were, spaces, empty
+    texts and nulls (written as ``NULL_TEXT``) included.
+    """
+    (
+        df.write.mode("errorifexists").options(header=True, escape='"', quoteAll=True, nullValue=NULL_TEXT)
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    )
+
+
+def read_clean_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Read a folder that :func:`write_clean_csv` wrote."""
+    return (
+        spark.read.options(header=True, multiLine=True, escape='"', nullValue=NULL_TEXT, emptyValue="")
+        .schema(export_schema(kind)).csv(path)
+    )
 
 
 def split_known_bundles(tables: ExportTables, kind: str) -> tuple[DataFrame, DataFrame]:
