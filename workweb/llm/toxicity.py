@@ -131,7 +131,7 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def fit_on_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> FactorizationMachine:
+def fit_on_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 8_000) -> FactorizationMachine:
     """Fit to at most ``max_rows`` labelled rows, chosen by a hash of their id, none of them held out."""
     sample = (
         labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
@@ -143,7 +143,8 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) ->
         {"terms": "array<long>"},
     ).join(sample, "doc_id").toArrow()
     order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
-    terms = [np.array(t, np.int64).view(np.uint64) for t in rows["terms"].to_pylist()]
+    lists = rows["terms"].combine_chunks()
+    terms = np.split(lists.flatten().to_numpy().view(np.uint64), np.cumsum(lists.value_lengths().to_numpy())[:-1])
     return fit([terms[i] for i in order], rows["toxic"].to_numpy()[order].astype(float))
 
 
