@@ -171,6 +171,32 @@ def test_louvain_cliques_and_ring(spark):
     assert len({assign[u] for u in users if u.startswith("r")}) > 1
 
 
+def test_louvain_small_components_beside_large_employers(spark):
+    # Each small group is linked completely, so it is one community however large the rest is.
+    giant = spark.range(60_000).select(F.concat(F.lit("g"), "id").alias("user"), F.lit("Giant").alias("company"))
+    small = [
+        ("pair1", "Duo"), ("pair2", "Duo"), ("pair2", "Side"),
+        ("trio1", "X"), ("trio2", "X"), ("trio3", "X"), ("trio1", "Y"), ("trio2", "Y"), ("trio3", "Z"),
+        ("ring1", "AB"), ("ring2", "AB"), ("ring2", "BC"), ("ring3", "BC"), ("ring3", "CA"), ("ring1", "CA"),
+    ]
+    members = giant.union(spark.createDataFrame(small, "user string, company string"))
+    found = louvain_communities(members.select(F.col("user").alias("name")), members)
+    assert found.where(F.col("name").startswith("g")).select("community_id").distinct().count() == 1
+    ids = {r.name: r.community_id for r in found.where(~F.col("name").startswith("g")).collect()}
+    assert ids == {u: f"{u[:4]}1" for u, _ in small}
+
+
+def test_louvain_many_companies_join_one_centre(spark):
+    # Many small employers are each tied to one centre by a shared member.
+    rows = [(f"hub{i}", "Hub", "t") for i in range(40)]
+    for k in range(40):
+        rows += [(f"hub{k}", f"S{k}", "t"), (f"s{k}", f"S{k}", "t")]
+    users = sorted({r[0] for r in rows})
+    mem = _edges(spark, rows).select(F.col("src").alias("user"), F.col("dst").alias("company"))
+    assign = {r.name: r.community_id for r in louvain_communities(_names(spark, users), mem).collect()}
+    _check_louvain_laws(assign, rows, users)
+
+
 def _brute_identical(rows, top_k):
     nbrs = defaultdict(set)
     for u, c, _ in rows:

@@ -10,37 +10,41 @@ quantity of modularity (Blondel et al.) is a join and a grouped sum over
 ``(node, company, a)`` rows, whose number never exceeds the number of
 WORKED_AT edges, whereas the projection has ``n(n-1)`` rows per employer.
 
-Level 0 merges users with identical employer sets (they are
-interchangeable); each level then runs synchronous local-move sweeps and
-contracts communities into super nodes, until a level moves nothing.
-Simultaneous moves are kept safe as in Lu et al.: a singleton may join
-another singleton only if that one has the smaller id, a sweep is kept only
-if modularity rises, otherwise a hash-chosen half of the movers is tried,
-and as a last resort the single best move.  A level stops sweeping once
-a sweep gains less than ``level_gain`` and is contracted.  The run ends
-when a level moves nothing, or when the last level gained less than
-``merge_tol`` and no node of the new top level (each one a community) can
-gain more than half of it, so merging any two linked communities gains at
-most ``merge_tol``.
-
-All decisions use exact integer sums and deterministic tie breaks (least
-community id), so the result does not depend on row order or partitioning.
+Users with identical employer sets are interchangeable and form one node.
+Every node starts in the community of its largest employer, so few
+communities meet at a company from the beginning.  Levels of synchronous
+local moves and contraction then settle most of the graph.  Simultaneous
+moves are kept safe as in Lu et al.: a singleton may join another singleton
+only if that one has the smaller id, and a sweep is kept only if modularity
+rises, otherwise a hash-chosen part of the movers is tried.
+
+A small component's gain is a tiny share of a large graph's modularity, so
+local moves don't decide when the work is done.  Merging does: communities
+join their best partners, round by round, until no two linked communities
+gain anything by it.  Whether a merge gains is decided in whole numbers, so
+it is as exact in a graph of billions of edges as in a small one.
+
+All ties go to the least id, so the result does not depend on row order or
+partitioning.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workweb.session import materialize
 
-from workweb.operators.projections import DEFAULT_CHUNK
+from workweb.operators.projections import DEFAULT_CHUNK, crowded_groups
 from workweb.operators.setsig import identical_set_groups
 
 log = logging.getLogger(__name__)
 
+#: Local moves hand over to contraction, and levels to merging, once they gain less modularity than this.
+HANDOVER = 1e-3
+
 
 def _salted_lookup(left: DataFrame, right: DataFrame, key: str, chunk: int) -> DataFrame:
     """Join on ``key`` where both sides may hold many rows for one key.
@@ -48,16 +52,17 @@ def _salted_lookup(left: DataFrame, right: DataFrame, key: str, chunk: int) -> D
     Keys with more than ``chunk`` left rows are split into salt buckets on
     the left and the right rows are replicated per bucket.
     """
-    buckets = left.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("_b"))
-    l2 = left.join(buckets, key).withColumn("_salt", F.pmod(F.xxhash64(*left.columns), F.col("_b")).cast("int"))
-    r2 = right.join(buckets, key).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_b") - 1)))
-    return l2.join(r2.drop("_b"), [key, "_salt"]).drop("_b", "_salt")
+    crowded = crowded_groups(left, key, chunk)
+    buckets = F.coalesce("_buckets", F.lit(1))
+    salted = left.join(crowded, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), buckets).cast("int"))
+    spread = right.join(crowded, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), buckets - 1)))
+    return salted.drop("_buckets").join(spread.drop("_buckets"), [key, "_salt"]).drop("_salt")
 
 
 class _Level:
     """One level: super nodes with company multiplicities and degrees."""
 
-    def __init__(self, b: DataFrame, staff: DataFrame, m: float, chunk: int):
+    def __init__(self, b: DataFrame, staff: DataFrame, m: int, chunk: int):
         self.b = b  # node, company, a
         self.m = m
         self.chunk = chunk
@@ -87,12 +92,12 @@ class _Level:
         inside = cc.select((F.col("a_c") * (F.col("a_c") - 1)).cast("double").alias("x"), F.lit(0.0).alias("y"))
         spread = tot.select(F.lit(0.0).alias("x"), (F.col("tot").cast("double") * F.col("tot")).alias("y"))
         row = inside.unionByName(spread).agg(F.sum("x").alias("x"), F.sum("y").alias("y")).first()
-        return float(row["x"] or 0.0) / self.m - float(row["y"] or 0.0) / (self.m * self.m)
+        return float(row["x"] or 0.0) / self.m - float(row["y"] or 0.0) / self.m / self.m
 
-    def best_moves(self, comm: DataFrame, tol: float) -> DataFrame:
-        """For each node, its best other community and the modularity gain."""
+    def best_moves(self, comm: DataFrame) -> DataFrame:
+        """For each node that gains by a move, its best other community."""
         cc, tot = self.aggregates(comm)
-        m = F.lit(self.m)
+        m = F.lit(float(self.m))
         own = comm.select("node", F.col("community").alias("own_c"))
         cand = (
             _salted_lookup(self.b, cc.withColumnRenamed("community", "cand"), "company", self.chunk)
@@ -110,10 +115,8 @@ class _Level:
             .join(tot_c, "cand")
             .withColumn(
                 "gain",
-                F.lit(2.0) * F.col("k") / m
-                - F.lit(2.0) * F.col("deg")
-                * (F.col("totC") - F.when(F.col("cand") == F.col("own_c"), F.col("deg")).otherwise(F.lit(0)))
-                / (m * m),
+                F.col("k") - F.col("deg") / m
+                * (F.col("totC") - F.when(F.col("cand") == F.col("own_c"), F.col("deg")).otherwise(F.lit(0))),
             )
         )
         stay = scored.where(F.col("cand") == F.col("own_c")).select("node", F.col("gain").alias("g_own"), F.col("sizeC").alias("sizeD"))
@@ -121,14 +124,57 @@ class _Level:
         best = other.groupBy("node", "own_c").agg(
             F.min_by(F.struct("cand", "gain", "sizeC"), F.struct(-F.col("gain"), F.col("cand"))).alias("b")
         )
-        return (
-            best.join(stay, "node")
-            .select(
-                "node", "own_c", F.col("b.cand").alias("cand"), (F.col("b.gain") - F.col("g_own")).alias("dq"),
-                "sizeD", F.col("b.sizeC").alias("sizeC"),
-            )
-            .where(F.col("dq") > F.lit(tol))
+        return best.join(stay, "node").where(F.col("b.gain") > F.col("g_own")).select(
+            "node", "own_c", "b.cand", "sizeD", "b.sizeC"
+        )
+
+    def merges(self, round_no: int) -> DataFrame:
+        """node and community of nodes that join another one, each with a gain; none if no merge of two linked nodes gains.
+
+        A node's best partner is the one with the highest gain.  Where two
+        nodes are each other's best partner, the smaller one stays and the
+        other joins it.  More nodes whose best partner stays join as well, as
+        far as each still gains when all the others have joined.
+        """
+        other = self.b.select(F.col("node").alias("to"), "company", F.col("a").alias("a_to"))
+        weights = (
+            _salted_lookup(self.b, other, "company", self.chunk)
+            .where(F.col("node") != F.col("to"))
+            .groupBy("node", "to")
+            .agg(F.sum(F.col("a") * F.col("a_to")).alias("w"))
+        )
+        gain = _whole("w") * _whole(F.lit(self.m)) - _whole("deg") * _whole("deg_to")
+        gaining = (
+            weights.join(self.k, "node")
+            .join(self.k.select(F.col("node").alias("to"), F.col("deg").alias("deg_to")), "to")
+            .withColumn("gain", gain)
+            .where(F.col("gain") > 0)
+        )
+        order = F.struct("gain", F.least("node", "to"), F.greatest("node", "to"))
+        best = (
+            gaining.groupBy("node")
+            .agg(F.max_by(F.struct("to", "w", "deg", "deg_to", "gain"), order).alias("x"))
+            .select("node", "x.*")
+            .transform(materialize)
+        )
+        back = best.select(F.col("node").alias("to"), F.col("to").alias("partner"))
+        stays = best.select("node", "to").join(back, "to").where((F.col("partner") == F.col("node")) & (F.col("node") < F.col("to")))
+        joining = best.join(stays.select(F.col("node").alias("to"), F.col("to").alias("partner")), "to").withColumn(
+            "first", F.col("node") == F.col("partner")
         )
+        # How much degree may join the partner before this node stops gaining, against all that wants to.
+        room = F.col("w").cast("double") * F.lit(float(self.m)) / F.col("deg") - F.col("deg_to")
+        chance = F.pmod(F.xxhash64("node", F.lit(round_no)), F.lit(1 << 20)) / F.lit(float(1 << 20))
+        wanting = joining.groupBy("to").agg(F.sum("deg").alias("all"))
+        drawn = joining.join(wanting, "to").where(F.col("first") | (chance < room / F.col("all"))).transform(materialize)
+        together = drawn.groupBy("to").agg(F.sum("deg").alias("drawn"))
+        still = F.col("gain") > _whole("deg") * _whole(F.col("drawn") - F.col("deg"))
+        return drawn.join(together, "to").where(F.col("first") | still).select("node", F.col("to").alias("cand"))
+
+
+def _whole(c: str | Column) -> Column:
+    """A whole number of which two can be multiplied without loss."""
+    return (F.col(c) if isinstance(c, str) else c).cast("decimal(19,0)")
 
 
 def _apply(comm: DataFrame, moves: DataFrame) -> DataFrame:
@@ -139,57 +185,33 @@ def _apply(comm: DataFrame, moves: DataFrame) -> DataFrame:
     )
 
 
-def _local_moves(
-    level: _Level, comm: DataFrame, tol: float, level_no: int, max_sweeps: int, level_gain: float
-) -> tuple[DataFrame, bool, float]:
-    """Synchronous sweeps until no node can gain (or the level's gains get
-    small, after which the caller contracts and continues one level up).
-    Returns the assignment, whether anything moved, and the level's gain."""
-    moved_any = False
-    q = level.modularity(comm)
-    q_start = q
-    for sweep in range(max_sweeps):
-        moves = level.best_moves(comm, tol).transform(materialize)
-        allowed = ~((F.col("sizeD") == 1) & (F.col("sizeC") == 1) & (F.col("cand") > F.col("own_c")))
-        counts = moves.agg(F.count(F.lit(1)).alias("n"), F.count_if(allowed).alias("ok")).first()
-        if counts["n"] == 0:
-            return comm, moved_any, q - q_start
-        guarded = moves.where(allowed)
+def _local_moves(level: _Level, comm: DataFrame, level_no: int) -> tuple[DataFrame, float]:
+    """Synchronous sweeps while they gain much; returns the assignment and the level's gain."""
+    q = q_start = level.modularity(comm)
+    sweep = 0
+    while True:
+        moves = level.best_moves(comm).transform(materialize)
+        guarded = moves.where(~((F.col("sizeD") == 1) & (F.col("sizeC") == 1) & (F.col("cand") > F.col("own_c"))))
         accepted, q_new = None, q
-        for k in range(4 if counts["ok"] else 0):
-            subset = guarded.where(
-                F.pmod(F.xxhash64("node", F.lit(level_no), F.lit(sweep), F.lit(k)), F.lit(1 << k)) == 0
-            ) if k else guarded
-            if k and subset.isEmpty():
+        for k in range(4):
+            part = F.pmod(F.xxhash64("node", F.lit(level_no), F.lit(sweep), F.lit(k)), F.lit(1 << k)) == 0
+            subset = guarded.where(part)
+            if subset.isEmpty():
                 continue
             trial = _apply(comm, subset)
             q_trial = level.modularity(trial)
-            if q_trial > q + 1e-12:
+            if q_trial > q:
                 accepted, q_new = trial, q_trial
                 break
         if accepted is None:
-            single = moves.orderBy(F.desc("dq"), "node").limit(1)
-            accepted = _apply(comm, single)
-            q_new = level.modularity(accepted)
+            return comm, q - q_start
         log.info("louvain level %d sweep %d: modularity %.6f", level_no, sweep, q_new)
-        comm, gained, q = accepted, q_new - q, q_new
-        moved_any = True
-        if gained < level_gain:
-            return comm, moved_any, q - q_start
-    log.warning("louvain level %d stopped after %d sweeps", level_no, max_sweeps)
-    return comm, moved_any, q - q_start
-
-
-def louvain_communities(
-    users: DataFrame,
-    memberships: DataFrame,
-    tol: float = 1e-9,
-    max_levels: int = 50,
-    max_sweeps: int = 200,
-    chunk: int = DEFAULT_CHUNK,
-    level_gain: float = 1e-3,
-    merge_tol: float = 1e-4,
-) -> DataFrame:
+        comm, gained, q, sweep = accepted, q_new - q, q_new, sweep + 1
+        if gained < HANDOVER:
+            return comm, q - q_start
+
+
+def louvain_communities(users: DataFrame, memberships: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """``(name, community_id)`` for every user; the id is the least member name.
 
     ``users`` has ``name``; ``memberships`` has distinct ``(user, company)``
@@ -211,26 +233,30 @@ def louvain_communities(
         .agg(F.count(F.lit(1)).alias("a"))
         .transform(materialize)
     )
-    last_gain = 1.0
-    for level_no in range(max_levels):
-        level = _Level(b, staff, float(m), chunk)
-        comm = level.k.select("node", F.col("node").alias("community")).transform(materialize)
-        if last_gain < merge_tol and level.best_moves(comm, merge_tol / 2).isEmpty():
-            # Every node is a community: no merge of two linked communities
-            # gains more than merge_tol, and the last level gained less.
-            break
-        comm, moved, last_gain = _local_moves(level, comm, tol, level_no, max_sweeps, level_gain)
-        if not moved:
-            break
-        user_node = (
-            user_node.join(comm, "node").select("user", F.col("community").alias("node")).transform(materialize)
-        )
+
+    def contract(comm: DataFrame) -> None:
+        nonlocal user_node, b
+        user_node = user_node.join(comm, "node").select("user", F.col("community").alias("node")).transform(materialize)
         b = (
             b.join(comm, "node")
             .groupBy(F.col("community").alias("node"), "company")
             .agg(F.sum("a").alias("a"))
             .transform(materialize)
         )
+
+    largest = F.min_by("company", F.struct(-F.col("n"), F.col("company")))
+    comm = b.join(staff, "company").groupBy("node").agg(largest.alias("community")).transform(materialize)
+    level_no, gained = 0, 1.0
+    while gained >= HANDOVER:
+        comm, gained = _local_moves(_Level(b, staff, m, chunk), comm, level_no)
+        contract(comm)
+        comm = b.select("node", F.col("node").alias("community")).distinct().transform(materialize)
+        level_no += 1
+    round_no = 0
+    while not (merges := _Level(b, staff, m, chunk).merges(round_no).transform(materialize)).isEmpty():
+        contract(_apply(b.select("node", F.col("node").alias("community")).distinct(), merges))
+        round_no += 1
+    log.info("louvain: %d levels, %d rounds of merges", level_no, round_no)
     naming = user_node.groupBy("node").agg(F.min("user").alias("community_id"))
     assigned = user_node.join(naming, "node").select(F.col("user").alias("name"), "community_id")
     return (

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from workweb.session import materialize
+
 DEFAULT_CHUNK = 256
 
 
@@ -23,6 +25,16 @@ def title_weighted_edges(worked_at: DataFrame) -> DataFrame:
     return titled.join(weights, "title").select("src", "dst", "title", F.col("weight").cast("long"))
 
 
+def crowded_groups(rows: DataFrame, key: str, chunk: int) -> DataFrame:
+    """``key`` and ``_buckets`` (how many to split it into) of keys with more than ``chunk`` rows.
+
+    The table is written: it has at most one row per ``chunk`` input rows, and
+    its known size lets the planner join it without a shuffle on the key.
+    """
+    sizes = rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("_buckets"))
+    return materialize(sizes.where(F.col("_buckets") > 1), "crowded-groups")
+
+
 def salted_self_pairs(
     members: DataFrame, item: str, group: str, chunk: int = DEFAULT_CHUNK, carry: str | None = None
 ) -> DataFrame:
@@ -36,10 +48,9 @@ def salted_self_pairs(
     """
     extra = [F.col(carry).alias("_carry")] if carry else []
     m = members.select(F.col(item).alias("_item"), F.col(group).alias("_group"), *extra)
-    buckets = m.groupBy("_group").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("_buckets")
+    sized = m.join(crowded_groups(m, "_group", chunk), "_group", "left").withColumn(
+        "_buckets", F.coalesce("_buckets", F.lit(1))
     )
-    sized = m.join(buckets, "_group")
     left = sized.select(
         "_group",
         F.col("_item").alias("left"),
