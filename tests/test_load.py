@@ -16,6 +16,7 @@ from workweb.operators.graph import Staged, build_table, public_columns
 from workweb.operators.merge import upsert_edges, upsert_nodes
 from workweb.operators.common import desc
 from workweb.plans.load import GRAPH_TABLE_NAMES, load_exports
+from workweb.sources.graph_store import QUARANTINE
 from workweb.sources.exports import ExportTables, read_export_csv
 
 UTC = dt.timezone.utc
@@ -65,12 +66,17 @@ def test_load_twice_and_incremental_equal_one_load(spark, exports):
     counts = {r.table_name: (r.stored, r.offered, r.rejected) for r in report.collect()}
     assert all(off >= stored for stored, off, _ in counts.values())
     once = _stored(store, v1)
-    store, v2, _ = load_exports(spark, exports, root_a)
+    store, v2, again = load_exports(spark, exports, root_a)
     assert _stored(store, v2) == once
+    assert {r.table_name: (r.stored, r.offered, r.rejected) for r in again.collect()} == counts
 
     root_b = tempfile.mkdtemp(prefix="graph-b-")
     early = exports.bundles.where(F.col("bundle_id") == 2)
-    load_exports(spark, ExportTables(early, exports.kinds), root_b, run_audit=False)
+    store_b, first, _ = load_exports(
+        spark, ExportTables(early, exports.kinds), root_b, run_audit=False, known_bundles=exports.bundles
+    )
+    aside = store_b.table(first, QUARANTINE).where("reason = 'unknown bundle'")
+    assert aside.count() == store.table(v1, QUARANTINE).where("reason = 'unknown bundle'").count()
     store_b, vb, _ = load_exports(spark, exports, root_b, run_audit=False)
     assert _stored(store_b, vb) == once
 

@@ -290,20 +290,6 @@ def graph_from_tables(
     return PropertyGraph(dict(nodes), dict(edges), ends)
 
 
-def loaded_graph(tables: dict[str, DataFrame]) -> PropertyGraph:
-    """View stored graph tables (by table name) as a property graph."""
-    nodes = {GRAPH_TABLES[n].label: public_columns(n, tables[n]) for n in NODE_TABLES if n in tables}
-    edges, ends = {}, {}
-    for n in EDGE_TABLES:
-        if n not in tables:
-            continue
-        spec = GRAPH_TABLES[n]
-        edges[spec.label] = public_columns(n, tables[n])
-        src_keys = ("src",)
-        ends[spec.label] = (spec.src_label, src_keys, spec.dst_label, spec.dst_cols)
-    return PropertyGraph(nodes, edges, ends)
-
-
 def scan_nodes(g: PropertyGraph, label: str) -> DataFrame:
     """All nodes of one label."""
     return g.nodes[label]

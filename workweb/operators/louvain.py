@@ -247,7 +247,8 @@ def louvain_communities(users: DataFrame, memberships: DataFrame, chunk: int = D
     largest = F.min_by("company", F.struct(-F.col("n"), F.col("company")))
     comm = b.join(staff, "company").groupBy("node").agg(largest.alias("community")).transform(materialize)
     level_no, gained = 0, 1.0
-    while gained >= HANDOVER:
+    # The first level moves single people, so a small gain there says nothing about moves of whole communities.
+    while level_no < 2 or gained >= HANDOVER:
         comm, gained = _local_moves(_Level(b, staff, m, chunk), comm, level_no)
         contract(comm)
         comm = b.select("node", F.col("node").alias("community")).distinct().transform(materialize)

@@ -26,11 +26,12 @@ from workweb.operators.graph import (
     build_table,
     candidates,
 )
-from workweb.sources.exports import LOADED_KINDS, ExportTables, orphan_rows
+from workweb.sources.exports import ExportTables, orphan_rows
 from workweb.sources.graph_store import QUARANTINE, GraphStore, Version
 
 GRAPH_TABLE_NAMES = NODE_TABLES + EDGE_TABLES
 AUDITS = "_audits"
+OFFERS = "_offers"
 
 
 def merge_table(name: str, existing: DataFrame, batch: DataFrame) -> DataFrame:
@@ -127,12 +128,14 @@ def audit_counts(audits: dict[str, DataFrame]) -> DataFrame:
 
 
 def load_exports(
-    spark: SparkSession, exports: ExportTables, store_root: str, run_audit: bool = True
+    spark: SparkSession, exports: ExportTables, store_root: str, run_audit: bool = True, known_bundles: DataFrame | None = None
 ) -> tuple[GraphStore, Version, DataFrame]:
     """Load every bundle not loaded yet and commit a new graph version.
 
-    Returns the store, the committed version and a per-table report
-    ``(table_name, kind, stored, offered, rejected)`` for this batch.
+    Rows of bundles that are in neither ``exports`` nor ``known_bundles`` are
+    set aside.  Returns the store, the committed version and a per-table
+    report ``(table_name, kind, stored, offered, rejected)`` over all loads so
+    far.
     """
     store = GraphStore(spark, store_root)
     prev = store.latest()
@@ -145,11 +148,18 @@ def load_exports(
         existing = store.tables(prev, GRAPH_TABLE_NAMES)
         built = {name: merge_table(name, existing[name], df) for name, df in built.items()}
     offers = _offer_counts(st)
+    if prev is not None:
+        offers = offers.unionByName(store.table(prev, OFFERS)).groupBy("table_name").agg(
+            F.sum("offered").alias("offered"), F.sum("rejected").alias("rejected")
+        )
     loaded = exports.bundles.select("bundle_id").unionByName(done).distinct()
-    unknown = orphan_rows(exports, tuple(exports.kinds)).select(
+    known = exports if known_bundles is None else ExportTables(
+        exports.bundles.select("bundle_id").unionByName(known_bundles.select("bundle_id")), exports.kinds
+    )
+    unknown = orphan_rows(known, tuple(exports.kinds)).select(
         F.col("kind").alias("table_name"), F.lit("unknown bundle").alias("reason"), "row"
     )
-    extra = {QUARANTINE: _quarantine(st).unionByName(unknown), "_offers": offers}
+    extra = {QUARANTINE: _quarantine(st).unionByName(unknown), OFFERS: offers}
     version = store.commit(built, loaded, extra)
     if run_audit:
         stored = store.tables(version, GRAPH_TABLE_NAMES)
@@ -162,7 +172,7 @@ def load_exports(
     st.release()
     report = (
         store.manifest(version)
-        .join(store.table(version, "_offers"), "table_name", "left")
+        .join(store.table(version, OFFERS), "table_name", "left")
         .select(
             "table_name",
             F.when(F.col("table_name").endswith("_nodes"), "node").otherwise("edge").alias("kind"),
@@ -172,7 +182,3 @@ def load_exports(
         )
     )
     return store, version, report
-
-
-def loaded_kinds() -> tuple[str, ...]:
-    return LOADED_KINDS

@@ -40,7 +40,7 @@ from workweb.operators.merge import upsert_nodes as merge_nodes
 from workweb.operators.similarity import node_similarity as identical_neighbourhoods
 from workweb.operators.similarity import node_similarity_metric as overlap_peers
 from workweb.plans import analysis as AN
-from workweb.plans.load import GRAPH_TABLE_NAMES, load_exports
+from workweb.plans.load import GRAPH_TABLE_NAMES, OFFERS, load_exports
 from workweb.session import materialize, scratch_path, work_dir
 from workweb.sources.exports import ExportTables, land_exports, profile_exports as profile_tables
 from workweb.sources.graph_store import new_store_root
@@ -607,7 +607,7 @@ def reload_exports_incremental(spark, tables_dir):
     exports = _exports(spark, tables_dir)
     root = new_store_root(work_dir(spark))
     early = exports.bundles.where(F.col("landed_at") < F.lit(CUTOVER))
-    load_exports(spark, ExportTables(early, exports.kinds), root, run_audit=False)
+    load_exports(spark, ExportTables(early, exports.kinds), root, run_audit=False, known_bundles=exports.bundles)
     store, version, _ = load_exports(spark, exports, root, run_audit=False)
     return store.manifest(version).select("table_name", F.col("stored").cast("long"))
 
@@ -637,7 +637,7 @@ def forget_person(spark, tables_dir, name: str | None = None):
          for n, (_, removed) in split.items()],
     )
     kept = {n: k for n, (k, _) in split.items()}
-    store.commit(kept, store.loaded_bundles(version))
+    store.commit(kept, store.loaded_bundles(version), {OFFERS: store.table(version, OFFERS)})
     return counts
 
 

@@ -218,13 +218,6 @@ def read_clean_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
     )
 
 
-def split_known_bundles(tables: ExportTables, kind: str) -> tuple[DataFrame, DataFrame]:
-    """Rows of one kind whose bundle is known, and the rows set aside."""
-    ids = tables.bundles.select("bundle_id")
-    df = tables[kind]
-    return df.join(ids, "bundle_id", "left_semi"), df.join(ids, "bundle_id", "left_anti")
-
-
 def export_inventory(tables: ExportTables, kinds=ALL_KINDS) -> DataFrame:
     """Rows per bundle and kind, with the bundle's owner and encoding.
 
@@ -245,20 +238,6 @@ def export_inventory(tables: ExportTables, kinds=ALL_KINDS) -> DataFrame:
     )
 
 
-def orphan_inventory(tables: ExportTables, kinds=ALL_KINDS) -> DataFrame:
-    """Rows per kind and unknown ``bundle_id``: the rows set aside on landing."""
-    counts = reduce(
-        DataFrame.unionByName,
-        [
-            tables[k].groupBy("bundle_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("kind", F.lit(k))
-            for k in kinds
-        ],
-    )
-    return counts.join(tables.bundles.select("bundle_id"), "bundle_id", "left_anti").select(
-        "kind", "bundle_id", "rows"
-    )
-
-
 def orphan_rows(tables: ExportTables, kinds=ALL_KINDS) -> DataFrame:
     """Rows of every kind whose bundle is unknown, as ``(kind, bundle_id, row)``.
 
