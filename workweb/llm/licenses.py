@@ -55,8 +55,9 @@ def find_licenses(docs: DataFrame, known: Sequence[tuple[str, str]] = LICENSE_TE
         "doc_id",
         F.posexplode(F.concat(F.array("text"), F.when(F.contains("text", F.lit("\n")), F.split("text", "\n")).otherwise(F.array().cast("array<string>")))).alias("place", "unit"),
     ).where(F.col("unit") != "")
+    # ``known`` is a list in memory, so its digests fit in every task, and no line needs to be shuffled.
     hits = units.select("doc_id", "place", F.sha2(canonical(F.col("unit")), 256).alias("digest")).join(
-        known_digests(docs, known), "digest"
+        F.broadcast(known_digests(docs, known)), "digest"
     )
     found = hits.groupBy("doc_id").agg(
         F.array_sort(F.collect_set("license")).alias("licenses"),
