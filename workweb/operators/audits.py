@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workweb.functions import joined_name, person_key
+from workweb.functions import contact_key, joined_name, person_key
 from workweb.operators.common import non_empty, union_all
 
 
@@ -100,3 +100,42 @@ def node_key_violations(certifications: DataFrame, cert_nodes: DataFrame) -> Dat
         .select(F.lit(None).cast("string").alias("owner"), "name", "authority", F.lit("duplicate").alias("reason"))
     )
     return incomplete.unionByName(duplicates)
+
+
+def ambiguous_identities(connections: DataFrame, invitations: DataFrame) -> DataFrame:
+    """Person keys seen with several profile links, and links seen with several keys.
+
+    One row per finding: ``kind`` is 'namesakes' for a key and 'spellings' for
+    a link, ``alternatives`` the sorted links or keys.  A sighting without a
+    link or a key doesn't count.
+    """
+    sightings = union_all([
+        connections.select(F.col("url").alias("link"), contact_key("first_name", "last_name").alias("key")),
+        invitations.select(F.col("inviter_profile_url").alias("link"), person_key("from_name").alias("key")),
+        invitations.select(F.col("invitee_profile_url").alias("link"), person_key("to_name").alias("key")),
+    ]).where(non_empty("link") & non_empty("key")).distinct()
+    both_ways = sightings.select(F.inline(F.array(
+        F.struct(F.lit("namesakes").alias("kind"), F.col("key").alias("value"), F.col("link").alias("other")),
+        F.struct(F.lit("spellings").alias("kind"), F.col("link").alias("value"), F.col("key").alias("other")),
+    )))
+    found = both_ways.groupBy("kind", "value").agg(F.array_sort(F.collect_list("other")).alias("alternatives"))
+    return found.where(F.size("alternatives") > 1)
+
+
+def company_aliases(companies: DataFrame, worked_at: DataFrame) -> DataFrame:
+    """Company nodes whose names differ only in case, spaces and signs.
+
+    One row per such node with its ``staff`` and the ``canonical`` name of its
+    group: the one with the most staff, then the least name.
+    """
+    staff = worked_at.groupBy(F.col("dst").alias("company")).agg(F.count("*").alias("staff"))
+    spelled = (
+        companies.select(F.col("name").alias("company"), F.lower(F.regexp_replace("name", r"[^\p{L}\p{Nd}]", "")).alias("letters"))
+        .where(non_empty("letters"))
+        .join(staff, "company", "left")
+        .select("company", "letters", F.coalesce("staff", F.lit(0)).alias("staff"))
+    )
+    groups = spelled.groupBy("letters").agg(
+        F.min_by("company", F.struct(-F.col("staff"), F.col("company"))).alias("canonical"), F.count("*").alias("names")
+    ).where(F.col("names") > 1)
+    return spelled.join(groups, "letters").select("company", "canonical", "staff")

@@ -1,4 +1,4 @@
-"""How networks grow and change: connections per month, changed employers, referrals."""
+"""How networks grow and change: connections per month, moves between employers, referrals."""
 
 from __future__ import annotations
 
@@ -68,3 +68,29 @@ def saved_job_referrals(saved_jobs: DataFrame, connected: DataFrame, worked_at:
         jobs.join(contacts.where(F.col("contact") != F.col("owner")).join(employed, "contact"), ["owner", "company"])
         .select("owner", "title", "company", "saved_at", "contact", "contact_title")
     )
+
+
+def talent_flow(positions: DataFrame) -> DataFrame:
+    """Moves between employers, per ordered pair of companies.
+
+    ``positions`` has ``owner``, ``company`` and ``start_date``.  From each date
+    on which a person started somewhere to the next, they move from every
+    company of the earlier date to every other company of the later one.
+    """
+    dated = positions.where(non_empty("owner") & non_empty("company") & F.col("start_date").isNotNull())
+    # One person starts at few companies on one day, so the sets are small.
+    starts = dated.groupBy("owner", "start_date").agg(F.collect_set("company").alias("companies"))
+    following = Window.partitionBy("owner").orderBy("start_date")
+    steps = (
+        starts.withColumn("moved_on", F.lead("start_date").over(following))
+        .withColumn("later", F.lead("companies").over(following))
+        .select("owner", "moved_on", "later", F.explode("companies").alias("from_company"))
+        .select("owner", "moved_on", "from_company", F.explode("later").alias("to_company"))
+        .where(F.col("from_company") != F.col("to_company"))
+    )
+    per_person = steps.groupBy("from_company", "to_company", "owner").agg(
+        F.count("*").alias("moves"), F.max("moved_on").alias("last_move")
+    )
+    return per_person.groupBy("from_company", "to_company").agg(
+        F.count("*").alias("people"), F.sum("moves").alias("moves"), F.max("last_move").alias("last_move")
+    )

@@ -182,3 +182,42 @@ def recommend_peers(same_company: DataFrame, worked_at: DataFrame, name: str) ->
         .agg(F.min("title").alias("title"))
     )
     return peers.join(titles, "peer", "left").select("peer", "score", "title")
+
+
+def modularity(assignment: DataFrame, worked_at: DataFrame) -> DataFrame:
+    """Modularity of any assignment over the co-worker projection, as one row.
+
+    ``assignment`` has ``name`` and ``community_id``; users without a community
+    stay alone.  A company of n people gives each of them n - 1 links, so sums
+    per company and community replace the pairs.  Returns ``total_weight`` (both
+    directions of every link) and ``modularity``, null without any link.
+    """
+    staff = worked_at.groupBy("dst").agg((F.count("*") - 1).alias("links"))
+    members = worked_at.select(F.col("src").alias("name"), "dst").join(assignment.select("name", "community_id"), "name", "left")
+    alone = F.when(F.col("community_id").isNull(), F.col("name")).alias("alone")
+    shares = (
+        members.groupBy("community_id", alone, "dst").agg(F.count("*").alias("n"))
+        .join(staff, "dst")
+        .groupBy("community_id", "alone")
+        .agg(F.sum(F.col("n") * (F.col("n") - 1)).alias("inner"), F.sum(F.col("n") * F.col("links")).alias("total"))
+    )
+    # The grand total is one row.
+    whole = shares.agg(F.coalesce(F.sum("total"), F.lit(0)).alias("total_weight"))
+    weight = F.nullif(F.col("total_weight"), F.lit(0)).cast("double")
+    parts = F.sum(F.col("inner") / weight - F.pow(F.col("total") / weight, F.lit(2)))
+    return whole.join(shares, how="left", on=F.lit(True)).groupBy("total_weight").agg(parts.alias("modularity"))
+
+
+def least_employer(worked_at: DataFrame) -> DataFrame:
+    """A simple assignment to compare with: each user's employer with the least name."""
+    return worked_at.groupBy(F.col("src").alias("name")).agg(F.min("dst").alias("community_id"))
+
+
+def community_modularity(stored_users: DataFrame, worked_at: DataFrame) -> DataFrame:
+    """Users, links, communities and modularity of a stored assignment, beside that of :func:`least_employer`."""
+    counts = stored_users.agg(F.count("*").alias("users"), F.count_distinct("community_id").alias("communities"))
+    simple = modularity(least_employer(worked_at), worked_at).select(F.col("modularity").alias("employer_modularity"))
+    # Three tables of one row each.
+    return counts.crossJoin(modularity(stored_users, worked_at)).crossJoin(simple).select(
+        "users", "total_weight", "communities", "modularity", "employer_modularity"
+    )

@@ -44,6 +44,7 @@ from workweb.plans.load import GRAPH_TABLE_NAMES, OFFERS, load_exports
 from workweb.session import materialize, scratch_path, work_dir
 from workweb.sources.exports import ExportTables, land_exports, profile_exports as profile_tables
 from workweb.sources.graph_store import new_store_root
+from workweb.sources.landing import land_csv_files, read_landed_csv, set_aside_orphans
 
 #: Bundles up to here form the first of two loads.
 CUTOVER = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -359,6 +360,18 @@ def node_key_violations(spark, tables_dir):
     return A.node_key_violations(st.certifications, build_table(st, "certification_nodes"))
 
 
+def ambiguous_identities(spark, tables_dir):
+    """Names shared by several profile links, and links under several names."""
+    t = _exports(spark, tables_dir)
+    return A.ambiguous_identities(t["connections"], t["invitations"])
+
+
+def company_aliases(spark, tables_dir):
+    """Company nodes that are one employer spelled differently."""
+    st, worked = _worked_at(spark, tables_dir)
+    return A.company_aliases(build_table(st, "company_nodes"), worked)
+
+
 # ---------------------------------------------------------- projections
 
 
@@ -519,12 +532,23 @@ def saved_job_referrals(spark, tables_dir):
     return N.saved_job_referrals(staged.saved_jobs, build_table(staged, "connected_edges"), worked)
 
 
+def talent_flow(spark, tables_dir):
+    """How many people moved from each employer to each other one."""
+    return N.talent_flow(stage_positions(spark, tables_dir))
+
+
 def community_members(spark, tables_dir):
     """Users with the community stored on them, community by community."""
     _, _, stored, _ = _stored_communities(spark, tables_dir)
     return R.community_members(stored)
 
 
+def community_modularity(spark, tables_dir):
+    """Modularity of the stored communities, beside a simple assignment."""
+    _, worked, stored, _ = _stored_communities(spark, tables_dir)
+    return R.community_modularity(stored, worked)
+
+
 def scan_nodes(spark, tables_dir, label: str = "User"):
     """Names of the stored nodes of one label; an unknown label has none."""
     store, version, _ = _load(spark, tables_dir)
@@ -580,6 +604,33 @@ def read_exports(spark, tables_dir):
     return land_exports(_exports(spark, tables_dir), scratch_path(spark, "unknown_bundle_rows"))
 
 
+def _landing_files(spark, tables_dir) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir}/landing_files.parquet").select("bundle_id", "file_name", "content")
+
+
+def read_encoded_csv(spark, tables_dir, kind: str = "invitations"):
+    """Records of one kind's raw CSV files, each in its bundle's charset."""
+    return read_landed_csv(_landing_files(spark, tables_dir), _exports(spark, tables_dir).bundles, kind)
+
+
+def load_csv_exports(spark, tables_dir, root: str | None = None):
+    """Load the graph from raw CSV files; rows of each stored table.
+
+    With the ``root`` of an earlier load, only bundles not loaded yet are added.
+    """
+    bundles = _exports(spark, tables_dir).bundles
+    landed = land_csv_files(_landing_files(spark, tables_dir), bundles)
+    _, _, report = load_exports(spark, landed, root or new_store_root(work_dir(spark)), run_audit=False, known_bundles=bundles)
+    return report.select("table_name", "kind", "stored")
+
+
+def orphan_export_rows(spark, tables_dir):
+    """Landed rows of unknown bundles per kind; the rows are written aside."""
+    exports = _exports(spark, tables_dir)
+    landed = land_csv_files(_landing_files(spark, tables_dir), exports.bundles)
+    return set_aside_orphans(exports, landed, scratch_path(spark, "orphan_rows"))
+
+
 def profile_exports(spark, tables_dir):
     """Type, rows, nulls, empties and distinct values of every column."""
     return profile_tables(_exports(spark, tables_dir))
