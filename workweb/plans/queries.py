@@ -428,11 +428,21 @@ def louvain_communities(spark, tables_dir):
     return run_louvain(build_table(st, "user_nodes"), memberships)
 
 
-def _stored_communities(spark, tables_dir) -> tuple[Staged, DataFrame, DataFrame, str]:
-    st, worked = _worked_at(spark, tables_dir)
-    base = scratch_path(spark, "communities")
-    stored, _ = AN.coworker_communities(spark, build_table(st, "user_nodes"), worked, base)
-    return st, worked, stored, base
+def _stored_communities(spark, tables_dir, communities: str | None) -> tuple[DataFrame, DataFrame, str]:
+    """WORKED_AT edges, users with their community, and the folder that holds both.
+
+    ``communities`` names the folder of an earlier analysis; without one, the
+    communities are computed and stored in a new folder.
+    """
+    if communities is None:
+        communities = scratch_path(spark, "communities")
+        st = _staged(spark, tables_dir)
+        public_columns("worked_at_edges", build_table(st, "worked_at_edges")).write.parquet(f"{communities}/worked_at_edges")
+        AN.coworker_communities(
+            spark, build_table(st, "user_nodes"), spark.read.parquet(f"{communities}/worked_at_edges"), communities
+        )
+    tables = [spark.read.parquet(f"{communities}/{name}") for name in ("worked_at_edges", "user_nodes")]
+    return *tables, communities
 
 
 def attach_communities(spark, tables_dir):
@@ -444,36 +454,36 @@ def attach_communities(spark, tables_dir):
     return AN.attach_communities(spark, users, assignment, scratch_path(spark, "user_nodes"))
 
 
-def community_graph(spark, tables_dir):
+def community_graph(spark, tables_dir, communities: str | None = None):
     """BELONGS_TO and HAS_COMPANY rows of the stored communities."""
-    _, _, _, base = _stored_communities(spark, tables_dir)
+    _, _, base = _stored_communities(spark, tables_dir, communities)
     belongs = spark.read.parquet(f"{base}/belongs_to_edges").select(F.lit("BELONGS_TO").alias("kind"), "src", "dst")
     has = spark.read.parquet(f"{base}/has_company_edges").select(F.lit("HAS_COMPANY").alias("kind"), "src", "dst")
     return belongs.unionByName(has)
 
 
-def community_sizes(spark, tables_dir):
+def community_sizes(spark, tables_dir, communities: str | None = None):
     """Users per stored community."""
-    _, _, stored, _ = _stored_communities(spark, tables_dir)
+    _, stored, _ = _stored_communities(spark, tables_dir, communities)
     return R.community_sizes(stored)
 
 
-def community_top_companies(spark, tables_dir):
+def community_top_companies(spark, tables_dir, communities: str | None = None):
     """Each community's five most frequent employers."""
-    _, worked, stored, _ = _stored_communities(spark, tables_dir)
+    worked, stored, _ = _stored_communities(spark, tables_dir, communities)
     return R.community_top_companies(stored, worked)
 
 
-def coworker_communities_job(spark, tables_dir):
+def coworker_communities_job(spark, tables_dir, communities: str | None = None):
     """Louvain communities stored on users; the five largest summarised."""
-    _, worked, stored, _ = _stored_communities(spark, tables_dir)
+    worked, stored, _ = _stored_communities(spark, tables_dir, communities)
     return R.community_summary(stored, worked)
 
 
-def community_employment(spark, tables_dir, community_id: str | None = None):
+def community_employment(spark, tables_dir, community_id: str | None = None, communities: str | None = None):
     """User and employer pairs of one community (by default that of the
     least user working at 'Telvora Networks')."""
-    _, worked, stored, _ = _stored_communities(spark, tables_dir)
+    worked, stored, _ = _stored_communities(spark, tables_dir, communities)
     if community_id is None:
         anchor = worked.where(F.col("dst") == "Telvora Networks").agg(F.min("src").alias("u")).first()["u"]
         row = stored.where(F.col("name") == anchor).select("community_id").first() if anchor else None
@@ -499,12 +509,20 @@ def employment_similarity_job(spark, tables_dir):
     return AN.employment_similarity_report(spark, pairs, scratch_path(spark, "same_company_edges"))
 
 
-def recommend_peers(spark, tables_dir, name: str | None = None):
+def recommend_peers(spark, tables_dir, name: str | None = None, same_company: str | None = None):
     """A user's peers with the same employment history (by default the
-    least user having any SAME_COMPANY edge)."""
-    _, worked = _worked_at(spark, tables_dir)
-    pairs = identical_neighbourhoods(P.project_subgraph(worked), top_k=10)
-    same = AN.store_same_company(spark, pairs, scratch_path(spark, "same_company_edges"))
+    least user having any SAME_COMPANY edge).
+
+    ``same_company`` names a stored table of those edges; without one, they
+    are computed and stored anew.
+    """
+    if same_company is None:
+        _, worked = _worked_at(spark, tables_dir)
+        same_company = scratch_path(spark, "same_company_edges")
+        AN.store_same_company(spark, identical_neighbourhoods(P.project_subgraph(worked), top_k=10), same_company)
+    else:
+        worked = worked_at_edges(spark, tables_dir)
+    same = spark.read.parquet(same_company)
     if name is None:
         users = same.where((F.col("src_label") == "User") & (F.col("dst_label") == "User"))
         name = users.agg(F.min("src").alias("n")).first()["n"]
@@ -537,15 +555,15 @@ def talent_flow(spark, tables_dir):
     return N.talent_flow(stage_positions(spark, tables_dir))
 
 
-def community_members(spark, tables_dir):
+def community_members(spark, tables_dir, communities: str | None = None):
     """Users with the community stored on them, community by community."""
-    _, _, stored, _ = _stored_communities(spark, tables_dir)
+    _, stored, _ = _stored_communities(spark, tables_dir, communities)
     return R.community_members(stored)
 
 
-def community_modularity(spark, tables_dir):
+def community_modularity(spark, tables_dir, communities: str | None = None):
     """Modularity of the stored communities, beside a simple assignment."""
-    _, worked, stored, _ = _stored_communities(spark, tables_dir)
+    worked, stored, _ = _stored_communities(spark, tables_dir, communities)
     return R.community_modularity(stored, worked)
 
 
@@ -563,18 +581,18 @@ def scan_nodes(spark, tables_dir, label: str = "User"):
 
 def colleague_pairs_by_company(spark, tables_dir):
     """The ten employers with the most colleague pairs."""
-    return R.colleague_pairs_by_company(_worked_at(spark, tables_dir)[1])
+    return R.colleague_pairs_by_company(worked_at_edges(spark, tables_dir))
 
 
 def sample_employment(spark, tables_dir):
     """The first fifty WORKED_AT edges by (user, company)."""
-    return R.sample_employment(_worked_at(spark, tables_dir)[1])
+    return R.sample_employment(worked_at_edges(spark, tables_dir))
 
 
 def top_ranked_neighbourhood(spark, tables_dir):
     """The ten highest-PageRank nodes with every outgoing edge."""
-    st = _staged(spark, tables_dir)
-    g = _in_memory_graph(st)
+    st, worked = _worked_at(spark, tables_dir)
+    g = _in_memory_graph(st) | {"worked_at_edges": worked}
     top = AN.employer_pagerank_top(g["user_nodes"], g["company_nodes"], g["worked_at_edges"]).transform(materialize)
     same = identical_neighbourhoods(P.project_subgraph(g["worked_at_edges"]), top_k=10)
     typed = {
