@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
@@ -111,6 +112,26 @@ def test_repeated_lines_equal_brute_force(make_docs, prose):
     assert kept_lines(make_docs([])).count() == 0
 
 
+def test_repeats_among_many_lines_of_one_form(make_docs):
+    """Lines that differ in a number or a name alone all share a segment; none of them may be missed or taken for a repeat."""
+    choose = random.Random(3)
+    word = lambda: "".join(choose.choices("abcdefgh", k=choose.randint(3, 12)))
+    lines = [f"Parcel {choose.randrange(10**5)} has left for the shop" for _ in range(150)]
+    lines += [f"The shop at the corner now sells {word()}" for _ in range(150)] + [f"{word()} is sold at the corner shop {word()}" for _ in range(100)]
+    choose.shuffle(lines)
+
+    def apart(a, b):
+        start = len(os.path.commonprefix([a, b]))
+        a, b = a[start:], b[start:]
+        end = len(os.path.commonprefix([a[::-1], b[::-1]]))
+        return edit_distance(a[: len(a) - end], b[: len(b) - end])
+
+    docs = make_docs(lines)
+    for edits in (1, 2):
+        expected = {i for i, x in enumerate(lines) if all(abs(len(x) - len(y)) > edits or apart(x, y) > edits for y in lines[:i])}
+        assert 20 < len(expected) < len(lines) and {r.doc_id for r in kept_lines(docs, edits).collect()} == expected
+
+
 def test_benchmark_items_are_found_whole_moved_and_recased(spark, make_docs, prose):
     items = [prose(30, 1), prose(12, 2), "one two three", None, "", prose(40, 3)]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")

@@ -5,9 +5,11 @@ Equal lines are grouped by hash.  For lines that differ by at most
 cut into one segment more than that; then at least one segment of the one
 line appears unchanged in the other, close to its old place.  So all segments
 are indexed with the line's length, and each line probes the index with its
-substrings at the possible places for every length in reach.  Pairs that meet
-are checked by an edit distance that keeps the band of possible alignments as
-bits of one number per count of edits.
+substrings at the possible places for every length in reach.  Where many
+lines share a segment, as those of a form do, what is left of them is cut and
+indexed again, until few meet.  Pairs that meet are checked by an edit distance
+that keeps the band of possible alignments as bits of one number per count of
+edits.
 
 The first line stays, by doc_id and then place.  Blank lines are no repeats.
 Lines below ``MIN_CHARS`` characters repeat only exactly equal ones.
@@ -27,6 +29,8 @@ from workweb.session import materialize
 
 MAX_EDITS = 1
 MIN_CHARS = 20
+#: Lines that share a segment are compared at once up to this number; more are first told apart by further segments.
+CROWD = 64
 
 # Letter groups whose counts differ by at most one per edit in each of two lines.
 _LETTER_GROUPS = ("aà", "eé", "iou", "nm", "rl", "st", "dhc", "bfgpvw")
@@ -52,15 +56,23 @@ def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
     ]
 
 
-def _keys(line: Column, edits: int) -> Column:
-    """Index entries (own segments) and probes (substrings that may be another line's segment)."""
+def _keys(line: Column, edits: int, rest: bool = False) -> Column:
+    """Index entries (own segments) and probes (substrings that may be another line's segment).
+
+    With ``rest``, each also has what is left of the line without it, and
+    ``gap``, how much shorter the lines are that it looks for.
+    """
     length = F.length(line)
     keys = []
     for shorter in range(edits + 1):
         for i, (start, size) in enumerate(_segments(length - shorter, edits)):
             for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
                 key = F.xxhash64(F.lit(i), length - shorter, F.substring(line, start + shift + 1, size))
-                keys.append(F.struct(key.alias("key"), F.lit(shorter == 0 and shift == 0).alias("own")))
+                fields = [key.alias("key"), F.lit(shorter == 0 and shift == 0).alias("own")]
+                if rest:
+                    left = F.concat(F.substring(line, 1, start + shift), F.substring(line, start + shift + size + 1, length))
+                    fields += [left.alias("rest"), F.lit(shorter).alias("gap")]
+                keys.append(F.struct(*fields))
     return F.array(*keys)
 
 
@@ -99,13 +111,56 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return (F.abs(F.size(a) - F.size(b)) <= edits) & (reached.bitwiseAND(F.lit(1)) == 1)
 
 
+def _shared(entries: DataFrame) -> DataFrame:
+    """The entries whose key is an index entry and has several lines, with their number."""
+    entries = entries.repartition("key")
+    keys = entries.groupBy("key").agg(F.count("*").alias("lines"), F.max("own").alias("indexed"))
+    return entries.join(keys.where("lines > 1 and indexed").drop("indexed"), "key")
+
+
+def _told_apart(crowded: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """The lines of crowded keys under finer ones: key, hash and own.
+
+    Lines that are close and share a segment are as close without it, so what
+    is left of them again shares a segment.
+    """
+    lines = texts.join(crowded.select("hash").distinct(), "hash", "left_semi")
+    parts = lines.select("hash", F.explode(_keys(F.col("line"), edits, rest=True)).alias("k")).select("hash", "k.*")
+    parts = parts.join(crowded.select("key").distinct(), "key", "left_semi")
+    done = None
+    while True:
+        finer = (
+            parts.select("key", "hash", "own", "gap", F.explode(_keys(F.col("rest"), edits, rest=True)).alias("k"))
+            .where(F.col("gap") == F.col("k.gap"))
+            .select(F.xxhash64("key", "k.key").alias("key"), "hash", (F.col("own") & F.col("k.own")).alias("own"), "k.rest", "gap")
+        )
+        met = materialize(_shared(finer), "finer-segments")
+        # A rest of so few characters has no further segments, and few lines differ in it alone.  Without
+        # the gap, lengths are equal under a key, so lines that met stay together.
+        few = (F.col("lines") <= CROWD) | (F.length("rest") - F.col("gap") <= 2 * edits)
+        apart = met.where(few).select("key", "hash", "own")
+        done = apart if done is None else done.union(apart)
+        parts = met.where(~few).drop("lines")
+        if parts.isEmpty():
+            return done
+
+
+def _close_pairs(met: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """Pairs of lines that meet under a key and whose lengths and letters leave them a chance."""
+    facts = met.join(texts.select("hash", "length", "counts"), "hash").select("key", "hash", "own", "length", "counts")
+    other = facts.select("key", *[F.col(c).alias(f"{c}_2") for c in ("hash", "own", "length", "counts")])
+    condition = (facts["key"] == other["key"]) & (F.col("hash") < F.col("hash_2")) & (F.col("own") | F.col("own_2"))
+    condition &= F.abs(F.col("length") - F.col("length_2")) <= edits
+    for i in range(len(_LETTER_GROUPS)):
+        condition &= F.abs(F.get("counts", F.lit(i)) - F.get("counts_2", F.lit(i))) <= edits
+    return facts.join(other, condition).select("hash", "hash_2")
+
+
 def _edited_repeats(docs: DataFrame, first: DataFrame, edits: int) -> DataFrame:
     """Hashes of lines that are within ``edits`` edits of an earlier line."""
     keyed = _lines(docs).where(F.length("line") >= MIN_CHARS).select("hash", F.explode(_keys(F.col("line"), edits)).alias("k"))
     entries = keyed.select(F.col("k.key").alias("key"), "hash", F.col("k.own").alias("own")).groupBy("key", "hash").agg(F.max("own").alias("own"))
-    entries = entries.repartition("key")
-    shared = entries.groupBy("key").agg(F.count("*").alias("lines"), F.max("own").alias("indexed")).where("lines > 1 and indexed").select("key")
-    met = materialize(entries.join(shared, "key", "left_semi"), "shared-segments")
+    met = materialize(_shared(entries), "shared-segments")
     places = first.join(met.select("hash").distinct(), "hash", "left_semi").select("hash", "doc_id", "place")
     counts = [F.length("line") - F.length(F.translate("line", group, "")) for group in _LETTER_GROUPS]
     texts = materialize(
@@ -113,16 +168,13 @@ def _edited_repeats(docs: DataFrame, first: DataFrame, edits: int) -> DataFrame:
         .select("hash", F.struct("doc_id", "place").alias("at"), "line", F.length("line").alias("length"), F.array(*counts).alias("counts")),
         "met-lines",
     )
-    facts = met.join(texts.select("hash", "length", "counts"), "hash")
-    other = facts.select("key", *[F.col(c).alias(f"{c}_2") for c in ("hash", "own", "length", "counts")])
-    close = [F.abs(F.get("counts", F.lit(i)) - F.get("counts_2", F.lit(i))) <= edits for i in range(len(_LETTER_GROUPS))]
-    condition = (facts["key"] == other["key"]) & (F.col("hash") < F.col("hash_2")) & (F.col("own") | F.col("own_2"))
-    for test in [F.abs(F.col("length") - F.col("length_2")) <= edits, *close]:
-        condition &= test
-    pairs = facts.join(other, condition).select("hash", "hash_2").distinct()
+    pairs = _close_pairs(met.where(F.col("lines") <= CROWD), texts, edits)
+    crowded = met.where(F.col("lines") > CROWD)
+    if not crowded.isEmpty():
+        pairs = pairs.union(_close_pairs(_told_apart(crowded, texts, edits), texts, edits))
     chars = lambda c: F.split(c, "")
     compared = (
-        pairs.join(texts.select("hash", F.col("at").alias("at_1"), chars("line").alias("chars_1")), "hash")
+        pairs.distinct().join(texts.select("hash", F.col("at").alias("at_1"), chars("line").alias("chars_1")), "hash")
         .join(texts.select(F.col("hash").alias("hash_2"), F.col("at").alias("at_2"), chars("line").alias("chars_2")), "hash_2")
         .where(within_edits(F.col("chars_1"), F.col("chars_2"), edits))
     )
