@@ -228,6 +228,8 @@ def test_jaccard_below_one_for_users(spark):
 
 def test_node_similarity_metric_matches_brute_force(spark):
     rows = GOLDEN + [("Hugo", "Acme", "t"), ("Hugo", "Bolt", "t"), ("Hugo", "Core", "t"), ("Ivan", "Core", "t")]
+    # More users with one set of employers than the places each of them has.
+    rows += [(f"w{i}", company, "t") for i in range(4) for company in ("Core", "Bolt")] + [("Jan", "Core", "t"), ("Kai", "Core", "t")]
     got = {(r.src, r.dst): (r.shared, round(r.overlap, 9), round(r.cosine, 9))
            for r in node_similarity_metric(_edges(spark, rows), top_k=2).collect()}
     sets = defaultdict(set)

@@ -74,6 +74,23 @@ def node_similarity(
     )
 
 
+def _shared_elements(groups: DataFrame, group_sets: DataFrame, elem: str, top_k: int, chunk: int) -> DataFrame:
+    """``left``, ``right`` and ``shared``, the common elements, of pairs of identical-set groups.
+
+    A group of more than ``top_k`` members fills their places with each other,
+    as no other set scores as high, so as ``left`` it only meets itself.
+    """
+    full = groups.groupBy("_group").agg((F.count(F.lit(1)) > top_k).alias("full"))
+    flagged = group_sets.join(full, "_group")
+    pairs = (
+        salted_self_pairs(flagged, "_group", elem, chunk, carry="full").where(~F.col("left_full"))
+        .groupBy("left", "right")
+        .agg(F.count(F.lit(1)).alias("shared"))
+    )
+    itself = flagged.where("full").select(F.col("_group").alias("left"), F.col("_group").alias("right"), F.col("_size").alias("shared"))
+    return pairs.unionByName(itself.distinct())
+
+
 def node_similarity_metric(
     worked_at: DataFrame, cutoff: float = 0.5, top_k: int = 10, chunk: int = DEFAULT_CHUNK
 ) -> DataFrame:
@@ -92,11 +109,7 @@ def node_similarity_metric(
         .distinct()
     )
     sizes = group_sets.select("_group", "_size").distinct()
-    pairs = (
-        salted_self_pairs(group_sets.select("_group", "company"), "_group", "company", chunk)
-        .groupBy("left", "right")
-        .agg(F.count(F.lit(1)).alias("shared"))
-    )
+    pairs = _shared_elements(groups, group_sets, "company", top_k, chunk)
     scored = (
         pairs.join(sizes.select(F.col("_group").alias("left"), F.col("_size").alias("sa")), "left")
         .join(sizes.select(F.col("_group").alias("right"), F.col("_size").alias("sb")), "right")
@@ -143,11 +156,7 @@ def _jaccard_peers(members: DataFrame, cutoff: float, top_k: int, chunk: int = D
         .distinct()
     )
     sizes = group_sets.select("_group", "_size").distinct()
-    pairs = (
-        salted_self_pairs(group_sets.select("_group", "_elem"), "_group", "_elem", chunk)
-        .groupBy("left", "right")
-        .agg(F.count(F.lit(1)).alias("shared"))
-    )
+    pairs = _shared_elements(groups, group_sets, "_elem", top_k, chunk)
     scored = (
         pairs.join(sizes.select(F.col("_group").alias("left"), F.col("_size").alias("sa")), "left")
         .join(sizes.select(F.col("_group").alias("right"), F.col("_size").alias("sb")), "right")
