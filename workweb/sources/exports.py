@@ -224,7 +224,7 @@ def export_inventory(tables: ExportTables, kinds=ALL_KINDS) -> DataFrame:
     Counts are taken per ``bundle_id`` first (a partial aggregation on each
     executor), so only one small row per bundle and kind is shuffled and
     joined to ``bundles``.  Rows of unknown bundles are left out here and
-    reported by :func:`orphan_inventory`.
+    set aside by :func:`land_exports`.
     """
     counts = reduce(
         DataFrame.unionByName,
