@@ -132,6 +132,29 @@ def test_repeats_among_many_lines_of_one_form(make_docs):
         assert 20 < len(expected) < len(lines) and {r.doc_id for r in kept_lines(docs, edits).collect()} == expected
 
 
+def test_longer_lines_repeat_with_more_words_changed(make_docs, prose):
+    """Against brute force over words; families of one line with words put in, left out and changed, one of them large."""
+    choose = random.Random(11)
+    lines = []
+    for family, size in enumerate([8, 9, 10, 12, 19, 20, 25, 39, 41, 60, 79, 81, 120] * 2 + [30]):
+        base = prose(size, 70 + family).split()
+        for _ in range(100 if family == 26 else 6):
+            words = list(base)
+            for _ in range(choose.randint(0, 4)):
+                at = choose.randrange(len(words))
+                words[at : at + choose.randint(0, 1)] = choose.choice([[], [f"neu{choose.randrange(999)}xyz"]])
+            lines.append(" ".join(words))
+    choose.shuffle(lines)
+
+    def repeats(a, b):
+        words = min(len(a.split()), len(b.split()))
+        allowed = sum(words >= least for least in (10, 20, 40, 80))
+        return a == b or edit_distance(a.split(), b.split()) <= allowed or (abs(len(a) - len(b)) < 2 and edit_distance(a, b) < 2)
+
+    expected = {i for i, x in enumerate(lines) if not any(repeats(x, y) for y in lines[:i])}
+    assert 30 < len(expected) < len(lines) - 100 and {r.doc_id for r in kept_lines(make_docs(lines)).collect()} == expected
+
+
 def test_benchmark_items_are_found_whole_moved_and_recased(spark, make_docs, prose):
     items = [prose(30, 1), prose(12, 2), "one two three", None, "", prose(40, 3)]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")

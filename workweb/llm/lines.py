@@ -1,12 +1,15 @@
 """Lines that repeat an earlier line of the corpus, exactly or but for small edits.
 
-Equal lines are grouped by hash.  For lines that differ by at most
-``MAX_EDITS`` edits (a character put in, left out or changed), each line is
-cut into one segment more than that; then at least one segment of the one
-line appears unchanged in the other, close to its old place.  So all segments
-are indexed with the line's length, and each line probes the index with its
-substrings at the possible places for every length in reach.  Where many
-lines share a segment, as those of a form do, what is left of them is cut and
+Equal lines are grouped by hash.  Other lines repeat an earlier one if they
+differ from it by at most ``MAX_EDITS`` edits of characters (one put in, left
+out or changed), or by as many edits of whole words as ``WORD_EDITS`` allows
+for the words of the shorter line.  Both are found in the same way: each line
+is cut into one segment more than there may be edits; then at least one
+segment of the one line appears unchanged in the other, close to its old
+place.  So all segments are indexed with the line's length, and each line
+probes the index with its parts at the possible places for every length in
+reach.  Where many lines share a segment, most are settled by a comparison
+with the first of them.  For the others, what is left of the lines is cut and
 indexed again, until few meet.  Pairs that meet are checked by an edit distance
 that keeps the band of possible alignments as bits of one number per count of
 edits.
@@ -21,6 +24,8 @@ doc_id keeps all its lines.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +33,17 @@ from workweb.llm.batches import texts_of
 from workweb.session import materialize
 
 MAX_EDITS = 1
+#: From so many words on, a line may differ from an earlier one in so many words.
+WORD_EDITS = ((10, 1), (20, 2), (40, 3), (80, 4))
 MIN_CHARS = 20
 #: Lines that share a segment are compared at once up to this number; more are first told apart by further segments.
 CROWD = 64
 
 # Letter groups whose counts differ by at most one per edit in each of two lines.
 _LETTER_GROUPS = ("aà", "eé", "iou", "nm", "rl", "st", "dhc", "bfgpvw")
+# Scripts written without spaces count by the character.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+_WORD = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -46,34 +56,90 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
-    """Start and length of the ``edits`` + 1 segments of a line, the longer ones last."""
-    short = F.floor(length / (edits + 1)).cast("int")
-    longer = (length % (edits + 1)).cast("int")
-    return [
-        (i * short + F.greatest(F.lit(0), F.lit(i - (edits + 1)) + longer), short + (F.lit(i) >= edits + 1 - longer).cast("int"))
+def _probes(edits: int) -> Column:
+    """The segments to look for: number, how much shorter the other line is (``gap``) and how far the segment moved."""
+    return F.array(*[
+        F.struct(F.lit(edits).alias("edits"), F.lit(i).alias("i"), F.lit(gap).alias("gap"), F.lit(shift).alias("shift"))
+        for gap in range(edits + 1)
         for i in range(edits + 1)
+        for shift in range(max(-i, gap - (edits - i)), min(i, gap + edits - i) + 1)
+    ])
+
+
+@dataclass(frozen=True)
+class _Unit:
+    """What an edit changes: characters of a string, or words of an array of their hashes.
+
+    ``edits`` has the allowed edits with the least and the first too great
+    number of words of the lines they hold for.
+    """
+
+    words: bool
+    edits: tuple[tuple[int, int, int | None], ...]
+
+    def length(self, line: Column) -> Column:
+        return F.size(line) if self.words else F.length(line)
+
+    def part(self, line: Column, start: Column, size: Column) -> Column:
+        return (F.slice if self.words else F.substring)(line, start + 1, size)
+
+    def lines(self, docs: DataFrame) -> DataFrame:
+        """The lines long enough to have edits: doc_id, place, hash, line in this unit and probes."""
+        words = F.regexp_extract_all("line", F.lit(_WORD), F.lit(0))
+        found = _lines(docs).where(F.length("line") >= MIN_CHARS).withColumn("words", words)
+        probes = [
+            F.when((F.size("words") >= least) & (F.lit(True) if end is None else F.size("words") < end + edits), _probes(edits))
+            for edits, least, end in self.edits
+        ]
+        line = F.transform("words", lambda w: F.xxhash64(w)) if self.words else F.col("line")
+        return found.select("doc_id", "place", "hash", line.alias("line"), F.flatten(F.array_compact(F.array(*probes))).alias("probes"))
+
+    def counts(self, line: Column) -> Column:
+        """Numbers that differ by at most one per edit."""
+        if self.words:
+            having = lambda rest: F.size(F.filter(line, lambda w: F.pmod(w, F.lit(len(_LETTER_GROUPS))) == rest))
+            return F.array(*[having(rest) for rest in range(len(_LETTER_GROUPS))])
+        return F.array(*[F.length(line) - F.length(F.translate(line, group, "")) for group in _LETTER_GROUPS])
+
+    def near(self, a: Column, b: Column, edits: Column) -> Column:
+        """Whether two lines are at most ``edits`` edits apart."""
+        whole = (lambda c: c) if self.words else (lambda c: F.split(c, ""))
+        result = F.lit(False)
+        for allowed, _, _ in self.edits:
+            result = F.when(edits == allowed, within_edits(whole(a), whole(b), allowed)).otherwise(result)
+        return result
+
+
+def _units(edits: int) -> list[_Unit]:
+    """Characters, and words where the line has enough of them."""
+    ends = [least for least, _ in WORD_EDITS[1:]] + [None]
+    # An edited character changes three words at most, so characters don't count where as many words may differ.
+    enough = next((least for least, allowed in WORD_EDITS if allowed >= 3 * edits), None)
+    return [
+        _Unit(False, ((edits, 0, enough),)),
+        _Unit(True, tuple((allowed, least, end) for (least, allowed), end in zip(WORD_EDITS, ends))),
     ]
 
 
-def _keys(line: Column, edits: int, rest: bool = False) -> Column:
-    """Index entries (own segments) and probes (substrings that may be another line's segment).
+def _keyed(rows: DataFrame, line: str, probes: Column, unit: _Unit, rest: bool = False) -> DataFrame:
+    """Index entries (own segments) and probes (parts that may be another line's segment) of each row.
 
-    With ``rest``, each also has what is left of the line without it, and
-    ``gap``, how much shorter the lines are that it looks for.
+    Adds ``k``: edits, key, own and gap.  With ``rest``, it also has what is
+    left of the line without the part.
     """
-    length = F.length(line)
-    keys = []
-    for shorter in range(edits + 1):
-        for i, (start, size) in enumerate(_segments(length - shorter, edits)):
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                key = F.xxhash64(F.lit(i), length - shorter, F.substring(line, start + shift + 1, size))
-                fields = [key.alias("key"), F.lit(shorter == 0 and shift == 0).alias("own")]
-                if rest:
-                    left = F.concat(F.substring(line, 1, start + shift), F.substring(line, start + shift + size + 1, length))
-                    fields += [left.alias("rest"), F.lit(shorter).alias("gap")]
-                keys.append(F.struct(*fields))
-    return F.array(*keys)
+    p = lambda name: F.col("probe")[name]
+    length = unit.length(F.col(line)) - p("gap")
+    segments = p("edits") + 1
+    short, longer = F.floor(length / segments).cast("int"), length % segments
+    start = p("i") * short + F.greatest(F.lit(0), p("i") - segments + longer) + p("shift")
+    size = short + (p("i") >= segments - longer).cast("int")
+    key = F.xxhash64(p("edits"), p("i"), length, unit.part(F.col(line), start, size))
+    fields = [p("edits").alias("edits"), key.alias("key"), ((p("gap") == 0) & (p("shift") == 0)).alias("own"), p("gap").alias("gap")]
+    if rest:
+        after = start + size
+        left = F.concat(unit.part(F.col(line), F.lit(0), start), unit.part(F.col(line), after, unit.length(F.col(line)) - after))
+        fields.append(left.alias("rest"))
+    return rows.withColumn("probe", F.explode(probes)).withColumn("k", F.struct(*fields)).drop("probe")
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -118,79 +184,92 @@ def _shared(entries: DataFrame) -> DataFrame:
     return entries.join(keys.where("lines > 1 and indexed").drop("indexed"), "key")
 
 
-def _told_apart(crowded: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
-    """The lines of crowded keys under finer ones: key, hash and own.
+def _told_apart(crowded: DataFrame, texts: DataFrame, unit: _Unit) -> DataFrame:
+    """The lines of crowded keys under finer ones: key, hash, edits and own.
 
     Lines that are close and share a segment are as close without it, so what
     is left of them again shares a segment.
     """
-    lines = texts.join(crowded.select("hash").distinct(), "hash", "left_semi")
-    parts = lines.select("hash", F.explode(_keys(F.col("line"), edits, rest=True)).alias("k")).select("hash", "k.*")
+    lines = texts.join(crowded.select("hash").distinct(), "hash", "left_semi").select("hash", "line", "probes")
+    parts = _keyed(lines, "line", F.col("probes"), unit, rest=True).select("hash", "k.*")
     parts = parts.join(crowded.select("key").distinct(), "key", "left_semi")
+    probes = F.array().cast("array<struct<edits:int,i:int,gap:int,shift:int>>")
+    for allowed, _, _ in unit.edits:
+        probes = F.when(F.col("edits") == allowed, _probes(allowed)).otherwise(probes)
     done = None
     while True:
         finer = (
-            parts.select("key", "hash", "own", "gap", F.explode(_keys(F.col("rest"), edits, rest=True)).alias("k"))
-            .where(F.col("gap") == F.col("k.gap"))
-            .select(F.xxhash64("key", "k.key").alias("key"), "hash", (F.col("own") & F.col("k.own")).alias("own"), "k.rest", "gap")
+            _keyed(parts, "rest", F.filter(probes, lambda p: p["gap"] == F.col("gap")), unit, rest=True)
+            .select(F.xxhash64("key", "k.key").alias("key"), "hash", "edits", (F.col("own") & F.col("k.own")).alias("own"), "k.rest", "gap")
         )
         met = materialize(_shared(finer), "finer-segments")
         # A rest of so few characters has no further segments, and few lines differ in it alone.  Without
         # the gap, lengths are equal under a key, so lines that met stay together.
-        few = (F.col("lines") <= CROWD) | (F.length("rest") - F.col("gap") <= 2 * edits)
-        apart = met.where(few).select("key", "hash", "own")
+        few = (F.col("lines") <= CROWD) | (unit.length(F.col("rest")) - F.col("gap") <= 2 * F.col("edits"))
+        apart = met.where(few).select("key", "hash", "edits", "own")
         done = apart if done is None else done.union(apart)
         parts = met.where(~few).drop("lines")
         if parts.isEmpty():
             return done
 
 
-def _close_pairs(met: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
-    """Pairs of lines that meet under a key and whose lengths and letters leave them a chance."""
-    facts = met.join(texts.select("hash", "length", "counts"), "hash").select("key", "hash", "own", "length", "counts")
-    other = facts.select("key", *[F.col(c).alias(f"{c}_2") for c in ("hash", "own", "length", "counts")])
-    condition = (facts["key"] == other["key"]) & (F.col("hash") < F.col("hash_2")) & (F.col("own") | F.col("own_2"))
-    condition &= F.abs(F.col("length") - F.col("length_2")) <= edits
+def _close_pairs(met: DataFrame, texts: DataFrame, settled: DataFrame | None = None) -> DataFrame:
+    """Pairs of an earlier line and a later one, not yet settled, that meet and whose lengths and counts leave them a chance."""
+    facts = met.join(texts.select("hash", "at", "length", "counts"), "hash").select("key", "hash", "edits", "own", "at", "length", "counts")
+    later = facts if settled is None else facts.join(settled, "hash", "left_anti")
+    other = later.select("key", *[F.col(c).alias(f"{c}_2") for c in ("hash", "own", "at", "length", "counts")])
+    condition = (facts["key"] == other["key"]) & (F.col("at") < F.col("at_2")) & (F.col("own") | F.col("own_2"))
+    condition &= F.abs(F.col("length") - F.col("length_2")) <= F.col("edits")
     for i in range(len(_LETTER_GROUPS)):
-        condition &= F.abs(F.get("counts", F.lit(i)) - F.get("counts_2", F.lit(i))) <= edits
-    return facts.join(other, condition).select("hash", "hash_2")
+        condition &= F.abs(F.get("counts", F.lit(i)) - F.get("counts_2", F.lit(i))) <= F.col("edits")
+    return facts.join(other, condition).select("hash", "hash_2", "edits")
+
 
+def _repeats_among(pairs: DataFrame, texts: DataFrame, unit: _Unit) -> DataFrame:
+    """Hashes of the later lines (``hash_2``) of the pairs that are close enough."""
+    compared = (
+        pairs.groupBy("hash", "hash_2").agg(F.max("edits").alias("edits"))
+        .join(texts.select("hash", F.col("line").alias("line_1")), "hash")
+        .join(texts.select(F.col("hash").alias("hash_2"), F.col("line").alias("line_2")), "hash_2")
+    )
+    return compared.where(unit.near(F.col("line_1"), F.col("line_2"), F.col("edits"))).select(F.col("hash_2").alias("hash")).distinct()
 
-def _edited_repeats(docs: DataFrame, first: DataFrame, edits: int) -> DataFrame:
-    """Hashes of lines that are within ``edits`` edits of an earlier line."""
-    keyed = _lines(docs).where(F.length("line") >= MIN_CHARS).select("hash", F.explode(_keys(F.col("line"), edits)).alias("k"))
-    entries = keyed.select(F.col("k.key").alias("key"), "hash", F.col("k.own").alias("own")).groupBy("key", "hash").agg(F.max("own").alias("own"))
+
+def _edited_repeats(docs: DataFrame, first: DataFrame, unit: _Unit) -> DataFrame:
+    """Hashes of lines that are within the allowed edits of an earlier line."""
+    keyed = _keyed(unit.lines(docs).select("hash", "line", "probes"), "line", F.col("probes"), unit)
+    entries = keyed.select("k.key", "hash", "k.edits", "k.own").groupBy("key", "hash", "edits").agg(F.max("own").alias("own"))
     met = materialize(_shared(entries), "shared-segments")
     places = first.join(met.select("hash").distinct(), "hash", "left_semi").select("hash", "doc_id", "place")
-    counts = [F.length("line") - F.length(F.translate("line", group, "")) for group in _LETTER_GROUPS]
     texts = materialize(
-        _lines(docs).drop("hash").join(places, ["doc_id", "place"]).dropDuplicates(["hash"])
-        .select("hash", F.struct("doc_id", "place").alias("at"), "line", F.length("line").alias("length"), F.array(*counts).alias("counts")),
+        unit.lines(docs).drop("hash").join(places, ["doc_id", "place"]).dropDuplicates(["hash"])
+        .select("hash", F.struct("doc_id", "place").alias("at"), "line", "probes", unit.length(F.col("line")).alias("length"), unit.counts(F.col("line")).alias("counts")),
         "met-lines",
     )
-    pairs = _close_pairs(met.where(F.col("lines") <= CROWD), texts, edits)
+    pairs = _close_pairs(met.where(F.col("lines") <= CROWD), texts)
     crowded = met.where(F.col("lines") > CROWD)
-    if not crowded.isEmpty():
-        pairs = pairs.union(_close_pairs(_told_apart(crowded, texts, edits), texts, edits))
-    chars = lambda c: F.split(c, "")
-    compared = (
-        pairs.distinct().join(texts.select("hash", F.col("at").alias("at_1"), chars("line").alias("chars_1")), "hash")
-        .join(texts.select(F.col("hash").alias("hash_2"), F.col("at").alias("at_2"), chars("line").alias("chars_2")), "hash_2")
-        .where(within_edits(F.col("chars_1"), F.col("chars_2"), edits))
-    )
-    return compared.select(F.when(F.col("at_1") > F.col("at_2"), F.col("hash")).otherwise(F.col("hash_2")).alias("hash")).distinct()
+    if crowded.isEmpty():
+        return _repeats_among(pairs, texts, unit)
+    placed = crowded.join(texts.select("hash", "at"), "hash")
+    heads = placed.groupBy("key").agg(F.min_by("hash", "at").alias("head"))
+    to_head = placed.join(heads, "key").where(F.col("hash") != F.col("head")).select(F.col("head").alias("hash"), F.col("hash").alias("hash_2"), "edits")
+    settled = materialize(_repeats_among(to_head.union(pairs), texts, unit), "settled-lines")
+    further = _close_pairs(_told_apart(crowded, texts, unit), texts, settled)
+    return settled.union(_repeats_among(further, texts, unit))
 
 
 def kept_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """doc_id and kept, the places (from 0) of the lines that repeat no earlier one, blank lines not counted.
 
-    Documents of which no line is kept are missing.
+    ``edits`` is the allowed number of edited characters; edited words go by
+    ``WORD_EDITS``.  Documents of which no line is kept are missing.
     """
     first = materialize(
         _lines(docs).groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("at")).select("hash", "at.doc_id", "at.place"),
         "first-lines",
     )
-    repeats = materialize(_edited_repeats(docs, first, edits), "edited-repeats")
+    by_chars, by_words = (_edited_repeats(docs, first, unit) for unit in _units(edits))
+    repeats = materialize(by_chars.union(by_words).distinct(), "edited-repeats")
     return first.join(repeats, "hash", "left_anti").groupBy("doc_id").agg(F.array_sort(F.collect_set("place")).alias("kept"))
 
 
