@@ -68,6 +68,16 @@ def test_terms_beside_one_value_only_are_removed(make_docs):
     assert clean[46] == "[name] alone" and clean[20] == texts[20]
 
 
+def test_terms_count_by_document_wherever_they_stand(make_docs, prose):
+    """A name in the head of letters whose address stands in one and the same footer."""
+    footer = "The office at the corner is open from nine to five every day and all are welcome there: kim@mail.example.org"
+    texts = [f"Zorblat {prose(60, i)} {footer}" for i in range(6)] + [f"{prose(60, i)} The office at the corner is open from nine to five every day and all are welcome there" for i in range(20, 40)]
+    found = {r.doc_id: r for r in find_personal_data(make_docs(texts)).collect()}
+    assert all("Zorblat" in {s.value for s in found[i].terms} for i in range(6)) and "office" not in {s.value for s in found[0].terms}
+    copies = {r.doc_id: r for r in find_personal_data(make_docs(texts[:1] * 6)).collect()}
+    assert copies[0].terms == []
+
+
 def der(tag: int, *parts: bytes) -> bytes:
     body = b"".join(parts)
     length = bytes([len(body)]) if len(body) < 128 else bytes([0x82]) + len(body).to_bytes(2, "big")

@@ -2,9 +2,9 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 pattern.  Beyond them, a term can reveal one such value although it is not
-one itself: a nickname that only ever stands beside one address, say.  The
+one itself: a nickname that only ever occurs with one address, say.  The
 corpus tells how much: of all documents that hold the term, the share p that
-also hold the value beside it leaves -log2(p) bits of doubt about the value.
+also hold the value leaves -log2(p) bits of doubt about the value.
 That is the value's information content less the pointwise mutual
 information of term and value.  Terms that leave less than ``remove_bits``
 are cut out, and those that leave less than ``generalise_bits`` are replaced
@@ -76,8 +76,6 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _phone_length),
 )
 
-#: Characters on each side of a value in which terms count as standing beside it.
-CONTEXT_CHARS = 60
 #: Letters and digits; shorter words say nothing about a person.
 TERM = r"[\p{L}\p{N}]{3,}"
 
@@ -107,33 +105,22 @@ def _valid_spans(kind: Kind) -> Column:
     return F.filter(located, lambda s: kind.valid(s["value"]))
 
 
-def _beside(text: Column, matches: Column, pattern: str, valid: Callable[[Column], Column]) -> Column:
-    """The valid matches, each with the whole words close before and after it."""
-    gaps = F.split(text, pattern, -1)
-    before = F.transform(
-        gaps, lambda g: F.regexp_replace(F.right(F.concat(F.lit(" "), g), F.lit(CONTEXT_CHARS)), r"^\S*\s", "")
-    )
-    after = F.transform(
-        F.slice(gaps, 2, F.greatest(F.size(gaps), F.lit(1))),
-        lambda g: F.regexp_replace(F.left(F.concat(g, F.lit(" ")), F.lit(CONTEXT_CHARS)), r"\s\S*\z", ""),
-    )
-    around = F.zip_with(before, after, lambda b, a: F.concat_ws(" ", b, a))
-    values = F.zip_with(matches, around, lambda m, c: F.struct(F.lower(m).alias("value"), c.alias("context")))
-    kept = F.filter(values, lambda v: v["value"].isNotNull() & valid(v["value"]))
-    return F.when(F.size(matches) > 0, kept).otherwise(F.array().cast("array<struct<value:string,context:string>>"))
+def _outside(text: Column, spans: Column) -> Column:
+    """``text`` without the values of ``spans``; a value comes before those it begins with."""
+    values = F.sort_array(F.array_distinct(F.transform(spans, lambda s: s["value"])), asc=False)
+    pattern = F.array_join(F.transform(values, lambda v: F.concat(F.lit(r"\Q"), v, F.lit(r"\E"))), "|")
+    return F.regexp_replace(text, pattern, F.lit(" "))
 
 
 def find_values(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key, spans (personal data by kind, then start) and beside (its contexts)."""
+    """doc_id, text_key, spans (personal data by kind, then start) and, where there are any, the terms outside them."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     matched = texts.select(
         "*", *[F.regexp_extract_all("text", F.lit(k.pattern), F.lit(0)).alias(k.name) for k in KINDS]
     )
-    spans = [_valid_spans(k) for k in KINDS]
-    beside = [_beside(F.col("text"), F.col(k.name), k.pattern, k.valid) for k in KINDS]
-    return matched.select(
-        "doc_id", F.xxhash64("text").alias("text_key"), F.concat(*spans).alias("spans"), F.concat(*beside).alias("beside")
-    )
+    located = matched.select("doc_id", "text", F.concat(*[_valid_spans(k) for k in KINDS]).alias("spans"))
+    terms = F.when(F.size("spans") > 0, _terms(_outside(F.col("text"), F.col("spans"))))
+    return located.select("doc_id", F.xxhash64("text").alias("text_key"), "spans", terms.alias("terms"))
 
 
 def _terms(text: Column) -> Column:
@@ -141,45 +128,38 @@ def _terms(text: Column) -> Column:
 
 
 def disclosing_terms(
-    docs: DataFrame, found: DataFrame, generalise_bits: float = 1.0, remove_bits: float = 0.2, min_contexts: int = 3
+    docs: DataFrame, found: DataFrame, generalise_bits: float = 1.0, remove_bits: float = 0.2, min_texts: int = 3
 ) -> DataFrame:
     """doc_id, text_key, term, bits: the documents' terms that reveal a value.
 
-    A term counts as evidence for a value once it stood beside it in
-    ``min_contexts`` different contexts, so that copies of one text count
-    once.  ``bits`` is the doubt that the term leaves, ``remove`` whether it
-    is below ``remove_bits``.
+    A term counts as evidence for a value once ``min_texts`` different texts
+    hold both, wherever they stand, so that copies of one text count once.
+    ``bits`` is the doubt that the term leaves, ``remove`` whether it is below
+    ``remove_bits``.
     """
-    mentions = found.select("doc_id", F.explode("beside").alias("b")).select(
-        "doc_id", F.col("b.value").alias("value"), F.col("b.context").alias("context")
-    )
-    # Only a value in several contexts can have a term beside it in several.
-    repeated = (
-        mentions.groupBy("value").agg(F.countDistinct(F.xxhash64("context")).alias("contexts"))
-        .where(F.col("contexts") >= min_contexts).select("value")
-    )
+    valued = found.where(F.size("spans") > 0)
+    values = F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))
+    mentions = valued.select("text_key", F.explode(values).alias("value")).groupBy("text_key", "value").agg(F.count("*").alias("copies"))
+    # Only a value in several texts can have a term with it in several.
+    shared = mentions.groupBy("value").agg(F.count("*").alias("texts")).where(F.col("texts") >= min_texts).select("value")
+    holding = mentions.join(shared, "value").groupBy("text_key").agg(F.max("copies").alias("copies"), F.collect_list("value").alias("values"))
     joint = (
-        mentions.join(repeated, "value")
-        .select("doc_id", "value", F.xxhash64("context").alias("context"), F.explode(_terms(F.col("context"))).alias("term"))
-        .groupBy("term", "value")
-        .agg(F.countDistinct("context").alias("contexts"), F.countDistinct("doc_id").alias("together"))
-        .where(F.col("contexts") >= min_contexts)
+        valued.select("text_key", "terms").join(holding, "text_key").dropDuplicates(["text_key"])
+        .select("copies", "values", F.explode("terms").alias("term")).select("copies", "term", F.explode("values").alias("value"))
+        .groupBy("term", "value").agg(F.count("*").alias("texts"), F.sum("copies").alias("together"))
+        .where(F.col("texts") >= min_texts)
         .groupBy("term").agg(F.max("together").alias("together"))
     )
-    joint = materialize(joint, "term-value-counts")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    holders = materialize(
-        texts.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(_terms(F.col("text"))).alias("term"))
-        .join(joint.select("term"), "term", "left_semi"),
-        "term-holders",
-    )
-    doubt = (
-        holders.groupBy("term").agg(F.count("*").alias("documents"))
+    held = texts.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(_terms(F.col("text"))).alias("term"))
+    doubt = materialize(
+        held.groupBy("term").agg(F.count("*").alias("documents"))
         .join(joint, "term")
         .select("term", (F.log2("documents") - F.log2("together")).alias("bits"))
-        .where(F.col("bits") < generalise_bits)
+        .where(F.col("bits") < generalise_bits),
+        "term-doubts",
     )
-    return holders.join(doubt, "term").withColumn("remove", F.col("bits") < remove_bits)
+    return held.join(doubt, "term").withColumn("remove", F.col("bits") < remove_bits)
 
 
 def _term_pattern(terms: Column) -> Column:
@@ -217,7 +197,7 @@ def find_personal_data(docs: DataFrame, **thresholds: float) -> DataFrame:
         lambda s: s.withField("kind", F.when(F.array_contains("removed", F.lower(s["value"])), "term").otherwise("class")),
     )
     located = matched.select("doc_id", "text_key", spans.cast(_SPANS).alias("terms"))
-    return found.join(located, ["doc_id", "text_key"], "left").select(
+    return found.drop("terms").join(located, ["doc_id", "text_key"], "left").select(
         "doc_id", F.col("spans").alias("values"), F.coalesce("terms", F.array().cast(_SPANS)).alias("terms")
     )
 
