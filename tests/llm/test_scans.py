@@ -104,6 +104,19 @@ def test_secrets_and_confirmed_keys(make_docs):
     assert rows[8].n_hex == 1 and find_secrets(make_docs([])).count() == 0
 
 
+def test_keys_in_settings_and_before_other_lines(make_docs):
+    """The keys are made up: DER numbers of one repeated byte."""
+    key = base64.b64encode(der(0x30, *[der(2, b"\x01" * 61)] * 9)).decode().rstrip("=")
+    wrapped = "\n".join(key[i : i + 64] for i in range(0, len(key), 64))
+    texts = [f"PRIVATE_KEY={key}", f"{key}\nNext line", f"{wrapped}\nNext\nlines", f"{key}\n{key}\nend", f"{'QUJD' * 12}\n{key}"]
+    rows = {r.doc_id: r.spans for r in find_secrets(make_docs(texts)).collect()}
+    n = len(key)
+    assert rows == {
+        0: f"der_key:12:{12 + n}", 1: f"der_key:0:{n}", 2: f"der_key:0:{len(wrapped)}",
+        3: f"der_key:0:{n},der_key:{n + 1}:{2 * n + 1}", 4: f"der_key:49:{49 + n}",
+    }
+
+
 def test_licences_in_other_spellings_and_as_whole_texts(make_docs):
     mit = next(t for name, t in LICENSE_TEXTS if t.startswith("MIT License"))
     texts = [

@@ -17,6 +17,7 @@ import hashlib
 import json
 import re
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -35,7 +36,10 @@ KINDS = ("assign", "access", "hex", "der_key", "ssh_key", "signed_token")
 
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]{10,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)")
 # Base64 in one or more lines, as key files wrap it.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+_BASE64_LINE = re.compile(r"[A-Za-z0-9+/]+")
+# How the first bytes of keys look in base64: a DER sequence, an OpenSSH public and private key.
+_KEY_STARTS = ("M", "AAAA", "b3BlbnNzaC1rZXktdjE")
 _LONG_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
 
 _SEQUENCE, _INTEGER, _BITS, _OCTETS, _OBJECT_ID = 0x30, 0x02, 0x03, 0x04, 0x06
@@ -111,13 +115,41 @@ def _key_kind(data: bytes) -> str | None:
 
 
 def _from_base64(run: str) -> bytes:
-    compact = "".join(run.split()).rstrip("=")
     try:
-        return base64.b64decode(compact + "=" * (-len(compact) % 4))
+        return base64.b64decode(run + "=" * (-len(run) % 4))
     except binascii.Error:
         return b""
 
 
+def _der_chars(start: str) -> int:
+    """Unpadded base64 characters of the DER item that begins with ``start``, by its own length."""
+    head = _from_base64(start[:8])
+    size = head[1] & 0x7F if head[1] >= 0x80 else 0
+    length = int.from_bytes(head[2 : 2 + size], "big") if size else head[1]
+    return -(-(2 + size + length) * 4 // 3)
+
+
+def _base64_keys(text: str, run: re.Match[str]) -> list[Span]:
+    """Keys in a run of base64 lines; each begins with a line and ends with one, and other words may follow."""
+    lines = [m.span() for m in _BASE64_LINE.finditer(text, *run.span())]
+    compact = "".join(text[start:end] for start, end in lines)
+    ends = list(accumulate(end - start for start, end in lines))
+    line_of = {end: i for i, end in enumerate(ends)}
+    found, i = [], 0
+    while i < len(lines):
+        begin, last = ends[i] - (lines[i][1] - lines[i][0]), None
+        if compact.startswith(_KEY_STARTS, begin) and len(compact) - begin >= 8:
+            is_der = compact[begin] == "M"
+            possible = [begin + _der_chars(compact[begin : begin + 8])] if is_der else reversed(ends[i:])
+            for end in possible:
+                if end in line_of and (kind := _key_kind(_from_base64(compact[begin:end]))):
+                    last = line_of[end]
+                    found.append((lines[i][0], run.end() if last == len(lines) - 1 else lines[last][1], kind))
+                    break
+        i = i + 1 if last is None else last + 1
+    return found
+
+
 def _in_order(spans: list[Span]) -> list[Span]:
     """By start, then kind."""
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
@@ -134,8 +166,8 @@ def pattern_spans(text: str) -> list[Span]:
 def key_spans(text: str) -> list[Span]:
     """Encoded keys and signed tokens whose decoded structure is confirmed."""
     found = [(*m.span(), "signed_token") for m in _TOKEN.finditer(text) if is_token_header(m[1])]
-    for pattern, decode in ((_BASE64, _from_base64), (_LONG_HEX, bytes.fromhex)):
-        found += [(*m.span(), kind) for m in pattern.finditer(text) if (kind := _key_kind(decode(m[0])))]
+    found += [key for m in _BASE64.finditer(text) for key in _base64_keys(text, m)]
+    found += [(*m.span(), kind) for m in _LONG_HEX.finditer(text) if (kind := _key_kind(bytes.fromhex(m[0])))]
     return _in_order(found)
 
 
