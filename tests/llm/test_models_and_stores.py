@@ -76,6 +76,18 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert nearest_vectors(table.limit(0)).count() == 0
 
 
+def test_rows_with_one_id_are_queries_of_their_own(spark):
+    choose = random.Random(4)
+    vectors = [(i, [float(choose.randint(-9, 9)) for _ in range(4)]) for i in [*range(1, 60), 60, 60]]
+    expected = []
+    for q, x in vectors[-3:]:
+        if q % 20 == 0:
+            scores = sorted((-sum(int(64 * a) * int(64 * b) for a, b in zip(x, y)), i) for i, y in vectors if i != q)[:20]
+            expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores, 1)]
+    found = nearest_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<double>")).where("query_id = 60")
+    assert len(expected) == 40 and sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_archived_pages_come_back(spark):
     pages = [(i, f"https://www{i % 3}.Example.org:80/p?q={i % 7}", f"<p>page {i % 40} é</p>" * (i % 5)) for i in range(90)]
     pages += [(90, None, None), (91, "", ""), (92, "no scheme", "<p>\r\n\r\n</p>"), (93, "http://a/\n b", "x" * 300_000)]

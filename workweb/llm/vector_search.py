@@ -38,7 +38,7 @@ def _distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 def best_in_block(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """query_id, vec_id and score of each query's ``k`` best vectors of one block, in any order."""
+    """Place of the query, vec_id and score of each query's ``k`` best vectors of one block, in any order."""
     real_q, real_x = queries.astype(float), vectors.astype(float)
     to_pivots = _distances(real_x, pivots).T.copy()
     of_queries = _distances(real_q, pivots)
@@ -60,7 +60,7 @@ def best_in_block(
             best = np.concatenate([best, vectors[some] @ query])
             top = np.lexsort((best_ids, -best))[:k]
             best_ids, best = best_ids[top], best[top]
-        found.append((np.full(len(best), query_ids[i]), best_ids, best))
+        found.append((np.full(len(best), i), best_ids, best))
     return tuple(np.concatenate([f[c] for f in found] or [np.empty(0, np.int64)]) for c in range(3))
 
 
@@ -93,7 +93,9 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFra
     def spread(n: int):
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    queries = whole.where(is_query).withColumn("query_block", block(1, query_blocks)).withColumn("block", spread(blocks))
+    # Rows with one vec_id are queries of their own, told apart by a number.
+    numbered = whole.where(is_query).withColumn("query_row", F.monotonically_increasing_id())
+    queries = numbered.withColumn("query_block", block(1, query_blocks)).withColumn("block", spread(blocks))
     candidates = whole.withColumn("block", block(2, blocks)).withColumn("query_block", spread(query_blocks))
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
@@ -102,9 +104,12 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFra
         if len(q) and len(x):
             same = [p for p in chosen.value if len(p) == q.shape[1]] or [np.zeros(q.shape[1])]
             made = best_in_block(asked["vec_id"].to_numpy(), q, held["vec_id"].to_numpy(), x, np.stack(same), k)
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), made)))
+        place, ids, scores = made
+        return pa.table({
+            "query_row": asked["query_row"].to_numpy()[place], "query_id": asked["vec_id"].to_numpy()[place], "vec_id": ids, "score": scores,
+        })
 
     keys = ["query_block", "block", "width"]
-    partial = queries.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    partial = queries.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInArrow(search, "query_row long, query_id long, vec_id long, score long")
+    order = Window.partitionBy("query_id", "query_row").orderBy(F.desc("score"), "vec_id")
     return partial.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
