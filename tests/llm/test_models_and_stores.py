@@ -11,6 +11,7 @@ import zlib
 from tokenizers import Tokenizer
 
 from workweb.llm.bpe import encode_documents, encoding_report
+from workweb.llm import toxicity
 from workweb.llm.queries import tokenizer_file
 from workweb.llm.toxicity import score_toxicity, without_toxic
 from workweb.llm.vector_search import nearest_vectors
@@ -88,6 +89,14 @@ def test_rows_with_one_id_are_queries_of_their_own(spark):
     assert len(expected) == 40 and sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_the_toxicity_sample_holds_12000_rows(make_docs, spark, monkeypatch):
+    learnt = []
+    monkeypatch.setattr(toxicity, "fit", lambda texts, labels: learnt.append(len(texts)))
+    labels = spark.range(20_000).selectExpr("id AS doc_id", "CAST(id % 2 AS INT) AS toxic")
+    toxicity.fit_on_sample(make_docs(["word"] * 20_000), labels)
+    assert learnt == [12_000]
+
+
 def test_archived_pages_come_back(spark):
     pages = [(i, f"https://www{i % 3}.Example.org:80/p?q={i % 7}", f"<p>page {i % 40} é</p>" * (i % 5)) for i in range(90)]
     pages += [(90, None, None), (91, "", ""), (92, "no scheme", "<p>\r\n\r\n</p>"), (93, "http://a/\n b", "x" * 300_000)]
