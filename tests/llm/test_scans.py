@@ -6,6 +6,8 @@ import base64
 import hashlib
 import json
 import re
+import textwrap
+from pathlib import Path
 
 from workweb.llm.license_texts import LICENSE_TEXTS
 from workweb.llm.licenses import find_licenses
@@ -127,3 +129,18 @@ def test_licences_in_other_spellings_and_as_whole_texts(make_docs):
     assert [rows[i].licenses for i in range(6)] == [[], [], ["MIT"], ["Apache-2.0", "proprietary"], [], []]
     assert rows[2].is_license_text and not rows[3].is_license_text and rows[3].n_notices == 2
     assert find_licenses(make_docs([])).count() == 0
+
+
+def test_full_licences_with_other_line_breaks(make_docs):
+    """Each known text as it is and with its paragraphs wrapped anew, and the long ones from the system's folder."""
+    folder = Path("/usr/share/common-licenses")
+    names = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0", "GPL-2": "GPL-2.0", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    known = [(name, text) for name, text in LICENSE_TEXTS if "\n" in text]
+    known += [(name, (folder / file).read_text()) for file, name in names.items() if (folder / file).exists()]
+    # A copyright statement keeps its line, as it does where texts are wrapped.
+    statement = re.compile(r"^.*\bcopyright (?:\(c\)|[0-9\[]).*$", re.IGNORECASE | re.MULTILINE)
+    wrap = lambda text, width: "\n\n".join(p if statement.match(p) else textwrap.fill(p, width, break_long_words=False, break_on_hyphens=False) for p in re.split(r"\n\s*\n", statement.sub(r"\n\n\g<0>\n\n", text)))
+    texts = [t for _, text in known for t in (text, wrap(text, 50), wrap(text, 71), wrap(text, 100))]
+    rows = {r.doc_id: r for r in find_licenses(make_docs(texts)).collect()}
+    for i in range(len(texts)):
+        assert rows[i].is_license_text and known[i // 4][0] in rows[i].licenses, (known[i // 4][0], i % 4)

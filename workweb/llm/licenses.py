@@ -1,7 +1,7 @@
 """Licences in documents, found by the digests of known licence texts.
 
 A text is brought to a canonical form first: lower case, without copyright
-lines and punctuation, equivalent spellings made one.  Its digest is then
+statements and punctuation, equivalent spellings made one.  Its digest is then
 looked up among those of known texts by a hash join.  Both whole documents
 and their single lines are looked up, each as an entire text, so a notice
 counts only when it stands alone.
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workweb.llm.batches import texts_of
-from workweb.llm.license_texts import LICENSE_TEXTS
+from workweb.llm.license_texts import LICENSE_DIGESTS, LICENSE_TEXTS
 
 #: Words with the spelling that stands for both.
 SPELLINGS = {
@@ -26,7 +26,9 @@ SPELLINGS = {
     "noncommercial": "non commercial", "merchantibility": "merchantability", "whilst": "while", "favour": "favor",
     "organisation": "organization", "acknowledgement": "acknowledgment", "v": "version", "http": "https",
 }
-_COPYRIGHT_LINE = r"(?m)^\W*(?:copyright\b|\(c\)|©).*$"
+_YEAR = r"(?:(?:19|20)[0-9]{2}|yyyy|year)\b"
+# A licence's own sentences may also have a line that begins with the word copyright, or an item (c).
+_COPYRIGHT_LINE = rf"(?m)^[^\w\n]*(?:copyright[^\w\n]*(?:\(c\)|©|{_YEAR})|\(c\)[^\w\n]*{_YEAR}|©).*$"
 
 
 def canonical(text: Column) -> Column:
@@ -39,9 +41,10 @@ def canonical(text: Column) -> Column:
 
 
 def known_digests(docs: DataFrame, known: Sequence[tuple[str, str]] = LICENSE_TEXTS) -> DataFrame:
-    """digest and license of each known text."""
+    """digest and license of each known text, those known by their digest alone included."""
     table = docs.sparkSession.createDataFrame(list(known), "license string, text string")
-    return table.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license").dropDuplicates(["digest"])
+    long_texts = docs.sparkSession.createDataFrame(LICENSE_DIGESTS, "license string, digest string").select("digest", "license")
+    return table.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license").union(long_texts).dropDuplicates(["digest"])
 
 
 def find_licenses(docs: DataFrame, known: Sequence[tuple[str, str]] = LICENSE_TEXTS) -> DataFrame:
