@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workweb.llm import bpe, decontamination, licenses, lines, pii, secret_scan, shingle_join, toxicity, vector_search, warc
+from workweb.llm import bpe, decontamination, languages, licenses, lines, pii, secret_scan, shingle_join, toxicity, vector_search, warc, whitening
 
 #: The vocabulary with which documents are encoded, in the folder TOKENIZER_DIR.
 VOCABULARY = "word_bpe_49k.json"
@@ -68,3 +68,13 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each page's record in a new web archive, found by its URL."""
     return warc.archive_and_read(_table(spark, tables_dir, "pages")).drop("html")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 16 strongest components of all distinct ones."""
+    return whitening.whitened_components(_table(spark, tables_dir, "embeddings"))
+
+
+def languages_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learnt from those that name theirs."""
+    return languages.predict_languages(_table(spark, tables_dir, "documents"))
