@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, item string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, item string, kept string"
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +14,7 @@ def make_docs(spark):
     """A documents table of the given texts, with further columns whose names operators use themselves."""
 
     def make(texts, first_id=0):
-        rows = [(first_id + i, t, None, "s", len(t or ""), 0.5, "x") for i, t in enumerate(texts)]
+        rows = [(first_id + i, t, None, "s", len(t or ""), 0.5, "x", "y") for i, t in enumerate(texts)]
         return spark.createDataFrame(rows, SCHEMA)
 
     return make

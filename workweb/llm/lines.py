@@ -1,21 +1,24 @@
 """Lines that repeat an earlier line of the corpus, exactly or but for small edits.
 
-Equal lines are grouped by hash.  Other lines repeat an earlier one if they
-differ from it by at most ``MAX_EDITS`` edits of characters (one put in, left
-out or changed), or by as many edits of whole words as ``WORD_EDITS`` allows
-for the words of the shorter line.  Both are found in the same way: each line
-is cut into one segment more than there may be edits; then at least one
-segment of the one line appears unchanged in the other, close to its old
-place.  So all segments are indexed with the line's length, and each line
-probes the index with its parts at the possible places for every length in
-reach.  Where many lines share a segment, most are settled by a comparison
-with the first of them.  For the others, what is left of the lines is cut and
-indexed again, until few meet.  Pairs that meet are checked by an edit distance
-that keeps the band of possible alignments as bits of one number per count of
-edits.
+A line repeats an earlier one if they differ by at most ``MAX_EDITS``
+characters (put in, left out or changed), or by so many whole words: one from
+``WORDS_OF_FIRST_EDIT`` words on, and one more each time the shorter line is
+twice as long.  Lines below ``MIN_CHARS`` characters repeat only exactly equal
+ones, as there one letter changes the meaning.
+
+Each line is cut into one segment more than there may be edits.  Then at least
+one segment of the one line appears unchanged in the other, close to its old
+place: counted from the start for the first half of the segments, from the end
+for the others.  Segments are as long as the lines' class of length asks for,
+so lines of nearly equal length look for the same ones, and a line near the end
+of a class looks in both.  All segments are indexed, with what stands at the
+possible places in other lines, and lines that meet are compared.  Where many
+lines share a segment, most are settled by a comparison with the first of them.
+For the others, what is left of the lines is cut and indexed again, until few
+meet.  Pairs are checked by an edit distance that keeps the band of possible
+alignments as bits of one number per count of edits.
 
 The first line stays, by doc_id and then place.  Blank lines are no repeats.
-Lines below ``MIN_CHARS`` characters repeat only exactly equal ones.
 
 Everything is built from DataFrame functions.  A null text counts as empty.
 Rows with the same doc_id and text count as one document; a document without a
@@ -24,7 +27,7 @@ doc_id keeps all its lines.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,244 +36,267 @@ from workweb.llm.batches import texts_of
 from workweb.session import materialize
 
 MAX_EDITS = 1
-#: From so many words on, a line may differ from an earlier one in so many words.
-WORD_EDITS = ((10, 1), (20, 2), (40, 3), (80, 4))
+WORDS_OF_FIRST_EDIT = 10
 MIN_CHARS = 20
 #: Lines that share a segment are compared at once up to this number; more are first told apart by further segments.
 CROWD = 64
+#: Lines above 327,680 words, of a megabyte or more, may differ in no more words than shorter ones.
+_MOST_EDITS = 16
 
-# Letter groups whose counts differ by at most one per edit in each of two lines.
-_LETTER_GROUPS = ("aà", "eé", "iou", "nm", "rl", "st", "dhc", "bfgpvw")
-# Scripts written without spaces count by the character.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
-_WORD = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+"
+# Scripts written without spaces count by the character: Thai, Chinese and Japanese.
+_UNSPACED = r"\u0E00-\u0E7F\u2E80-\u2FFF\u3005-\u3007\u3021-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF"
+_LINE = ["doc_id", "place"]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """doc_id, place and line of every line that isn't blank, with a hash of the line."""
+    """doc_id, place and line of every line that isn't blank."""
     return (
         texts_of(docs).where(F.col("doc_id").isNotNull())
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+        .select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("place", "line"))
         .where(F.col("line").rlike(r"\S"))
-        .select("doc_id", "place", "line", F.xxhash64("line").alias("hash"))
     )
 
 
-def _probes(edits: int) -> Column:
-    """The segments to look for: number, how much shorter the other line is (``gap``) and how far the segment moved."""
-    return F.array(*[
-        F.struct(F.lit(edits).alias("edits"), F.lit(i).alias("i"), F.lit(gap).alias("gap"), F.lit(shift).alias("shift"))
-        for gap in range(edits + 1)
-        for i in range(edits + 1)
-        for shift in range(max(-i, gap - (edits - i)), min(i, gap + edits - i) + 1)
-    ])
+def _respaced(line: Column) -> Column:
+    """The line with one space between its words; null where that is the line itself."""
+    space = F.lit(" ")
+    odd = F.contains(line, F.lit("  ")) | F.startswith(line, space) | F.endswith(line, space) | line.rlike(rf"[\t\x0B\f\r{_UNSPACED}]")
+    spaced = F.trim(F.regexp_replace(F.regexp_replace(line, f"([{_UNSPACED}])", " $1 "), r"\s+", " "))
+    return F.when(odd, spaced)
 
 
-@dataclass(frozen=True)
-class _Unit:
-    """What an edit changes: characters of a string, or words of an array of their hashes.
+def _words() -> Column:
+    return F.coalesce("spaced", "line")
 
-    ``edits`` has the allowed edits with the least and the first too great
-    number of words of the lines they hold for.
-    """
 
-    words: bool
-    edits: tuple[tuple[int, int, int | None], ...]
-
-    def length(self, line: Column) -> Column:
-        return F.size(line) if self.words else F.length(line)
-
-    def part(self, line: Column, start: Column, size: Column) -> Column:
-        return (F.slice if self.words else F.substring)(line, start + 1, size)
-
-    def lines(self, docs: DataFrame) -> DataFrame:
-        """The lines long enough to have edits: doc_id, place, hash, line in this unit and probes."""
-        words = F.regexp_extract_all("line", F.lit(_WORD), F.lit(0))
-        found = _lines(docs).where(F.length("line") >= MIN_CHARS).withColumn("words", words)
-        probes = [
-            F.when((F.size("words") >= least) & (F.lit(True) if end is None else F.size("words") < end + edits), _probes(edits))
-            for edits, least, end in self.edits
-        ]
-        line = F.transform("words", lambda w: F.xxhash64(w)) if self.words else F.col("line")
-        return found.select("doc_id", "place", "hash", line.alias("line"), F.flatten(F.array_compact(F.array(*probes))).alias("probes"))
-
-    def counts(self, line: Column) -> Column:
-        """Numbers that differ by at most one per edit."""
-        if self.words:
-            having = lambda rest: F.size(F.filter(line, lambda w: F.pmod(w, F.lit(len(_LETTER_GROUPS))) == rest))
-            return F.array(*[having(rest) for rest in range(len(_LETTER_GROUPS))])
-        return F.array(*[F.length(line) - F.length(F.translate(line, group, "")) for group in _LETTER_GROUPS])
-
-    def near(self, a: Column, b: Column, edits: Column) -> Column:
-        """Whether two lines are at most ``edits`` edits apart."""
-        whole = (lambda c: c) if self.words else (lambda c: F.split(c, ""))
-        result = F.lit(False)
-        for allowed, _, _ in self.edits:
-            result = F.when(edits == allowed, within_edits(whole(a), whole(b), allowed)).otherwise(result)
-        return result
-
-
-def _units(edits: int) -> list[_Unit]:
-    """Characters, and words where the line has enough of them."""
-    ends = [least for least, _ in WORD_EDITS[1:]] + [None]
+def _word_count(words: Column) -> Column:
+    return F.octet_length(words) - F.octet_length(F.replace(words, F.lit(" "), F.lit(""))) + 1
+
+
+def _doublings(words: Column, n: Column) -> Column:
+    """How often the least length with an edit fits into ``n`` when doubled; -1 for shorter lines."""
+    # The half keeps whole powers of 2 clear of rounding.
+    return F.floor(F.log2(F.floor(n / _least_length(words)) + 0.5)).cast("int")
+
+
+def _least_length(words: Column) -> Column:
+    return F.when(words, WORDS_OF_FIRST_EDIT).otherwise(MIN_CHARS)
+
+
+def allowed_edits(words: Column, n: Column, edits: int = MAX_EDITS) -> Column:
+    """How much a line of ``n`` words or characters may differ from a longer one."""
+    return F.when(n < _least_length(words), 0).when(words, F.least(_doublings(words, n) + 1, F.lit(_MOST_EDITS))).otherwise(edits)
+
+
+def _class_start(words: Column, n: Column) -> Column:
+    """The least length of the class of ``n``: a doubled least length, or one and a half of it."""
+    double = F.call_function("shiftleft", _least_length(words), F.greatest(_doublings(words, n), F.lit(0)))
+    return F.when(2 * n >= 3 * double, F.floor(double * 3 / 2).cast("int")).otherwise(double)
+
+
+def _in_classes(lines: DataFrame, edits: int) -> DataFrame:
+    """A row per line and class: ``text`` as characters or words, its length ``n``, the class's ``least`` length and ``edits``.
+
+    A line looks for others in its own class, and in the one below if shorter lines in reach are there.
+    """
     # An edited character changes three words at most, so characters don't count where as many words may differ.
-    enough = next((least for least, allowed in WORD_EDITS if allowed >= 3 * edits), None)
-    return [
-        _Unit(False, ((edits, 0, enough),)),
-        _Unit(True, tuple((allowed, least, end) for (least, allowed), end in zip(WORD_EDITS, ends))),
-    ]
+    enough = (WORDS_OF_FIRST_EDIT << (3 * edits - 1)) + 3 * edits
+    ways = []
+    for by_words in (True, False):
+        words, n = F.lit(by_words), F.col("count" if by_words else "chars")
+        for below in (0, 1):
+            least = _class_start(words, n - below * allowed_edits(words, n, edits))
+            ways.append(F.struct(words.alias("words"), F.lit(below).alias("below"), n.alias("n"), least.alias("least")))
+    way = lambda name: F.col("way")[name]
+    own = _class_start(way("words"), way("n"))
+    return (
+        # What explode makes is computed once, while a filter repeats the columns that it asks for.
+        lines.withColumn("way", F.explode(F.array(*ways))).where((way("least") <= way("n")) & (way("words") | (F.col("count") < enough)))
+        .where((way("below") == 0) | (way("least") < own))
+        .select(*_LINE, F.when(way("words"), _words()).otherwise(F.col("line")).alias("text"), "way.words", "way.n", F.explode(F.array(F.struct(
+            way("least").alias("least"), allowed_edits(way("words"), way("least"), edits).alias("edits")
+        ))).alias("class"))
+        .select(*_LINE, "text", "words", "n", "class.*")
+    )
 
 
-def _keyed(rows: DataFrame, line: str, probes: Column, unit: _Unit, rest: bool = False) -> DataFrame:
-    """Index entries (own segments) and probes (parts that may be another line's segment) of each row.
+def _places() -> Column:
+    """By the allowed edits, the segments to look for with how far each may have moved."""
+    places = []
+    for edits in range(_MOST_EDITS + 1):
+        reach = [i if i <= edits // 2 else edits - i for i in range(edits + 1)]
+        places.append([f"named_struct('i', {i}, 'shift', {shift})" for i in range(edits + 1) for shift in range(-reach[i], reach[i] + 1)])
+    return F.expr(f"array({', '.join(f'array({", ".join(of)})' for of in places)})")
 
-    Adds ``k``: edits, key, own and gap.  With ``rest``, it also has what is
-    left of the line without the part.
+
+def _part(start: Column, size: Column) -> Column:
+    """``size`` words or characters of ``text`` from ``start`` on."""
+    upto = F.call_function("substring_index", F.col("text"), F.lit(" "), start + size)
+    words = F.call_function("substring_index", upto, F.lit(" "), -size)
+    return F.when(F.col("words"), words).otherwise(F.substring(F.col("text"), start + 1, size))
+
+
+def _keyed(rows: DataFrame, *kept: Column | str, rest: bool = False) -> DataFrame:
+    """Index entries of rows as ``_in_classes`` makes them: ``kept``, ``segment`` and ``own``.
+
+    ``segment`` is a hash of a part that may be a segment of another line, and
+    ``own`` whether it is one of this line.  With ``rest``, the rows are those
+    of what is left of the line without the part.
     """
-    p = lambda name: F.col("probe")[name]
-    length = unit.length(F.col(line)) - p("gap")
-    segments = p("edits") + 1
-    short, longer = F.floor(length / segments).cast("int"), length % segments
-    start = p("i") * short + F.greatest(F.lit(0), p("i") - segments + longer) + p("shift")
-    size = short + (p("i") >= segments - longer).cast("int")
-    key = F.xxhash64(p("edits"), p("i"), length, unit.part(F.col(line), start, size))
-    fields = [p("edits").alias("edits"), key.alias("key"), ((p("gap") == 0) & (p("shift") == 0)).alias("own"), p("gap").alias("gap")]
-    if rest:
-        after = start + size
-        left = F.concat(unit.part(F.col(line), F.lit(0), start), unit.part(F.col(line), after, unit.length(F.col(line)) - after))
-        fields.append(left.alias("rest"))
-    return rows.withColumn("probe", F.explode(probes)).withColumn("k", F.struct(*fields)).drop("probe")
-
-
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether the character arrays ``a`` and ``b`` are at most ``edits`` edits apart.
-
-    After some characters of ``b``, bit d of number e tells whether that part
+    edits, n = F.col("edits"), F.col("n")
+    size = F.floor(F.col("least") / (edits + 1)).cast("int")
+    of = lambda name: F.col("p")[name]
+    start = F.when(of("i") <= F.floor(edits / 2), of("i") * size).otherwise(n - (edits - of("i") + 1) * size) + of("shift")
+    # With a word or character for each segment, all places lie within the line.
+    parts = rows.where(F.col("least") > edits).withColumn("p", F.explode_outer(F.get(_places(), edits))).withColumn("size", size).withColumn("start", start.cast("int"))
+    start, size = F.col("start"), F.col("size")
+    made = [F.xxhash64("words", "least", of("i"), _part(start, size)).alias("segment"), (of("shift") == 0).alias("own")]
+    if not rest:
+        return parts.select(*kept, *made)
+    after = n - start - size
+    ends = F.trim(F.concat(
+        F.call_function("substring_index", F.col("text"), F.lit(" "), start), F.lit(" "), F.call_function("substring_index", F.col("text"), F.lit(" "), -after)
+    ))
+    left = F.when(F.col("words"), ends).otherwise(F.concat(F.substring(F.col("text"), F.lit(1), start), F.substring(F.col("text"), start + size + 1, after)))
+    return parts.select(*kept, *made, left.alias("text"), "words", (n - size).alias("n"), (F.col("least") - size).alias("least"), "edits")
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of ``value``, which is computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def within_edits(a: Column, b: Column, edits: Column | int) -> Column:
+    """Whether the arrays ``a`` and ``b`` (of characters or words) are at most ``edits`` edits apart.
+
+    After some elements of ``b``, bit d of number e tells whether that part
     can be had by e edits from the part of ``a`` that is d - ``edits``
-    characters longer.
+    elements longer.
     """
-    band = (1 << (2 * edits + 1)) - 1
-    start = F.array(*[F.lit(sum(1 << (edits + d) for d in range(e + 1))) for e in range(edits + 1)])
+    edits = F.lit(edits) if isinstance(edits, int) else edits
+    one = F.lit(1).cast("long")
+    shifted = lambda number, by: F.call_function("shiftleft", number, by.cast("int"))
+    band = shifted(one, 2 * edits + 1) - 1
+    start = F.transform(F.sequence(F.lit(0), edits), lambda e: shifted(shifted(one, e + 1) - 1, edits))
 
     def step(states: Column, at: Column) -> Column:
-        char = F.get(b, at)
-        same = F.lit(0)
-        for d in range(-edits, edits + 1):
-            same = same.bitwiseOR(F.when(F.get(a, at + d) == char, 1 << (d + edits)).otherwise(0))
-        return F.struct(states.alias("states"), same.alias("same"))
-
-    def move(pair: Column) -> Column:
-        new: list[Column] = []
-        for e in range(edits + 1):
-            state = F.get(pair["states"], F.lit(e)).bitwiseAND(pair["same"])
-            if e:
-                fewer = F.get(pair["states"], F.lit(e - 1))
-                state = state.bitwiseOR(fewer).bitwiseOR(F.shiftright(fewer, 1)).bitwiseOR(F.shiftleft(new[-1], 1))
-            new.append(state.bitwiseAND(F.lit(band)))
-        return F.array(*new)
-
-    # The one-element transform keeps the comparison of characters from being repeated.
-    states = F.aggregate(
-        F.sequence(F.lit(0), F.size(b) - 1), start, lambda s, at: F.get(F.transform(F.array(step(s, at)), move), F.lit(0))
-    )
-    reached = F.call_function("shiftright", F.get(states, F.lit(edits)), F.size(a) - F.size(b) + edits)
-    return (F.abs(F.size(a) - F.size(b)) <= edits) & (reached.bitwiseAND(F.lit(1)) == 1)
+        element = F.get(b, at)
+        same = F.aggregate(
+            F.sequence(-edits, edits), F.lit(0).cast("long"),
+            lambda bits, d: bits.bitwiseOR(F.when(F.get(a, at + d) == element, shifted(one, d + edits)).otherwise(F.lit(0).cast("long"))),
+        )
+        return _once(same, lambda same: F.aggregate(
+            F.sequence(F.lit(0), edits), F.array().cast("array<bigint>"), lambda new, e: moved(states, same, new, e)
+        ))
 
+    def moved(states: Column, same: Column, new: Column, e: Column) -> Column:
+        fewer = F.get(states, e - 1)
+        edited = fewer.bitwiseOR(F.shiftright(fewer, 1)).bitwiseOR(F.shiftleft(F.get(new, e - 1), 1))
+        state = F.get(states, e).bitwiseAND(same).bitwiseOR(F.coalesce(edited, F.lit(0).cast("long")))
+        return F.concat(new, F.array(state.bitwiseAND(band)))
 
-def _shared(entries: DataFrame) -> DataFrame:
-    """The entries whose key is an index entry and has several lines, with their number."""
-    entries = entries.repartition("key")
-    keys = entries.groupBy("key").agg(F.count("*").alias("lines"), F.max("own").alias("indexed"))
-    return entries.join(keys.where("lines > 1 and indexed").drop("indexed"), "key")
+    states = F.aggregate(F.sequence(F.lit(0), F.size(b) - 1), start, step)
+    reached = F.call_function("shiftright", F.get(states, edits), F.size(a) - F.size(b) + edits)
+    return F.when(F.abs(F.size(a) - F.size(b)) <= edits, reached.bitwiseAND(one) == 1).otherwise(False)
 
 
-def _told_apart(crowded: DataFrame, texts: DataFrame, unit: _Unit) -> DataFrame:
-    """The lines of crowded keys under finer ones: key, hash, edits and own.
+def _shared(entries: DataFrame) -> DataFrame:
+    """The entries whose segment is one line's own and appears in another, with their number (``lines``)."""
+    # Both uses of the entries read the same columns, so they are shuffled once.
+    of = ["segment", "words", "edits"]
+    entries = entries.repartition(*of)
+    ends = [f(c).alias(f"{name}_{c}") for c in (*_LINE, "n") for name, f in (("least", F.min), ("most", F.max))]
+    different = " OR ".join(f"least_{c} != most_{c}" for c in (*_LINE, "n"))
+    segments = entries.groupBy(*of).agg(F.count("*").alias("lines"), F.max("own").alias("indexed"), *ends)
+    # Only few segments are shared, so they are looked up without sorting the entries.
+    return entries.join(segments.where(f"indexed AND ({different})").select(*of, "lines").hint("shuffle_hash"), of)
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    """The pairs of an earlier and a later line (columns ending in _1 and _2) that share a segment."""
+    shared = ["segment", "words", "edits"]
+    sides = [met.select(*shared, *[F.col(c).alias(f"{c}_{i}") for c in (*_LINE, "n", "own")]) for i in (1, 2)]
+    earlier = F.struct("doc_id_1", "place_1") < F.struct("doc_id_2", "place_2")
+    near = F.abs(F.col("n_1") - F.col("n_2")) <= F.col("edits")
+    found = sides[0].join(sides[1], shared).where(earlier & (F.col("own_1") | F.col("own_2")) & near)
+    return found.select("words", *[f"{c}_{i}" for i in (1, 2) for c in _LINE]).distinct()
+
+
+def _repeats_among(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """doc_id and place of the later lines of the pairs that are close enough."""
+    pairs = materialize(pairs, "line-pairs")
+    asked = pairs.select("doc_id_1", "place_1").union(pairs.select("doc_id_2", "place_2")).toDF(*_LINE).distinct()
+    texts = materialize(lines.join(asked, _LINE, "left_semi").select(*_LINE, "line", _words().alias("spaced")), "met-lines")
+    for i in (1, 2):
+        pairs = pairs.join(texts.toDF(*[f"{c}_{i}" for c in texts.columns]), [f"{c}_{i}" for c in _LINE])
+    a, b = (F.when(F.col("words"), F.split(f"spaced_{i}", " ")).otherwise(F.split(f"line_{i}", "")) for i in (1, 2))
+    near = _once(F.struct(a.alias("a"), b.alias("b")), lambda pair: _near(pair["a"], pair["b"], allowed_edits(F.col("words"), F.least(F.size(pair["a"]), F.size(pair["b"])), edits)))
+    return pairs.where(near).select("doc_id_2", "place_2").toDF(*_LINE).distinct()
+
+
+def _near(a: Column, b: Column, edits: Column) -> Column:
+    # Each edit brings at most one element that the other line lacks.
+    likely = (F.size(F.array_except(a, b)) <= edits) & (F.size(F.array_except(b, a)) <= edits)
+    return F.when(likely, within_edits(a, b, edits)).otherwise(False)
+
+
+def _told_apart(crowded: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """The lines of crowded segments under finer ones.
 
     Lines that are close and share a segment are as close without it, so what
     is left of them again shares a segment.
     """
-    lines = texts.join(crowded.select("hash").distinct(), "hash", "left_semi").select("hash", "line", "probes")
-    parts = _keyed(lines, "line", F.col("probes"), unit, rest=True).select("hash", "k.*")
-    parts = parts.join(crowded.select("key").distinct(), "key", "left_semi")
-    probes = F.array().cast("array<struct<edits:int,i:int,gap:int,shift:int>>")
-    for allowed, _, _ in unit.edits:
-        probes = F.when(F.col("edits") == allowed, _probes(allowed)).otherwise(probes)
+    of_lines = lines.join(crowded.select(*_LINE).distinct(), _LINE, "left_semi")
+    parts = _keyed(_in_classes(of_lines, edits), *_LINE, rest=True).join(crowded.select("segment").distinct(), "segment", "left_semi")
     done = None
     while True:
-        finer = (
-            _keyed(parts, "rest", F.filter(probes, lambda p: p["gap"] == F.col("gap")), unit, rest=True)
-            .select(F.xxhash64("key", "k.key").alias("key"), "hash", "edits", (F.col("own") & F.col("k.own")).alias("own"), "k.rest", "gap")
+        before = parts.withColumnsRenamed({"segment": "crowd", "own": "was_own"})
+        finer = _keyed(before, *_LINE, "crowd", "was_own", rest=True).select(
+            *_LINE, F.xxhash64("crowd", "segment").alias("segment"), (F.col("own") & F.col("was_own")).alias("own"), "text", "words", "n", "least", "edits"
         )
         met = materialize(_shared(finer), "finer-segments")
-        # A rest of so few characters has no further segments, and few lines differ in it alone.  Without
-        # the gap, lengths are equal under a key, so lines that met stay together.
-        few = (F.col("lines") <= CROWD) | (unit.length(F.col("rest")) - F.col("gap") <= 2 * F.col("edits"))
-        apart = met.where(few).select("key", "hash", "edits", "own")
+        # A rest so short has no further segments, and few lines differ in it alone.
+        few = (F.col("lines") <= CROWD) | (F.col("least") <= F.col("edits"))
+        apart = met.where(few).select("segment", *_LINE, "words", "n", "edits", "own")
         done = apart if done is None else done.union(apart)
         parts = met.where(~few).drop("lines")
         if parts.isEmpty():
             return done
 
 
-def _close_pairs(met: DataFrame, texts: DataFrame, settled: DataFrame | None = None) -> DataFrame:
-    """Pairs of an earlier line and a later one, not yet settled, that meet and whose lengths and counts leave them a chance."""
-    facts = met.join(texts.select("hash", "at", "length", "counts"), "hash").select("key", "hash", "edits", "own", "at", "length", "counts")
-    later = facts if settled is None else facts.join(settled, "hash", "left_anti")
-    other = later.select("key", *[F.col(c).alias(f"{c}_2") for c in ("hash", "own", "at", "length", "counts")])
-    condition = (facts["key"] == other["key"]) & (F.col("at") < F.col("at_2")) & (F.col("own") | F.col("own_2"))
-    condition &= F.abs(F.col("length") - F.col("length_2")) <= F.col("edits")
-    for i in range(len(_LETTER_GROUPS)):
-        condition &= F.abs(F.get("counts", F.lit(i)) - F.get("counts_2", F.lit(i))) <= F.col("edits")
-    return facts.join(other, condition).select("hash", "hash_2", "edits")
-
-
-def _repeats_among(pairs: DataFrame, texts: DataFrame, unit: _Unit) -> DataFrame:
-    """Hashes of the later lines (``hash_2``) of the pairs that are close enough."""
-    compared = (
-        pairs.groupBy("hash", "hash_2").agg(F.max("edits").alias("edits"))
-        .join(texts.select("hash", F.col("line").alias("line_1")), "hash")
-        .join(texts.select(F.col("hash").alias("hash_2"), F.col("line").alias("line_2")), "hash_2")
-    )
-    return compared.where(unit.near(F.col("line_1"), F.col("line_2"), F.col("edits"))).select(F.col("hash_2").alias("hash")).distinct()
-
-
-def _edited_repeats(docs: DataFrame, first: DataFrame, unit: _Unit) -> DataFrame:
-    """Hashes of lines that are within the allowed edits of an earlier line."""
-    keyed = _keyed(unit.lines(docs).select("hash", "line", "probes"), "line", F.col("probes"), unit)
-    entries = keyed.select("k.key", "hash", "k.edits", "k.own").groupBy("key", "hash", "edits").agg(F.max("own").alias("own"))
-    met = materialize(_shared(entries), "shared-segments")
-    places = first.join(met.select("hash").distinct(), "hash", "left_semi").select("hash", "doc_id", "place")
-    texts = materialize(
-        unit.lines(docs).drop("hash").join(places, ["doc_id", "place"]).dropDuplicates(["hash"])
-        .select("hash", F.struct("doc_id", "place").alias("at"), "line", "probes", unit.length(F.col("line")).alias("length"), unit.counts(F.col("line")).alias("counts")),
-        "met-lines",
-    )
-    pairs = _close_pairs(met.where(F.col("lines") <= CROWD), texts)
+def _edited_repeats(lines: DataFrame, edits: int) -> DataFrame:
+    """doc_id and place of lines that are within the allowed edits of an earlier line."""
+    met = materialize(_shared(_keyed(_in_classes(lines, edits), *_LINE, "words", "n", "edits")), "shared-segments")
+    pairs = _pairs(met.where(F.col("lines") <= CROWD))
     crowded = met.where(F.col("lines") > CROWD)
     if crowded.isEmpty():
-        return _repeats_among(pairs, texts, unit)
-    placed = crowded.join(texts.select("hash", "at"), "hash")
-    heads = placed.groupBy("key").agg(F.min_by("hash", "at").alias("head"))
-    to_head = placed.join(heads, "key").where(F.col("hash") != F.col("head")).select(F.col("head").alias("hash"), F.col("hash").alias("hash_2"), "edits")
-    settled = materialize(_repeats_among(to_head.union(pairs), texts, unit), "settled-lines")
-    further = _close_pairs(_told_apart(crowded, texts, unit), texts, settled)
-    return settled.union(_repeats_among(further, texts, unit))
+        return _repeats_among(pairs, lines, edits)
+    heads = crowded.groupBy("segment").agg(F.min(F.struct(*_LINE)).alias("head"))
+    line = F.struct(*_LINE)
+    to_head = crowded.join(heads, "segment").where(line != F.col("head")).select(
+        "words", F.col("head.doc_id").alias("doc_id_1"), F.col("head.place").alias("place_1"), F.col("doc_id").alias("doc_id_2"), F.col("place").alias("place_2")
+    )
+    settled = materialize(_repeats_among(to_head.union(pairs).distinct(), lines, edits), "settled-lines")
+    further = _pairs(_told_apart(crowded, lines, edits)).join(settled.toDF("doc_id_2", "place_2"), ["doc_id_2", "place_2"], "left_anti")
+    return settled.union(_repeats_among(further, lines, edits))
+
+
+def distinct_lines(docs: DataFrame) -> DataFrame:
+    """The first of equal lines, written once: doc_id, place, line, ``spaced`` (if its words lie apart otherwise) and its lengths."""
+    first = _lines(docs).groupBy("line").agg(F.min(F.struct(*_LINE)).alias("at"))
+    spaced = first.select("at.doc_id", "at.place", "line", _respaced(F.col("line")).alias("spaced"))
+    return materialize(spaced.select("*", F.length("line").alias("chars"), _word_count(_words()).alias("count")), "distinct-lines")
 
 
 def kept_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """doc_id and kept, the places (from 0) of the lines that repeat no earlier one, blank lines not counted.
 
     ``edits`` is the allowed number of edited characters; edited words go by
-    ``WORD_EDITS``.  Documents of which no line is kept are missing.
+    the length of the line.  Documents of which no line is kept are missing.
     """
-    first = materialize(
-        _lines(docs).groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("at")).select("hash", "at.doc_id", "at.place"),
-        "first-lines",
-    )
-    by_chars, by_words = (_edited_repeats(docs, first, unit) for unit in _units(edits))
-    repeats = materialize(by_chars.union(by_words).distinct(), "edited-repeats")
-    return first.join(repeats, "hash", "left_anti").groupBy("doc_id").agg(F.array_sort(F.collect_set("place")).alias("kept"))
+    lines = distinct_lines(docs)
+    repeats = materialize(_edited_repeats(lines, edits), "edited-repeats")
+    return lines.select(*_LINE).join(repeats, _LINE, "left_anti").groupBy("doc_id").agg(F.array_sort(F.collect_set("place")).alias("kept"))
 
 
 def line_report(docs: DataFrame) -> DataFrame:
@@ -288,12 +314,12 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     A document that had lines and keeps none is a repeat as a whole and is
     left out; one without any text stays as it is.
     """
-    kept = kept_lines(docs)
+    kept = kept_lines(docs).withColumnRenamed("kept", "_kept_lines")
     lines = F.split("text", "\n")
-    untouched = F.size("kept") == F.size(F.filter(lines, lambda line: line.rlike(r"\S")))
-    left = F.filter(lines, lambda line, place: ~line.rlike(r"\S") | F.array_contains("kept", place))
+    untouched = F.size("_kept_lines") == F.size(F.filter(lines, lambda line: line.rlike(r"\S")))
+    left = F.filter(lines, lambda line, place: ~line.rlike(r"\S") | F.array_contains("_kept_lines", place))
     joined = docs.join(kept, "doc_id", "left")
     has_lines = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False)) & F.col("doc_id").isNotNull()
-    return joined.where(~has_lines | F.col("kept").isNotNull()).select(
+    return joined.where(~has_lines | F.col("_kept_lines").isNotNull()).select(
         *[F.when(has_lines & ~untouched, F.array_join(left, "\n")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns]
     )

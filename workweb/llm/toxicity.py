@@ -13,18 +13,22 @@ constant alone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workweb.llm.batches import map_texts
 from workweb.llm.wordhash import PLAIN, pieces, word_hashes
+from workweb.session import materialize
 
 #: Longer words also count as a stem of so many leading bytes, for compounds and endings.
 STEM_BYTES = 5
+#: The model knows at most so many terms, those that tell most about the label, each with a chi-squared value from this on.
+MAX_TERMS, MIN_CHI2 = 2048, 12.0
 #: A text is toxic from this score on.
 THRESHOLD = 0.7
 
@@ -90,7 +94,7 @@ def telling_terms(texts: Sequence[np.ndarray], labels: np.ndarray, most: int, le
 
 def fit(
     texts: Sequence[np.ndarray], labels: np.ndarray, width: int = 4, epochs: int = 80, rate: float = 0.3,
-    penalty: float = 1e-5, max_terms: int = 2048, min_chi2: float = 12.0, batch: int = 256, seed: int = 7,
+    penalty: float = 1e-5, max_terms: int = MAX_TERMS, min_chi2: float = MIN_CHI2, batch: int = 256, seed: int = 7,
 ) -> FactorizationMachine:
     """Fit to ``labels`` (0 or 1) by AdaGrad on the logistic loss, over the terms that tell most about them.
 
@@ -138,14 +142,41 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) ->
         .select("doc_id", "toxic").dropDuplicates(["doc_id"])
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     )
-    rows = map_texts(
+    rows = materialize(map_texts(
         docs.join(sample, "doc_id", "left_semi"), lambda texts: {"terms": [t.view(np.int64) for t in term_hashes(texts)]},
         {"terms": "array<long>"},
-    ).join(sample, "doc_id").toArrow()
-    order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
-    lists = rows["terms"].combine_chunks()
+    ).join(sample, "doc_id"), "labelled-terms")
+    # Only terms that tell something reach the driver, so its share doesn't grow with the texts.
+    telling = np.sort(np.array([r["term"] for r in _telling(rows).collect()], np.int64))
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = batch.column("terms")
+            flat, ends = terms.flatten().to_numpy(), np.cumsum(terms.value_lengths().to_numpy())
+            hit = np.isin(flat, telling)
+            offsets = np.concatenate([[0], np.cumsum(hit)])[np.concatenate([[0], ends])]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.ListArray.from_arrays(offsets.astype(np.int32), flat[hit]), batch.column("toxic")], ["doc_id", "terms", "toxic"]
+            )
+
+    found = rows.select("doc_id", "terms", "toxic").mapInArrow(known, rows.select("doc_id", "terms", "toxic").schema).toArrow()
+    order = np.argsort(found["doc_id"].to_numpy(), kind="stable")
+    lists = found["terms"].combine_chunks()
     terms = np.split(lists.flatten().to_numpy().view(np.uint64), np.cumsum(lists.value_lengths().to_numpy())[:-1])
-    return fit([terms[i] for i in order], rows["toxic"].to_numpy()[order].astype(float))
+    return fit([terms[i] for i in order], found["toxic"].to_numpy()[order].astype(float))
+
+
+def _telling(rows: DataFrame, most: int = MAX_TERMS, least: float = MIN_CHI2) -> DataFrame:
+    """The terms that ``telling_terms`` would choose, from a table of ``terms`` and ``toxic``."""
+    total = rows.agg(F.count("*").cast("double").alias("n"), F.sum("toxic").cast("double").alias("all_toxic"))
+    held = rows.select(F.explode("terms").alias("term"), "toxic").groupBy("term").agg(
+        F.count("*").cast("double").alias("held"), F.sum("toxic").cast("double").alias("both")
+    )
+    n, toxic = F.col("n"), F.col("all_toxic")
+    spread = F.col("held") * (n - F.col("held")) * toxic * (n - toxic)
+    value = n * (F.col("both") * n - F.col("held") * toxic) ** 2 / F.when(spread > 0, spread)
+    # One row of totals meets every term.
+    return held.join(F.broadcast(total)).withColumn("value", value).where(F.col("value") >= least).orderBy(F.desc("value"), "term").limit(most)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, **options: int) -> DataFrame:
