@@ -6,13 +6,14 @@ import base64
 import hashlib
 import json
 import re
+import time
 import textwrap
 from pathlib import Path
 
 from workweb.llm.license_texts import LICENSE_TEXTS
 from workweb.llm.licenses import find_licenses
 from workweb.llm.pii import find_personal_data, personal_data_report, sanitise
-from workweb.llm.secret_scan import find_secrets
+from workweb.llm.secret_scan import find_secrets, key_spans
 
 PERSONAL = [
     None, "", "   \n", "é" * 50,
@@ -144,3 +145,30 @@ def test_full_licences_with_other_line_breaks(make_docs):
     rows = {r.doc_id: r for r in find_licenses(make_docs(texts)).collect()}
     for i in range(len(texts)):
         assert rows[i].is_license_text and known[i // 4][0] in rows[i].licenses, (known[i // 4][0], i % 4)
+
+
+def test_common_titles_and_copyright_statements_without_a_year(make_docs):
+    mit, isc = (next(text.strip() for name, text in LICENSE_TEXTS if name == license) for license in ("MIT", "ISC"))
+    texts = [
+        f"The MIT License (MIT)\n\nCopyright (c) 2015 Somebody\n\n{mit}", f"MIT License\n\nCopyright Some Foundation and other contributors\n\n{mit}",
+        f"The ISC License\n\nCopyright (c) Somebody and Contributors\n\n{isc}",
+    ]
+    rows = {r.doc_id: r for r in find_licenses(make_docs(texts)).collect()}
+    assert [(rows[i].licenses, rows[i].is_license_text) for i in range(3)] == [(["MIT"], True), (["MIT"], True), (["ISC"], True)]
+
+
+def test_wrapped_keys_in_settings_files_and_long_runs():
+    """A made-up DER key and OpenSSH key, and lines that only look like the start of one."""
+    number = bytes([2, 17]) + bytes(range(1, 18))
+    der = base64.b64encode(bytes([0x30, 19 * 6]) + number * 6).decode()
+    lines = [der[i : i + 64] for i in range(0, len(der), 64)]
+    texts = ['{"key": "-----BEGIN KEY-----\\n' + "\\n".join(lines) + '\\n-----END KEY-----"}', "key: |\n  " + "\n  ".join(lines) + "\nnext: 1", "\n".join(lines)]
+    for text in texts:
+        start, end, kind = key_spans(text)[0]
+        assert kind == "der_key" and text[start:end].startswith(lines[0]) and text[start:end].endswith(lines[-1].rstrip("=")[-4:] + "=" * lines[-1].count("="))
+    fields = [b"ssh-ed25519", bytes(range(32))]
+    ssh = base64.b64encode(b"".join(len(f).to_bytes(4, "big") + f for f in fields)).decode()
+    assert [s[2] for s in key_spans(f"x {ssh} me@host")] == ["ssh_key"] and [s[2] for s in key_spans(f"{ssh}\n" * 3)] == ["ssh_key"] * 3
+    began = time.monotonic()
+    assert key_spans("\n".join(["A" * 76] * 13_000)) == [] and key_spans("\n".join([ssh[:64]] * 13_000)) == []
+    assert time.monotonic() - began < 20

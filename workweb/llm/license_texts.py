@@ -70,10 +70,8 @@ modification, are permitted provided that the following conditions are met:"""
 
 #: (licence, text): full texts first, then the one-line notices in common use.
 LICENSE_TEXTS = [
-    ("MIT", "MIT License\n\n" + _MIT_GRANT),
-    ("MIT", _MIT_GRANT),
-    ("ISC", "ISC License\n\n" + _ISC_GRANT + "\n\n" + _ISC_DISCLAIMER),
-    ("ISC", _ISC_GRANT + "\n\n" + _ISC_DISCLAIMER),
+    *[("MIT", f"{title}\n\n{_MIT_GRANT}") for title in ("", "MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)")],
+    *[("ISC", f"{title}\n\n{_ISC_GRANT}\n\n{_ISC_DISCLAIMER}") for title in ("", "ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)")],
     *_bsd_texts(2),
     *_bsd_texts(3),
     ("MIT", "Released under the MIT License."),

@@ -29,6 +29,8 @@ SPELLINGS = {
 _YEAR = r"(?:(?:19|20)[0-9]{2}|yyyy|year)\b"
 # A licence's own sentences may also have a line that begins with the word copyright, or an item (c).
 _COPYRIGHT_LINE = rf"(?m)^[^\w\n]*(?:copyright[^\w\n]*(?:\(c\)|©|{_YEAR})|\(c\)[^\w\n]*{_YEAR}|©).*$"
+# Without a year, such a statement is a paragraph of one line.
+_COPYRIGHT_LINE += r"|(?<=\n[\x20\t]{0,9}\r?\n)copyright\b.*(?=\r?\n[\x20\t]*\r?\n)"
 
 
 def canonical(text: Column) -> Column:

@@ -35,13 +35,17 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "der_key", "ssh_key", "signed_token")
 
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]{10,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)")
-# Base64 in one or more lines, as key files wrap it.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
-_BASE64_LINE = re.compile(r"[A-Za-z0-9+/]+")
+# Base64 in one or more lines, as key files wrap it; breaks may be indented, or written out as in JSON.
+_BREAK = r"(?:(?:\\r)?\\n|\r?\n[\x20\t]*)"
+_BASE64 = re.compile(rf"(?:(?<![A-Za-z0-9+/\\])|(?<=\\n))[A-Za-z0-9+/]{{40,}}(?:{_BREAK}[A-Za-z0-9+/]+)*={{0,2}}")
+_BASE64_LINE = re.compile(rf"({_BREAK})?([A-Za-z0-9+/]+)")
 # How the first bytes of keys look in base64: a DER sequence, an OpenSSH public and private key.
 _KEY_STARTS = ("M", "AAAA", "b3BlbnNzaC1rZXktdjE")
 _LONG_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
 
+#: How the types of OpenSSH keys begin, and more fields than any of them has.
+_SSH_TYPES, _MOST_FIELDS = (b"ssh-", b"ecdsa-", b"sk-"), 20
+
 _SEQUENCE, _INTEGER, _BITS, _OCTETS, _OBJECT_ID = 0x30, 0x02, 0x03, 0x04, 0x06
 
 
@@ -95,7 +99,7 @@ def is_ssh_key(data: bytes) -> bool:
     at, fields = 0, 0
     while at + 4 <= len(data):
         length = int.from_bytes(data[at : at + 4], "big")
-        if fields == 0 and not data[at + 4 : at + 4 + length].startswith((b"ssh-", b"ecdsa-", b"sk-")):
+        if fields == 0 and not data[at + 4 : at + 4 + length].startswith(_SSH_TYPES):
             return False
         at, fields = at + 4 + length, fields + 1
     return at == len(data) and fields >= 2
@@ -129,9 +133,26 @@ def _der_chars(start: str) -> int:
     return -(-(2 + size + length) * 4 // 3)
 
 
+def _ssh_ends(compact: str, begin: int) -> list[int]:
+    """Where an OpenSSH public key that begins at ``begin`` may end, by its nested lengths; the last comes first."""
+    ends, at = [], 0
+    for field in range(_MOST_FIELDS):
+        first = begin + at // 3 * 4
+        head = _from_base64(compact[first : first + 20])[at % 3 :]
+        # A key begins with its type, and the next key's type ends it.
+        if len(head) < 4 or head[4:].startswith(_SSH_TYPES) != (field == 0):
+            break
+        at += 4 + int.from_bytes(head[:4], "big")
+        end = begin + -(-at * 4 // 3)
+        if end > len(compact):
+            break
+        ends.append(end)
+    return ends[:0:-1]
+
+
 def _base64_keys(text: str, run: re.Match[str]) -> list[Span]:
     """Keys in a run of base64 lines; each begins with a line and ends with one, and other words may follow."""
-    lines = [m.span() for m in _BASE64_LINE.finditer(text, *run.span())]
+    lines = [m.span(2) for m in _BASE64_LINE.finditer(text, *run.span())]
     compact = "".join(text[start:end] for start, end in lines)
     ends = list(accumulate(end - start for start, end in lines))
     line_of = {end: i for i, end in enumerate(ends)}
@@ -139,8 +160,10 @@ def _base64_keys(text: str, run: re.Match[str]) -> list[Span]:
     while i < len(lines):
         begin, last = ends[i] - (lines[i][1] - lines[i][0]), None
         if compact.startswith(_KEY_STARTS, begin) and len(compact) - begin >= 8:
-            is_der = compact[begin] == "M"
-            possible = [begin + _der_chars(compact[begin : begin + 8])] if is_der else reversed(ends[i:])
+            if compact[begin] == "M":
+                possible = [begin + _der_chars(compact[begin : begin + 8])]
+            else:
+                possible = _ssh_ends(compact, begin) if compact[begin] == "A" else [ends[-1]]
             for end in possible:
                 if end in line_of and (kind := _key_kind(_from_base64(compact[begin:end]))):
                     last = line_of[end]
