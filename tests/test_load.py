@@ -12,11 +12,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from workweb.operators import staging as S
-from workweb.operators.graph import Staged, build_table, public_columns
+from workweb.operators.graph import GRAPH_TABLES, Staged, build_table, public_columns
 from workweb.operators.merge import upsert_edges, upsert_nodes
 from workweb.operators.common import desc
 from workweb.plans.load import GRAPH_TABLE_NAMES, load_exports
-from workweb.sources.graph_store import QUARANTINE
+from workweb.sources.graph_store import MOST_LAYERS, QUARANTINE, GraphStore, changed_rows
 from workweb.sources.exports import ExportTables, read_export_csv
 
 UTC = dt.timezone.utc
@@ -81,6 +81,59 @@ def test_load_twice_and_incremental_equal_one_load(spark, exports):
     assert _stored(store_b, vb) == once
 
 
+def test_later_loads_write_only_what_changes(spark, exports):
+    root = tempfile.mkdtemp(prefix="graph-layers-")
+    early = exports.bundles.where("bundle_id = 1")
+    store, first, _ = load_exports(spark, ExportTables(early, exports.kinds), root, run_audit=False, known_bundles=exports.bundles)
+    before = _stored(store, first)
+    store, second, _ = load_exports(spark, exports, root, run_audit=False)
+    after = _stored(store, second)
+    for r in store.manifest(second).collect():
+        keys = GRAPH_TABLES[r.table_name].keys
+        public = [c for c in GRAPH_TABLES[r.table_name].columns if not c.startswith("_")]
+        old, new = ({tuple(row[k] for k in keys): [row[c] for c in public] for row in store.table(v, r.table_name).collect()} for v in (first, second))
+        assert set(old) <= set(new) and r.stored == len(new) == len(after[r.table_name])
+        assert (r.inserted, r.updated) == (len(new.keys() - old.keys()), sum(old[k] != new[k] for k in old))
+        written = spark.read.parquet(f"{root}/{second.folder}/{r.table_name}").count()
+        assert r.inserted + r.updated <= written <= len(new)
+    assert before != after
+    _, third, _ = load_exports(spark, exports, root, run_audit=False)
+    assert _stored(store, third) == after and store.manifest(third).where("inserted + updated > 0").count() == 0
+
+
+def test_forgotten_people_are_hidden_and_then_gone_from_the_files(spark, exports):
+    root = tempfile.mkdtemp(prefix="graph-forget-")
+    store, _, _ = load_exports(spark, exports, root, run_audit=False)
+    hidden, removed = store.forget({"user_nodes": ["name"], "connected_edges": ["src", "dst"], "speaks_edges": ["src"]}, "Eva Luna")
+    assert removed == {"user_nodes": 1, "connected_edges": 1, "speaks_edges": 0}
+    assert "Eva Luna" not in {r.name for r in store.table(hidden, "user_nodes").collect()}
+    # The marker alone writes no table.
+    assert os.listdir(os.path.join(root, hidden.folder)) == ["_manifest"]
+    clean = store.rewrite_forgotten()
+    assert _stored(store, clean) == _stored(store, hidden)
+    unused = store.unused_folders()
+    assert len(unused) == 2 and all(folder.endswith(("/user_nodes", "/connected_edges")) for folder in unused)
+    # A person who lands again after that is a new row.
+    back = spark.createDataFrame([("Eva Luna", True, True)], "name string, _is_new boolean, _is_seen boolean")
+    again = store.commit({"user_nodes": (back, ["name"])}, spark.createDataFrame([], "bundle_id bigint"))
+    assert "Eva Luna" in {r.name for r in store.table(again, "user_nodes").collect()}
+
+
+def test_tables_of_many_layers_are_written_whole(spark):
+    store = GraphStore(spark, tempfile.mkdtemp(prefix="graph-many-"))
+    expected = {}
+    for i in range(MOST_LAYERS + 2):
+        batch = {i: i, None: i, i - 1: i}
+        rows = spark.createDataFrame(list(batch.items()), "id int, value int")
+        version = store.latest()
+        changes = changed_rows(store.table(version, "t"), rows, ["id"]) if version else rows
+        version = store.commit({"t": (changes, ["id"])}, spark.createDataFrame([(i,)], "bundle_id bigint"))
+        expected |= batch
+        assert dict(map(tuple, store.table(version, "t").collect())) == expected
+        assert store.manifest(version).first()["stored"] == len(expected)
+    assert len(store._entries(version)["t"].layers) == 2 and store.loaded_bundles(version).count() == MOST_LAYERS + 2
+
+
 def test_uncommitted_version_is_ignored(spark, exports):
     root = tempfile.mkdtemp(prefix="graph-c-")
     store, v1, _ = load_exports(spark, exports, root, run_audit=False)
@@ -107,6 +160,10 @@ def test_upserts(spark):
     )
     got = {(r.src, r.dst): r.outcome for r in upsert_edges(old, new, users, comps, order=[desc("since")]).collect()}
     assert got == {("u", "Acme"): "updated", ("u", "Bolt"): "updated", ("u", "Core"): "rejected", ("u", None): "rejected"}
+    # A stored edge whose company has no node and a batch row of the same pair are one refused pair.
+    stray = spark.createDataFrame([("u", "Gone", ts(1))], "src string, dst string, since timestamp")
+    again = upsert_edges(old.union(stray), stray, users, comps, order=[desc("since")]).where("dst = 'Gone'").collect()
+    assert [r.outcome for r in again] == ["rejected"]
 
 
 def test_csv_reader_handles_quotes_index_and_latin1(spark):

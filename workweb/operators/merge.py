@@ -63,6 +63,8 @@ def upsert_edges(
         dst_nodes.select(F.col(dst_key).alias(dst)), dst, "left_semi"
     )
     rejected = batch.join(valid.select(*keys).distinct(), keys, "left_anti")
+    # A pair has one outcome: without its endpoints, a stored edge of it isn't kept either.
+    existing = existing.join(rejected.select(*keys).distinct(), keys, "left_anti")
     rejected = pick_one(rejected, keys, list(order)).withColumn("outcome", F.lit("rejected"))
     batch_one = pick_one(valid, keys, list(order))
     both = existing.withColumn("_side", F.lit(1)).unionByName(batch_one.withColumn("_side", F.lit(2)))

@@ -1,9 +1,9 @@
 """Loading exports into the stored graph, once, incrementally or again.
 
 ``load_exports`` is the whole load: stage the bundles not loaded yet, build
-the seven node and nine edge tables, merge them into the last committed
-version with each table's survivor rule, quarantine rejected rows, run the
-audits and commit a new version.  Because every survivor rule is a total
+the seven node and nine edge tables, merge them with each table's survivor
+rule into the stored rows of the same keys, write what that changes as a new
+version, quarantine rejected rows and run the audits.  Because every survivor rule is a total
 order and node tables are sets, merging batch by batch gives exactly the
 tables of one load of all bundles, and loading the same bundles again
 changes nothing.
@@ -26,8 +26,9 @@ from workweb.operators.graph import (
     build_table,
     candidates,
 )
+from workweb.session import materialize
 from workweb.sources.exports import ExportTables, orphan_rows
-from workweb.sources.graph_store import QUARANTINE, GraphStore, Version
+from workweb.sources.graph_store import QUARANTINE, GraphStore, Version, changed_rows, keys_of, same_key
 
 GRAPH_TABLE_NAMES = NODE_TABLES + EDGE_TABLES
 AUDITS = "_audits"
@@ -53,6 +54,19 @@ def merge_table(name: str, existing: DataFrame, batch: DataFrame) -> DataFrame:
     return merged.join(kept, keys, "left")
 
 
+def changes_of(name: str, existing: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of a stored table that a batch inserts or changes.
+
+    Only stored rows with a key of the batch take part, so a small batch
+    leaves the rest of the table out of every shuffle.
+    """
+    keys = GRAPH_TABLES[name].keys
+    batch = materialize(batch, name)
+    asked = keys_of(batch, keys)
+    touched = materialize(existing.join(asked, same_key(existing, asked, keys), "left_semi"), f"touched-{name}")
+    return changed_rows(touched, merge_table(name, touched, batch), keys)
+
+
 def _offer_counts(st: Staged) -> DataFrame:
     rows = []
     for name in GRAPH_TABLE_NAMES:
@@ -146,13 +160,12 @@ def load_exports(
     built = {name: build_table(st, name) for name in GRAPH_TABLE_NAMES}
     if prev is not None:
         existing = store.tables(prev, GRAPH_TABLE_NAMES)
-        built = {name: merge_table(name, existing[name], df) for name, df in built.items()}
+        built = {name: changes_of(name, existing[name], df) for name, df in built.items()}
     offers = _offer_counts(st)
     if prev is not None:
         offers = offers.unionByName(store.table(prev, OFFERS)).groupBy("table_name").agg(
             F.sum("offered").alias("offered"), F.sum("rejected").alias("rejected")
         )
-    loaded = exports.bundles.select("bundle_id").unionByName(done).distinct()
     known = exports if known_bundles is None else ExportTables(
         exports.bundles.select("bundle_id").unionByName(known_bundles.select("bundle_id")), exports.kinds
     )
@@ -160,7 +173,7 @@ def load_exports(
         F.col("kind").alias("table_name"), F.lit("unknown bundle").alias("reason"), "row"
     )
     extra = {QUARANTINE: _quarantine(st).unionByName(unknown), OFFERS: offers}
-    version = store.commit(built, loaded, extra)
+    version = store.commit({name: (df, GRAPH_TABLES[name].keys) for name, df in built.items()}, pending.bundles, extra)
     if run_audit:
         stored = store.tables(version, GRAPH_TABLE_NAMES)
         full = st if prev is None else Staged(exports, persist=True)

@@ -34,16 +34,15 @@ from workweb.operators.graph import (
     scan_triplets,
 )
 from workweb.operators.louvain import louvain_communities as run_louvain
-from workweb.operators.merge import delete_node
 from workweb.operators.merge import upsert_edges as merge_edges
 from workweb.operators.merge import upsert_nodes as merge_nodes
 from workweb.operators.similarity import node_similarity as identical_neighbourhoods
 from workweb.operators.similarity import node_similarity_metric as overlap_peers
 from workweb.plans import analysis as AN
-from workweb.plans.load import GRAPH_TABLE_NAMES, OFFERS, load_exports
+from workweb.plans.load import GRAPH_TABLE_NAMES, load_exports
 from workweb.session import materialize, scratch_path, work_dir
 from workweb.sources.exports import ExportTables, land_exports, profile_exports as profile_tables
-from workweb.sources.graph_store import new_store_root
+from workweb.sources.graph_store import GraphStore, new_store_root
 from workweb.sources.landing import land_csv_files, read_landed_csv, set_aside_orphans
 
 #: Bundles up to here form the first of two loads.
@@ -681,33 +680,49 @@ def reload_exports_incremental(spark, tables_dir):
     return store.manifest(version).select("table_name", F.col("stored").cast("long"))
 
 
-def forget_person(spark, tables_dir, name: str | None = None):
-    """Delete one person's User node and every edge touching it.
+def load_changes(spark, tables_dir, month: dt.date | None = None, root: str | None = None):
+    """Merge the bundles that landed from a month on into the stored graph; what that changed, per table.
 
-    By default the person is the owner of the bundle with the least id.
-    Writes the affected tables as a new graph version.
+    By default the month is the latest one with a landed bundle.  ``root`` names
+    the store to merge into; without one, the earlier bundles are loaded anew.
     """
-    store, version, _ = _load(spark, tables_dir)
+    exports = _exports(spark, tables_dir)
+    landed = F.trunc(F.col("landed_at").cast("date"), "month")
+    month = month or exports.bundles.agg(F.max(landed).alias("month")).first()["month"]
+    if root is None:
+        root = new_store_root(work_dir(spark))
+        early = exports.bundles.where(landed < F.lit(month))
+        load_exports(spark, ExportTables(early, exports.kinds), root, run_audit=False, known_bundles=exports.bundles)
+    store, version, _ = load_exports(spark, exports, root, run_audit=False)
+    return store.manifest(version).select(
+        "table_name", "inserted", "updated", (F.col("stored") - F.col("inserted") - F.col("updated")).alias("unchanged")
+    )
+
+
+def forget_person(spark, tables_dir, name: str | None = None, root: str | None = None, rewrite: bool = True):
+    """Delete one person's User node and every edge touching it; the rows that each table loses.
+
+    By default the person is the owner of the bundle with the least id, and the
+    graph is loaded anew unless ``root`` names a store.  The rows are hidden at
+    once.  With ``rewrite`` the tables that held them are then written without
+    them; many deletions can share one ``GraphStore.rewrite_forgotten``.
+    """
+    if root is None:
+        root = new_store_root(work_dir(spark))
+        load_exports(spark, _exports(spark, tables_dir), root, run_audit=False)
     if name is None:
-        exports = _exports(spark, tables_dir)
-        first = exports.bundles.orderBy("bundle_id").select(wf.person_key("owner").alias("k")).first()
+        first = _exports(spark, tables_dir).bundles.orderBy("bundle_id").select(wf.person_key("owner").alias("k")).first()
         name = first["k"] if first else None
-    tables = store.tables(version, GRAPH_TABLE_NAMES)
-    nodes = {n: (tables[n], "name", "yes" if n == "user_nodes" else "no") for n in NODE_TABLES}
-    edges = {}
-    for n in EDGE_TABLES:
-        spec = GRAPH_TABLES[n]
-        cols = ["src"] + (["dst"] if spec.dst_label == "User" else [])
-        edges[n] = (tables[n], cols)
-    split = delete_node(nodes, edges, name if name is not None else "")
-    counts = reduce(
-        DataFrame.unionByName,
-        [removed.agg(F.count(F.lit(1)).cast("long").alias("removed")).select(F.lit(n).alias("table_name"), "removed")
-         for n, (_, removed) in split.items()],
-    )
-    kept = {n: k for n, (k, _) in split.items()}
-    store.commit(kept, store.loaded_bundles(version), {OFFERS: store.table(version, OFFERS)})
-    return counts
+    columns = {"user_nodes": ["name"]} | {
+        n: ["src"] + (["dst"] if GRAPH_TABLES[n].dst_label == "User" else []) for n in EDGE_TABLES
+    }
+    store = GraphStore(spark, root)
+    removed = dict.fromkeys(GRAPH_TABLE_NAMES, 0)
+    if name:
+        removed |= store.forget(columns, name)[1]
+        if rewrite:
+            store.rewrite_forgotten()
+    return spark.createDataFrame(list(removed.items()), "table_name string, removed bigint")
 
 
 def upsert_nodes(spark, tables_dir):
