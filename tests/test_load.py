@@ -126,7 +126,7 @@ def test_tables_of_many_layers_are_written_whole(spark):
         batch = {i: i, None: i, i - 1: i}
         rows = spark.createDataFrame(list(batch.items()), "id int, value int")
         version = store.latest()
-        changes = changed_rows(store.table(version, "t"), rows, ["id"]) if version else rows
+        changes = changed_rows(store.table(version, "t"), rows, ["id"], [desc("value")]) if version else rows
         version = store.commit({"t": (changes, ["id"])}, spark.createDataFrame([(i,)], "bundle_id bigint"))
         expected |= batch
         assert dict(map(tuple, store.table(version, "t").collect())) == expected

@@ -49,7 +49,7 @@ def node_similarity(
     if cutoff < 1.0:
         if top_k is None:
             raise ValueError("below cutoff 1.0 top_k must be given")
-        return _jaccard_peers(members, cutoff, top_k)
+        return _jaccard_peers(members, cutoff, top_k).drop("shared")
     groups = identical_set_groups(members, ["src_label", "src"], ["dst_label", "dst"], partition=["src_label"])
     if top_k is None:
         a = groups.select("_group", "src_label", "src")
@@ -144,9 +144,40 @@ def node_similarity_metric(
     )
 
 
-def _jaccard_peers(members: DataFrame, cutoff: float, top_k: int, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Jaccard below 1.0: pairs of identical-set groups through shared
-    neighbours, then each group's ``top_k + 1`` best candidates."""
+def similar_sets(sets: DataFrame, cutoff: float) -> DataFrame:
+    """``left``, ``right`` and ``shared``, the common elements, of different sets with a Jaccard similarity of at least ``cutoff``.
+
+    ``sets`` has distinct rows ``_group, _size, _elem``.  Two sets of given
+    sizes need so many common elements that, with each set's rarest elements
+    first, they share one of the first few.  So a set is looked for under
+    those few, for every size that others have.  An element that very many
+    sets share comes last in all of them, and brings only sets together that
+    hold little else.  Each pair comes in both directions.
+    """
+    counts = sets.groupBy("_elem").agg(F.count(F.lit(1)).alias("_count"))
+    rarest = Window.partitionBy("_group").orderBy("_count", "_elem")
+    ranked = sets.join(counts, "_elem").withColumn("_rank", F.row_number().over(rarest))
+    # There are few different sizes: n of them take n * n / 2 elements.
+    sizes = materialize(sets.select(F.col("_size").alias("_other")).distinct(), "set-sizes")
+    # The margin keeps a whole number from being rounded up.
+    needed = F.ceil((F.col("_size") + F.col("_other")) * (cutoff / (1 + cutoff)) - 1e-9)
+    within = (F.col("_other") >= F.col("_size") * cutoff - 1e-9) & (F.col("_other") * cutoff <= F.col("_size") + 1e-9)
+    first = ranked.join(F.broadcast(sizes), within & (F.col("_rank") <= F.col("_size") - needed + 1)).select("_group", "_elem", "_size", "_other")
+    left, right = first.toDF("left", "_elem", "_a", "_b"), first.toDF("right", "_elem", "_b", "_a")
+    likely = materialize(left.join(right, ["_elem", "_a", "_b"]).where("left < right").select("left", "right").distinct(), "likely-sets")
+    elements = sets.select("_group", "_elem")
+    found = likely.join(elements.toDF("left", "_elem"), "left").join(elements.toDF("right", "_elem"), ["right", "_elem"])
+    pairs = found.groupBy("left", "right").agg(F.count(F.lit(1)).alias("shared"))
+    return pairs.unionByName(pairs.select(F.col("right").alias("left"), F.col("left").alias("right"), "shared"))
+
+
+def similar_neighbourhoods(subgraph: DataFrame, cutoff: float, top_k: int) -> DataFrame:
+    """``node_similarity`` at any cutoff above 0, with ``shared``, the number of common neighbours."""
+    return _jaccard_peers(subgraph.select("src_label", "src", "dst_label", "dst").distinct(), cutoff, top_k)
+
+
+def _jaccard_peers(members: DataFrame, cutoff: float, top_k: int) -> DataFrame:
+    """Pairs of similar groups of identical sets, then each group's ``top_k + 1`` best candidates."""
     groups = identical_set_groups(
         members, ["src_label", "src"], ["dst_label", "dst"], partition=["src_label"]
     ).transform(materialize)
@@ -156,11 +187,14 @@ def _jaccard_peers(members: DataFrame, cutoff: float, top_k: int, chunk: int = D
         .distinct()
     )
     sizes = group_sets.select("_group", "_size").distinct()
-    pairs = _shared_elements(groups, group_sets, "_elem", top_k, chunk)
+    # A group of more than top_k members fills their places with each other, as no other set scores as high.
+    crowded = groups.groupBy(F.col("_group").alias("left")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > top_k)
+    itself = sizes.select(F.col("_group").alias("left"), F.col("_group").alias("right"), F.col("_size").alias("shared"))
+    pairs = similar_sets(group_sets, cutoff).join(crowded, "left", "left_anti").unionByName(itself)
     scored = (
         pairs.join(sizes.select(F.col("_group").alias("left"), F.col("_size").alias("sa")), "left")
         .join(sizes.select(F.col("_group").alias("right"), F.col("_size").alias("sb")), "right")
-        .select("left", "right", (F.col("shared") / (F.col("sa") + F.col("sb") - F.col("shared"))).alias("score"))
+        .select("left", "right", "shared", (F.col("shared") / (F.col("sa") + F.col("sb") - F.col("shared"))).alias("score"))
         .where(F.col("score") >= F.lit(cutoff))
     )
     heads = _least_members(groups, ["_group"], ["src_label", "src"], top_k + 1).select(
@@ -170,7 +204,7 @@ def _jaccard_peers(members: DataFrame, cutoff: float, top_k: int, chunk: int = D
         scored.join(heads, "right"), ["left"], [F.desc("score"), F.asc("dst_label"), F.asc("dst")], top_k + 1
     )
     lists = ranked.groupBy("left").agg(
-        F.sort_array(F.collect_list(F.struct("_rn", "dst_label", "dst", "score"))).alias("_c")
+        F.sort_array(F.collect_list(F.struct("_rn", "dst_label", "dst", "score", "shared"))).alias("_c")
     )
     per_node = groups.select("src_label", "src", F.col("_group").alias("left")).join(lists, "left")
     picked = per_node.select(
@@ -181,5 +215,5 @@ def _jaccard_peers(members: DataFrame, cutoff: float, top_k: int, chunk: int = D
     )
     return picked.select("src_label", "src", F.explode("_c").alias("p")).select(
         "src_label", "src", F.col("p.dst_label").alias("dst_label"), F.col("p.dst").alias("dst"),
-        F.col("p.score").alias("score"),
+        F.col("p.score").alias("score"), F.col("p.shared").cast("long").alias("shared"),
     )

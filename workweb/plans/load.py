@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workweb.operators import audits as A
-from workweb.operators.common import pick_one
 from workweb.operators.graph import (
     EDGE_TABLES,
     GRAPH_TABLES,
@@ -26,47 +25,14 @@ from workweb.operators.graph import (
     build_table,
     candidates,
 )
-from workweb.session import materialize
 from workweb.sources.exports import ExportTables, orphan_rows
-from workweb.sources.graph_store import QUARANTINE, GraphStore, Version, changed_rows, keys_of, same_key
+from workweb.sources.graph_store import QUARANTINE, GraphStore, Version, changed_rows
 
 GRAPH_TABLE_NAMES = NODE_TABLES + EDGE_TABLES
 AUDITS = "_audits"
 OFFERS = "_offers"
 
 
-def merge_table(name: str, existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge batch rows into a stored table by the table's survivor rule.
-
-    Columns the batch carries are decided by the rule over the union of both
-    tables; columns only the stored table has (such as a community) survive
-    for every key it already held.
-    """
-    spec = GRAPH_TABLES[name]
-    cols = list(spec.columns)
-    keys = list(spec.keys)
-    unioned = existing.select(*cols).unionByName(batch.select(*cols))
-    merged = pick_one(unioned, keys, list(spec.order)) if len(cols) > len(keys) else unioned.distinct()
-    extra = [c for c in existing.columns if c not in cols]
-    if not extra:
-        return merged
-    kept = existing.select(*keys, *extra)
-    return merged.join(kept, keys, "left")
-
-
-def changes_of(name: str, existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of a stored table that a batch inserts or changes.
-
-    Only stored rows with a key of the batch take part, so a small batch
-    leaves the rest of the table out of every shuffle.
-    """
-    keys = GRAPH_TABLES[name].keys
-    batch = materialize(batch, name)
-    asked = keys_of(batch, keys)
-    touched = materialize(existing.join(asked, same_key(existing, asked, keys), "left_semi"), f"touched-{name}")
-    return changed_rows(touched, merge_table(name, touched, batch), keys)
-
-
 def _offer_counts(st: Staged) -> DataFrame:
     rows = []
     for name in GRAPH_TABLE_NAMES:
@@ -160,7 +126,7 @@ def load_exports(
     built = {name: build_table(st, name) for name in GRAPH_TABLE_NAMES}
     if prev is not None:
         existing = store.tables(prev, GRAPH_TABLE_NAMES)
-        built = {name: changes_of(name, existing[name], df) for name, df in built.items()}
+        built = {name: changed_rows(existing[name], df, GRAPH_TABLES[name].keys, GRAPH_TABLES[name].order) for name, df in built.items()}
     offers = _offer_counts(st)
     if prev is not None:
         offers = offers.unionByName(store.table(prev, OFFERS)).groupBy("table_name").agg(

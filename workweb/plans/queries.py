@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from workweb import functions as wf
 from workweb.operators import audits as A
+from workweb.operators import drift as D
+from workweb.operators import identities as ID
 from workweb.operators import networks as N
+from workweb.operators import overlaps as O
 from workweb.operators import projections as P
 from workweb.operators import reports as R
 from workweb.operators import staging as S
@@ -38,6 +41,7 @@ from workweb.operators.merge import upsert_edges as merge_edges
 from workweb.operators.merge import upsert_nodes as merge_nodes
 from workweb.operators.similarity import node_similarity as identical_neighbourhoods
 from workweb.operators.similarity import node_similarity_metric as overlap_peers
+from workweb.operators.similarity import similar_neighbourhoods
 from workweb.plans import analysis as AN
 from workweb.plans.load import GRAPH_TABLE_NAMES, load_exports
 from workweb.session import materialize, scratch_path, work_dir
@@ -365,6 +369,11 @@ def ambiguous_identities(spark, tables_dir):
     return A.ambiguous_identities(t["connections"], t["invitations"])
 
 
+def resolve_identities(spark, tables_dir):
+    """The person behind every name, profile link and email of the exports."""
+    return ID.resolve_identities(ID.sightings(_exports(spark, tables_dir)))
+
+
 def company_aliases(spark, tables_dir):
     """Company nodes that are one employer spelled differently."""
     st, worked = _worked_at(spark, tables_dir)
@@ -502,6 +511,12 @@ def node_similarity_metric(spark, tables_dir):
     return overlap_peers(_worked_at(spark, tables_dir)[1], cutoff=0.5, top_k=10)
 
 
+def similar_histories(spark, tables_dir, cutoff: float = 0.5):
+    """Users with similar employers and companies with similar staff, ten peers at most."""
+    found = similar_neighbourhoods(P.project_subgraph(_worked_at(spark, tables_dir)[1]), cutoff, top_k=10)
+    return found.select(F.col("src_label").alias("label"), "src", "dst", "shared", "score")
+
+
 def employment_similarity_job(spark, tables_dir):
     """Store SAME_COMPANY edges; report edges, nodes and degrees."""
     pairs = node_similarity(spark, tables_dir)
@@ -554,6 +569,11 @@ def talent_flow(spark, tables_dir):
     return N.talent_flow(stage_positions(spark, tables_dir))
 
 
+def overlapping_colleagues(spark, tables_dir):
+    """Owners who worked at one company at the same time, with the months they shared."""
+    return O.overlapping_colleagues(O.latest_positions(_exports(spark, tables_dir)))
+
+
 def community_members(spark, tables_dir, communities: str | None = None):
     """Users with the community stored on them, community by community."""
     _, stored, _ = _stored_communities(spark, tables_dir, communities)
@@ -653,6 +673,16 @@ def profile_exports(spark, tables_dir):
     return profile_tables(_exports(spark, tables_dir))
 
 
+def column_drift(spark, tables_dir, summaries: str | None = None):
+    """How each export column fills and varies from month to month.
+
+    ``summaries`` names a folder of earlier summaries; ``tables_dir`` then needs
+    only the exports that came since.  The new ones are written to the work folder.
+    """
+    written = materialize(D.column_summaries(_exports(spark, tables_dir)), "column-summaries")
+    return D.column_drift(written if summaries is None else written.unionByName(spark.read.parquet(summaries)))
+
+
 def _load(spark, tables_dir, root=None):
     root = root or new_store_root(work_dir(spark))
     return load_exports(spark, _exports(spark, tables_dir), root)
