@@ -12,10 +12,9 @@ place: counted from the start for the first half of the segments, from the end
 for the others.  Segments are as long as the lines' class of length asks for,
 so lines of nearly equal length look for the same ones, and a line near the end
 of a class looks in both.  All segments are indexed, with what stands at the
-possible places in other lines, and lines that meet are compared.  Where many
-lines share a segment, most are settled by a comparison with the first of them.
-For the others, what is left of the lines is cut and indexed again, until few
-meet.  Pairs are checked by an edit distance that keeps the band of possible
+possible places in other lines, and lines that meet are compared.  Most are
+settled by a comparison with the first line that has the segment.  Where many
+lines share one, what is left of them is cut and indexed again, until few meet.  Pairs are checked by an edit distance that keeps the band of possible
 alignments as bits of one number per count of edits.
 
 The first line stays, by doc_id and then place.  Blank lines are no repeats.
@@ -225,7 +224,8 @@ def _pairs(met: DataFrame) -> DataFrame:
 def _repeats_among(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     """doc_id and place of the later lines of the pairs that are close enough."""
     pairs = materialize(pairs, "line-pairs")
-    asked = pairs.select("doc_id_1", "place_1").union(pairs.select("doc_id_2", "place_2")).toDF(*_LINE).distinct()
+    # Written, its size is known, so the texts aren't shuffled where few are asked for.
+    asked = materialize(pairs.select("doc_id_1", "place_1").union(pairs.select("doc_id_2", "place_2")).toDF(*_LINE).distinct(), "asked-lines")
     texts = materialize(lines.join(asked, _LINE, "left_semi").select(*_LINE, "line", _words().alias("spaced")), "met-lines")
     for i in (1, 2):
         pairs = pairs.join(texts.toDF(*[f"{c}_{i}" for c in texts.columns]), [f"{c}_{i}" for c in _LINE])
@@ -246,8 +246,9 @@ def _told_apart(crowded: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     Lines that are close and share a segment are as close without it, so what
     is left of them again shares a segment.
     """
-    of_lines = lines.join(crowded.select(*_LINE).distinct(), _LINE, "left_semi")
-    parts = _keyed(_in_classes(of_lines, edits), *_LINE, rest=True).join(crowded.select("segment").distinct(), "segment", "left_semi")
+    asked, crowds = (materialize(crowded.select(*of).distinct(), "crowded") for of in (_LINE, ["segment"]))
+    of_lines = lines.join(asked, _LINE, "left_semi")
+    parts = materialize(_keyed(_in_classes(of_lines, edits), *_LINE, rest=True).join(crowds, "segment", "left_semi"), "crowded-segments")
     done = None
     while True:
         before = parts.withColumnsRenamed({"segment": "crowd", "own": "was_own"})
@@ -267,17 +268,16 @@ def _told_apart(crowded: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
 def _edited_repeats(lines: DataFrame, edits: int) -> DataFrame:
     """doc_id and place of lines that are within the allowed edits of an earlier line."""
     met = materialize(_shared(_keyed(_in_classes(lines, edits), *_LINE, "words", "n", "edits")), "shared-segments")
-    pairs = _pairs(met.where(F.col("lines") <= CROWD))
-    crowded = met.where(F.col("lines") > CROWD)
-    if crowded.isEmpty():
-        return _repeats_among(pairs, lines, edits)
-    heads = crowded.groupBy("segment").agg(F.min(F.struct(*_LINE)).alias("head"))
-    line = F.struct(*_LINE)
-    to_head = crowded.join(heads, "segment").where(line != F.col("head")).select(
+    # Most repeats resemble the first line with their segment, which spares the pairs among them.
+    heads = met.groupBy("segment").agg(F.min(F.struct(*_LINE)).alias("head"))
+    to_head = met.join(heads, "segment").where(F.struct(*_LINE) != F.col("head")).select(
         "words", F.col("head.doc_id").alias("doc_id_1"), F.col("head.place").alias("place_1"), F.col("doc_id").alias("doc_id_2"), F.col("place").alias("place_2")
     )
-    settled = materialize(_repeats_among(to_head.union(pairs).distinct(), lines, edits), "settled-lines")
-    further = _pairs(_told_apart(crowded, lines, edits)).join(settled.toDF("doc_id_2", "place_2"), ["doc_id_2", "place_2"], "left_anti")
+    settled = materialize(_repeats_among(to_head.distinct(), lines, edits), "settled-lines")
+    pairs, crowded = _pairs(met.where(F.col("lines") <= CROWD)), met.where(F.col("lines") > CROWD)
+    if not crowded.isEmpty():
+        pairs = pairs.union(_pairs(_told_apart(crowded, lines, edits))).distinct()
+    further = pairs.join(settled.toDF("doc_id_2", "place_2"), ["doc_id_2", "place_2"], "left_anti").select(*pairs.columns)
     return settled.union(_repeats_among(further, lines, edits))
 
 
