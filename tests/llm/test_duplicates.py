@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from workweb.llm.decontamination import contaminated, without_benchmark
+from workweb.llm.decontamination import contaminated, tile, without_benchmark
 from workweb.llm.lines import kept_lines, within_edits, without_repeated_lines
 from workweb.llm.shingle_join import one_per_group, similar_documents
 
@@ -169,3 +171,62 @@ def test_benchmark_items_are_found_whole_moved_and_recased(spark, make_docs, pro
     assert found == {(2, 0): 1.0, (3, 1): 1.0, (4, 2): 1.0, (7, 0): 1.0}
     assert sorted(r.doc_id for r in without_benchmark(docs, benchmark).collect()) == [0, 1, 5, 6]
     assert contaminated(docs, benchmark.limit(0)).count() == 0 and contaminated(make_docs([]), benchmark).count() == 0
+
+
+def tiled(text, item, shortest):
+    """Words of ``item`` under tiles, each found by comparing every pair of places."""
+    text, item, covered = list(text), list(item), 0
+
+    def common(a, b):
+        n = 0
+        while a + n < len(text) and b + n < len(item) and text[a + n] is not None and text[a + n] == item[b + n]:
+            n += 1
+        return n
+
+    while True:
+        length, a, b = max(((common(a, b), -a, -b) for a in range(len(text)) for b in range(len(item))), default=(0, 0, 0))
+        if length < shortest:
+            return covered
+        text[-a : length - a] = item[-b : length - b] = [None] * length
+        covered += length
+
+
+def test_tiles_equal_brute_force():
+    choose = random.Random(5)
+    for _ in range(300):
+        kinds = choose.choice([2, 4, 30])
+        text, item = ([choose.randrange(kinds) for _ in range(choose.randrange(40))] for _ in range(2))
+        for _ in range(choose.randrange(4)):
+            start = choose.randrange(len(item) + 1)
+            text += item[start : start + choose.randrange(15)]
+        expected, words = tiled(text, item, 3), [np.array(x, np.uint64) + np.uint64(1) for x in (text, item)]
+        assert tile(*words, 3) == expected
+        assert tile(*words, 3, 0.5) == expected or expected < 0.5 * len(item)
+
+
+def test_documents_with_benchmark_items_equal_brute_force(spark, make_docs, prose):
+    choose = random.Random(8)
+    phrase = prose(6, 99)
+    items = [f"{phrase} {prose(choose.choice([3, 10, 40]), 200 + i)}" for i in range(12)] + [prose(3, 300), phrase]
+    texts = [None, "", phrase]
+    for item in items * 2:
+        words = item.split()
+        cuts = sorted(choose.sample(range(len(words) + 1), 2))
+        parts = [words[: cuts[0]], words[cuts[0] : cuts[1]], words[cuts[1] :]]
+        choose.shuffle(parts)
+        texts.append(" ".join(prose(4, choose.randrange(999)) + " " + " ".join(p) for p in parts[: choose.randint(1, 3)]))
+    split = lambda t: re.findall(r"[^\W_]+", (t or "").lower())
+    shares = {
+        (i, k): tiled(split(text), split(item), min(5, len(split(item)))) / len(split(item))
+        for i, text in enumerate(texts) for k, item in enumerate(items)
+    }
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.coverage for r in contaminated(make_docs(texts), benchmark).collect()}
+    assert len(found) > 10 and found == {pair: share for pair, share in shares.items() if share >= 0.6}
+
+
+def test_a_long_item_is_tiled_quickly():
+    words = np.random.default_rng(1).integers(1, 1 << 62, 100_000).astype(np.uint64)
+    started = time.monotonic()
+    assert tile(np.concatenate([words[50_000:], words[:50_000]]), words, 5) == len(words)
+    assert time.monotonic() - started < 20

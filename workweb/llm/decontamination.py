@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from workweb.llm.batches import texts_of
-from workweb.llm.wordhash import PLAIN, pieces, shingle_hashes, word_hashes
+from workweb.llm.wordhash import PLAIN, pieces, powers, shingle_hashes, word_hashes
 
 #: Words of the shortest tile, and so of a seed.
 SEED_WORDS = 5
@@ -29,24 +29,63 @@ SEED_WORDS = 5
 BLOCK_CHARS = 20_000_000
 
 
-def tile(text: np.ndarray, item: np.ndarray, shortest: int) -> int:
+class _Runs:
+    """Hashes of all runs of words, of any length, from one running sum (Karp and Rabin)."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        self.free = np.ones(len(words), bool)
+        self._up, self._down = powers(len(words) + 1)
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * self._up[: len(words)], dtype=np.uint64)])
+
+    def of(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the runs of ``length`` words without a marked one begin, and their hashes."""
+        marked = np.concatenate([[0], np.cumsum(~self.free)])
+        starts = np.flatnonzero(marked[length:] == marked[:-length])
+        return starts, (self._sums[starts + length] - self._sums[starts]) * self._down[starts]
+
+
+def tile(text: np.ndarray, item: np.ndarray, shortest: int, least: float = 0.0) -> int:
     """How many words of ``item`` are covered by tiles of at least ``shortest`` words.
 
-    At each length from the longest down, the hashes of all free runs of the
-    item are looked up among those of the text.
+    If a free run of some length is in both, so is a shorter one; halving the
+    lengths in question thus finds the longest, whose matches are marked in
+    order of the text.  Gives 0 where the share ``least`` is out of reach.
     """
-    free_text, free_item = np.ones(len(text), bool), np.ones(len(item), bool)
-    for length in range(min(len(text), len(item)), shortest - 1, -1):
-        runs = shingle_hashes(item, length)
-        places = np.flatnonzero(np.isin(shingle_hashes(text, length), runs))
-        for at in places:
-            if not free_text[at : at + length].all():
-                continue
-            for to in np.flatnonzero(runs == shingle_hashes(text[at : at + length], length)[0]):
-                if free_item[to : to + length].all():
-                    free_text[at : at + length] = free_item[to : to + length] = False
-                    break
-    return int((~free_item).sum())
+    if min(len(text), len(item)) < shortest:
+        return 0
+    in_text, in_item = _Runs(text), _Runs(item)
+    starts, runs = in_item.of(shortest)
+    seeded = np.zeros(len(item) + 1, int)
+    shared = starts[np.isin(runs, in_text.of(shortest)[1])]
+    np.add.at(seeded, shared, 1)
+    np.add.at(seeded, shared + shortest, -1)
+    if np.count_nonzero(np.cumsum(seeded)) < least * len(item):
+        return 0
+    longest = min(len(text), len(item))
+    while longest >= shortest:
+        low, high = shortest - 1, longest
+        while low < high:
+            middle = (low + high + 1) // 2
+            if np.isin(in_item.of(middle)[1], in_text.of(middle)[1]).any():
+                low = middle
+            else:
+                high = middle - 1
+        if low < shortest:
+            break
+        waiting: dict[int, list[int]] = {}
+        for to, run in zip(*(x[::-1].tolist() for x in in_item.of(low))):
+            waiting.setdefault(run, []).append(to)
+        starts, runs = in_text.of(low)
+        common = np.isin(runs, np.fromiter(waiting, np.uint64, len(waiting)))
+        for at, run in zip(starts[common].tolist(), runs[common].tolist()):
+            places = waiting[run]
+            while places and not in_item.free[places[-1] : places[-1] + low].all():
+                places.pop()
+            if places and in_text.free[at : at + low].all():
+                to = places.pop()
+                in_text.free[at : at + low] = in_item.free[to : to + low] = False
+        longest = low - 1
+    return int((~in_item.free).sum())
 
 
 class Benchmark:
@@ -84,7 +123,10 @@ class Benchmark:
                         for item in set(owner[a:b].tolist()):
                             near.setdefault((text, item), []).append(at)
                 for (text, item), places in near.items():
-                    covered = tile(self._around(words, places, width), self.words[item], width) / len(self.words[item])
+                    # Each place of a seed adds at most a seed's words, so a phrase that many items share starts no tiling.
+                    if len(places) * width < least * len(self.words[item]):
+                        continue
+                    covered = tile(self._around(words, places, width), self.words[item], width, least) / len(self.words[item])
                     if covered >= least:
                         yield begin + text, item, covered
             begin += len(starts) - 1

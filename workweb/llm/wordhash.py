@@ -56,7 +56,7 @@ class _Powers:
         return self.up[:n], self.down[:n]
 
 
-_powers = _Powers()
+powers = _Powers()
 
 
 def word_hashes(
@@ -77,7 +77,7 @@ def word_hashes(
     starts, ends = edges[::2], edges[1::2]
     if first:
         ends = np.minimum(ends, starts + first)
-    up, down = _powers(len(data) + 1)
+    up, down = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(codes * up[: len(data)], out=sums[1:])
     hashes = mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
