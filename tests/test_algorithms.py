@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from workweb.operators import projections as P
 from workweb.operators import reports as R
-from workweb.operators.louvain import louvain_communities
+from workweb.operators.louvain import linked_parts, louvain_communities
 from workweb.operators.pagerank import pagerank
 from workweb.operators.similarity import node_similarity, node_similarity_metric
 from workweb.plans.analysis import employer_pagerank
@@ -137,6 +137,12 @@ def _check_louvain_laws(assign, rows, users):
             assert assign[u] == u
     for c in set(assign.values()):
         assert c == min(u for u, x in assign.items() if x == c)
+        members = {u for u, x in assign.items() if x == c}
+        reached, new = set(), {c}
+        while new:
+            reached |= new
+            new = {v for u, v in w if u in new and v in members} - reached
+        assert reached == members
     q = _modularity(assign, rows)
     comms = set(assign.values())
     for a, b in itertools.combinations(sorted(comms), 2):
@@ -171,6 +177,19 @@ def test_louvain_cliques_and_ring(spark):
     assert len({assign[u] for u in users if u.startswith("r")}) > 1
 
 
+def test_communities_come_apart_where_nothing_links_them(spark):
+    # Bea alone tied Ana to Carl, and has moved to another community.
+    at = [("Ana", "X"), ("Bea", "X"), ("Bea", "Y"), ("Carl", "Y"), ("Dora", "Y"), ("Dora", "Z"), ("Egon", "Z"), ("Fay", "W"), ("Gus", "W")]
+    community = {"Ana": "c1", "Bea": "c2", "Carl": "c1", "Dora": "c1", "Egon": "c1", "Fay": "c3", "Gus": "c3"}
+    parts = linked_parts(
+        spark.createDataFrame(at, "node string, company string"), spark.createDataFrame(list(community.items()), "node string, community string")
+    )
+    groups = {}
+    for r in parts.collect():
+        groups.setdefault(r.part, set()).add(r.node)
+    assert sorted(map(sorted, groups.values())) == [["Ana"], ["Bea"], ["Carl", "Dora", "Egon"], ["Fay", "Gus"]]
+
+
 def test_louvain_small_components_beside_large_employers(spark):
     # Each small group is linked completely, so it is one community however large the rest is.
     giant = spark.range(60_000).select(F.concat(F.lit("g"), "id").alias("user"), F.lit("Giant").alias("company"))

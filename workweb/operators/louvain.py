@@ -24,6 +24,11 @@ join their best partners, round by round, until no two linked communities
 gain anything by it.  Whether a merge gains is decided in whole numbers, so
 it is as exact in a graph of billions of edges as in a small one.
 
+Moves may leave a community in parts that nothing links, when the member
+between them goes elsewhere.  Each such part becomes a community of its own
+before merging begins (as in Traag et al.), which only ever raises modularity,
+and merging joins linked communities alone.  So every community is connected.
+
 All ties go to the least id, so the result does not depend on row order or
 partitioning.
 """
@@ -37,6 +42,7 @@ from pyspark.sql import functions as F
 
 from workweb.session import materialize
 
+from workweb.operators.components import connected
 from workweb.operators.projections import DEFAULT_CHUNK, crowded_groups
 from workweb.operators.setsig import identical_set_groups
 
@@ -211,6 +217,24 @@ def _local_moves(level: _Level, comm: DataFrame, level_no: int) -> tuple[DataFra
             return comm, q - q_start
 
 
+def linked_parts(b: DataFrame, comm: DataFrame) -> DataFrame:
+    """``node`` and ``part``: communities whose members aren't all linked among themselves come in several parts.
+
+    ``b`` has each node's companies, ``comm`` its community.
+    """
+    inside = b.select("node", "company").join(comm, "node")
+    # A company of all members links them; only the other communities need a search.
+    widest = inside.groupBy("community", "company").agg(F.count("*").alias("n")).groupBy("community").agg(F.max("n").alias("n"))
+    sizes = comm.groupBy("community").agg(F.count("*").alias("size"))
+    unsure = sizes.join(widest, "community").where(F.col("n") < F.col("size")).select("community")
+    staff = F.concat_ws(":", F.lit("at"), F.length("community"), "community", "company")
+    links = inside.join(unsure, "community").select(F.concat(F.lit("node:"), "node").alias("a"), staff.alias("b"))
+    roots = connected(links).select(F.expr("substring(item, 6)").alias("node"), "root", "item").where(F.col("item").startswith("node:"))
+    return comm.join(roots.select("node", "root"), "node", "left").select(
+        "node", F.coalesce("root", F.concat(F.lit("all:"), "community")).alias("part")
+    )
+
+
 def louvain_communities(users: DataFrame, memberships: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """``(name, community_id)`` for every user; the id is the least member name.
 
@@ -234,6 +258,8 @@ def louvain_communities(users: DataFrame, memberships: DataFrame, chunk: int = D
         .transform(materialize)
     )
 
+    first_b, first_node = b, user_node
+
     def contract(comm: DataFrame) -> None:
         nonlocal user_node, b
         user_node = user_node.join(comm, "node").select("user", F.col("community").alias("node")).transform(materialize)
@@ -253,6 +279,9 @@ def louvain_communities(users: DataFrame, memberships: DataFrame, chunk: int = D
         contract(comm)
         comm = b.select("node", F.col("node").alias("community")).distinct().transform(materialize)
         level_no += 1
+    reached = first_node.join(user_node.withColumnRenamed("node", "community"), "user").select("node", "community").distinct()
+    user_node, b = first_node, first_b
+    contract(linked_parts(b, reached.transform(materialize)).withColumnRenamed("part", "community").transform(materialize))
     round_no = 0
     while not (merges := _Level(b, staff, m, chunk).merges(round_no).transform(materialize)).isEmpty():
         contract(_apply(b.select("node", F.col("node").alias("community")).distinct(), merges))
