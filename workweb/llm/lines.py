@@ -202,7 +202,7 @@ def within_edits(a: Column, b: Column, edits: Column | int) -> Column:
 def _shared(entries: DataFrame) -> DataFrame:
     """The entries whose segment is one line's own and appears in another, with their number (``lines``)."""
     # Both uses of the entries read the same columns, so they are shuffled once.
-    of = ["segment", "words", "edits"]
+    of = [c for c in ("segment", "words", "edits", "least") if c in entries.columns]
     entries = entries.repartition(*of)
     ends = [f(c).alias(f"{name}_{c}") for c in (*_LINE, "n") for name, f in (("least", F.min), ("most", F.max))]
     different = " OR ".join(f"least_{c} != most_{c}" for c in (*_LINE, "n"))
@@ -255,14 +255,16 @@ def _told_apart(crowded: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
         finer = _keyed(before, *_LINE, "crowd", "was_own", rest=True).select(
             *_LINE, F.xxhash64("crowd", "segment").alias("segment"), (F.col("own") & F.col("was_own")).alias("own"), "text", "words", "n", "least", "edits"
         )
-        met = materialize(_shared(finer), "finer-segments")
+        # The texts are left out of the shuffle and cut again for what is still crowded.
+        met = materialize(_shared(finer.drop("text")), "finer-segments")
         # A rest so short has no further segments, and few lines differ in it alone.
         few = (F.col("lines") <= CROWD) | (F.col("least") <= F.col("edits"))
         apart = met.where(few).select("segment", *_LINE, "words", "n", "edits", "own")
         done = apart if done is None else done.union(apart)
-        parts = met.where(~few).drop("lines")
-        if parts.isEmpty():
+        crowds = materialize(met.where(~few).select("segment").distinct(), "crowded")
+        if crowds.isEmpty():
             return done
+        parts = materialize(finer.join(crowds, "segment", "left_semi"), "crowded-segments")
 
 
 def _edited_repeats(lines: DataFrame, edits: int) -> DataFrame:
