@@ -14,8 +14,11 @@ so lines of nearly equal length look for the same ones, and a line near the end
 of a class looks in both.  All segments are indexed, with what stands at the
 possible places in other lines, and lines that meet are compared.  Most are
 settled by a comparison with the first line that has the segment.  Where many
-lines share one, what is left of them is cut and indexed again, until few meet.  Pairs are checked by an edit distance that keeps the band of possible
-alignments as bits of one number per count of edits.
+lines share one, they are cut into twice as many segments and indexed by their
+rarest ones only.  Those still shared by many are near copies for the most part,
+so a line is compared with some of them, and with more only while none is close.
+Pairs are checked by an edit distance that keeps the band of possible alignments
+as bits of one number per count of edits.
 
 The first line stays, by doc_id and then place.  Blank lines are no repeats.
 
@@ -37,7 +40,7 @@ from workweb.session import materialize
 MAX_EDITS = 1
 WORDS_OF_FIRST_EDIT = 10
 MIN_CHARS = 20
-#: Lines that share a segment are compared at once up to this number; more are first told apart by further segments.
+#: Lines that share a segment are compared at once up to this number; more are first told apart by rarer segments.
 CROWD = 64
 #: Lines above 327,680 words, of a megabyte or more, may differ in no more words than shorter ones.
 _MOST_EDITS = 16
@@ -135,12 +138,11 @@ def _part(start: Column, size: Column) -> Column:
     return F.when(F.col("words"), words).otherwise(F.substring(F.col("text"), start + 1, size))
 
 
-def _keyed(rows: DataFrame, *kept: Column | str, rest: bool = False) -> DataFrame:
-    """Index entries of rows as ``_in_classes`` makes them: ``kept``, ``segment`` and ``own``.
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Index entries of rows as ``_in_classes`` makes them: the line, ``segment`` and ``own``.
 
     ``segment`` is a hash of a part that may be a segment of another line, and
-    ``own`` whether it is one of this line.  With ``rest``, the rows are those
-    of what is left of the line without the part.
+    ``own`` whether it is one of this line.
     """
     edits, n = F.col("edits"), F.col("n")
     size = F.floor(F.col("least") / (edits + 1)).cast("int")
@@ -148,16 +150,21 @@ def _keyed(rows: DataFrame, *kept: Column | str, rest: bool = False) -> DataFram
     start = F.when(of("i") <= F.floor(edits / 2), of("i") * size).otherwise(n - (edits - of("i") + 1) * size) + of("shift")
     # With a word or character for each segment, all places lie within the line.
     parts = rows.where(F.col("least") > edits).withColumn("p", F.explode_outer(F.get(_places(), edits))).withColumn("size", size).withColumn("start", start.cast("int"))
-    start, size = F.col("start"), F.col("size")
-    made = [F.xxhash64("words", "least", of("i"), _part(start, size)).alias("segment"), (of("shift") == 0).alias("own")]
-    if not rest:
-        return parts.select(*kept, *made)
-    after = n - start - size
-    ends = F.trim(F.concat(
-        F.call_function("substring_index", F.col("text"), F.lit(" "), start), F.lit(" "), F.call_function("substring_index", F.col("text"), F.lit(" "), -after)
-    ))
-    left = F.when(F.col("words"), ends).otherwise(F.concat(F.substring(F.col("text"), F.lit(1), start), F.substring(F.col("text"), start + size + 1, after)))
-    return parts.select(*kept, *made, left.alias("text"), "words", (n - size).alias("n"), (F.col("least") - size).alias("least"), "edits")
+    segment = F.xxhash64("words", "least", of("i"), _part(F.col("start"), F.col("size")))
+    return parts.select(*_LINE, "words", "n", "edits", segment.alias("segment"), (of("shift") == 0).alias("own"))
+
+
+def _finely_keyed(rows: DataFrame, reach: Column) -> DataFrame:
+    """Twice as many segments as ``_keyed`` makes, with all that stands up to ``reach`` places off them."""
+    edits, n, i, size = (F.col(c) for c in ("edits", "n", "i", "size"))
+    count = F.least(2 * (edits + 1), F.col("least"))
+    own = F.when(2 * i < count, i * size).otherwise(n - (count - i) * size)
+    parts = (
+        rows.where(F.col("least") > edits).withColumn("size", F.floor(F.col("least") / count).cast("int"))
+        .withColumn("i", F.explode(F.sequence(F.lit(0), count - 1))).withColumn("start", F.explode(F.sequence(own - reach, own + reach)))
+        .where((F.col("start") >= 0) & (F.col("start") + size <= n))
+    )
+    return parts.select(*_LINE, "words", "least", "n", "edits", F.xxhash64("words", "least", "i", _part(F.col("start"), size)).alias("segment"))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -202,7 +209,7 @@ def within_edits(a: Column, b: Column, edits: Column | int) -> Column:
 def _shared(entries: DataFrame) -> DataFrame:
     """The entries whose segment is one line's own and appears in another, with their number (``lines``)."""
     # Both uses of the entries read the same columns, so they are shuffled once.
-    of = [c for c in ("segment", "words", "edits", "least") if c in entries.columns]
+    of = ["segment", "words", "edits"]
     entries = entries.repartition(*of)
     ends = [f(c).alias(f"{name}_{c}") for c in (*_LINE, "n") for name, f in (("least", F.min), ("most", F.max))]
     different = " OR ".join(f"least_{c} != most_{c}" for c in (*_LINE, "n"))
@@ -211,10 +218,11 @@ def _shared(entries: DataFrame) -> DataFrame:
     return entries.join(segments.where(f"indexed AND ({different})").select(*of, "lines").hint("shuffle_hash"), of)
 
 
-def _pairs(met: DataFrame) -> DataFrame:
-    """The pairs of an earlier and a later line (columns ending in _1 and _2) that share a segment."""
+def _pairs(met: DataFrame, settled: DataFrame) -> DataFrame:
+    """The pairs of an earlier and a later line (columns ending in _1 and _2) that share a segment, the later one not ``settled``."""
     shared = ["segment", "words", "edits"]
-    sides = [met.select(*shared, *[F.col(c).alias(f"{c}_{i}") for c in (*_LINE, "n", "own")]) for i in (1, 2)]
+    of_sides = met, met.join(settled, _LINE, "left_anti")
+    sides = [of.select(*shared, *[F.col(c).alias(f"{c}_{i}") for c in (*_LINE, "n", "own")]) for i, of in enumerate(of_sides, 1)]
     earlier = F.struct("doc_id_1", "place_1") < F.struct("doc_id_2", "place_2")
     near = F.abs(F.col("n_1") - F.col("n_2")) <= F.col("edits")
     found = sides[0].join(sides[1], shared).where(earlier & (F.col("own_1") | F.col("own_2")) & near)
@@ -234,53 +242,68 @@ def _repeats_among(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     return pairs.where(near).select("doc_id_2", "place_2").toDF(*_LINE).distinct()
 
 
+def _from_first_difference(a: Column, b: Column) -> Column:
+    """What follows the common start of two arrays, from the end backwards."""
+    differs = F.array_position(F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y)), True).cast("int")
+    start = F.when(differs > 0, differs).otherwise(F.size(a) + 1)
+    return _once(start, lambda at: F.struct(*[F.reverse(F.slice(of, at, F.size(of))).alias(name) for name, of in (("a", a), ("b", b))]))
+
+
 def _near(a: Column, b: Column, edits: Column) -> Column:
     # Each edit brings at most one element that the other line lacks.
     likely = (F.size(F.array_except(a, b)) <= edits) & (F.size(F.array_except(b, a)) <= edits)
-    return F.when(likely, within_edits(a, b, edits)).otherwise(False)
+    # A common start or end changes no distance.
+    unlike = _once(_from_first_difference(a, b), lambda rest: _from_first_difference(rest["a"], rest["b"]))
+    near = _once(unlike, lambda rest: F.when(F.size(rest["b"]) == 0, F.size(rest["a"]) <= edits).otherwise(within_edits(rest["a"], rest["b"], edits)))
+    return F.when(likely, near).otherwise(False)
 
 
-def _told_apart(crowded: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
-    """The lines of crowded segments under finer ones.
+def _rare_segments(classes: DataFrame) -> DataFrame:
+    """The rarest segments of each line, one more than there may be edits, with the ``turn`` in which the line is compared there.
 
-    Lines that are close and share a segment are as close without it, so what
-    is left of them again shares a segment.
+    An edit changes one segment, so a close line has one of these unchanged.
+    About ``CROWD`` lines of a segment have the first turn, as many the second,
+    and twice as many each further one.
     """
-    asked, crowds = (materialize(crowded.select(*of).distinct(), "crowded") for of in (_LINE, ["segment"]))
-    of_lines = lines.join(asked, _LINE, "left_semi")
-    parts = materialize(_keyed(_in_classes(of_lines, edits), *_LINE, rest=True).join(crowds, "segment", "left_semi"), "crowded-segments")
-    done = None
-    while True:
-        before = parts.withColumnsRenamed({"segment": "crowd", "own": "was_own"})
-        finer = _keyed(before, *_LINE, "crowd", "was_own", rest=True).select(
-            *_LINE, F.xxhash64("crowd", "segment").alias("segment"), (F.col("own") & F.col("was_own")).alias("own"), "text", "words", "n", "least", "edits"
-        )
-        # The texts are left out of the shuffle and cut again for what is still crowded.
-        met = materialize(_shared(finer.drop("text")), "finer-segments")
-        # A rest so short has no further segments, and few lines differ in it alone.
-        few = (F.col("lines") <= CROWD) | (F.col("least") <= F.col("edits"))
-        apart = met.where(few).select("segment", *_LINE, "words", "n", "edits", "own")
-        done = apart if done is None else done.union(apart)
-        crowds = materialize(met.where(~few).select("segment").distinct(), "crowded")
-        if crowds.isEmpty():
-            return done
-        parts = materialize(finer.join(crowds, "segment", "left_semi"), "crowded-segments")
+    own = materialize(_finely_keyed(classes, F.lit(0)), "fine-segments")
+    held = own.groupBy("segment").agg(F.count("*").alias("held"))
+    by_line = own.join(held, "segment").groupBy(*_LINE, "words", "least", "n", "edits").agg(F.array_sort(F.collect_list(F.struct("held", "segment"))).alias("segments"))
+    rare = by_line.select(*_LINE, "n", F.explode(F.slice("segments", F.lit(1), F.col("edits") + 1)).alias("of")).select(*_LINE, "n", "of.*")
+    share = F.shiftrightunsigned(F.xxhash64(*_LINE), 12) / F.lit(2.0**52)
+    turn = F.greatest(F.lit(0), F.ceil(F.log2(share * F.col("held") / CROWD)).cast("int"))
+    return materialize(rare.select(*_LINE, "n", "segment", turn.alias("turn")), "rare-segments")
+
+
+def _repeats_in_crowds(crowded: DataFrame, settled: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """``settled`` and the further repeats among the lines of crowded segments."""
+    asked = materialize(crowded.select(*_LINE).distinct(), "crowded")
+    lines = materialize(lines.join(asked, _LINE, "left_semi"), "crowded-lines")
+    classes = _in_classes(lines, edits)
+    index = _rare_segments(classes)
+    open_lines = _finely_keyed(classes.join(settled, _LINE, "left_anti"), F.col("edits"))
+    looked_for = materialize(open_lines.join(index.select("segment").distinct(), "segment", "left_semi"), "open-lines")
+    last = index.agg(F.max("turn")).first()[0]
+    for turn in range(0 if last is None else last + 1):
+        earlier = index.where(F.col("turn") == turn).select("segment", *[F.col(c).alias(f"{c}_1") for c in (*_LINE, "n")])
+        later = looked_for.join(settled, _LINE, "left_anti").withColumnsRenamed({c: f"{c}_2" for c in (*_LINE, "n")})
+        near = (F.abs(F.col("n_1") - F.col("n_2")) <= F.col("edits")) & (F.struct("doc_id_1", "place_1") < F.struct("doc_id_2", "place_2"))
+        pairs = earlier.join(later, "segment").where(near).select("words", *[f"{c}_{i}" for i in (1, 2) for c in _LINE]).distinct()
+        settled = settled.union(materialize(_repeats_among(pairs, lines, edits), "settled-lines"))
+    return settled
 
 
 def _edited_repeats(lines: DataFrame, edits: int) -> DataFrame:
     """doc_id and place of lines that are within the allowed edits of an earlier line."""
-    met = materialize(_shared(_keyed(_in_classes(lines, edits), *_LINE, "words", "n", "edits")), "shared-segments")
+    met = materialize(_shared(_keyed(_in_classes(lines, edits))), "shared-segments")
     # Most repeats resemble the first line with their segment, which spares the pairs among them.
     heads = met.groupBy("segment").agg(F.min(F.struct(*_LINE)).alias("head"))
     to_head = met.join(heads, "segment").where(F.struct(*_LINE) != F.col("head")).select(
         "words", F.col("head.doc_id").alias("doc_id_1"), F.col("head.place").alias("place_1"), F.col("doc_id").alias("doc_id_2"), F.col("place").alias("place_2")
     )
     settled = materialize(_repeats_among(to_head.distinct(), lines, edits), "settled-lines")
-    pairs, crowded = _pairs(met.where(F.col("lines") <= CROWD)), met.where(F.col("lines") > CROWD)
-    if not crowded.isEmpty():
-        pairs = pairs.union(_pairs(_told_apart(crowded, lines, edits))).distinct()
-    further = pairs.join(settled.toDF("doc_id_2", "place_2"), ["doc_id_2", "place_2"], "left_anti").select(*pairs.columns)
-    return settled.union(_repeats_among(further, lines, edits))
+    few = F.col("lines") <= CROWD
+    settled = settled.union(materialize(_repeats_among(_pairs(met.where(few), settled), lines, edits), "settled-lines"))
+    return _repeats_in_crowds(met.where(~few), settled, lines, edits)
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
