@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import re
 
 from workweb.operators import audits as A
 from workweb.operators import networks as N
@@ -13,7 +14,7 @@ from workweb.plans.load import GRAPH_TABLE_NAMES, load_exports
 from workweb.session import scratch_path
 from workweb.sources.exports import ALL_KINDS, CSV_FILES, ExportTables
 from workweb.sources.graph_store import QUARANTINE
-from workweb.sources.landing import land_csv_files, read_landed_csv, set_aside_orphans
+from workweb.sources.landing import file_records, land_csv_files, read_landed_csv, set_aside_orphans
 
 FILES = "bundle_id long, file_name string, content binary"
 
@@ -39,6 +40,15 @@ def test_values_arrive_as_written_in_the_bundles_charset(spark):
     ], key=str)
 
 
+def test_a_record_does_not_carry_the_other_records_of_its_file(spark):
+    files = spark.createDataFrame([(1, "Skills.csv", b"Name\nSQL\nR\n", "UTF-8")], f"{FILES}, encoding string")
+    records = file_records(files)
+    assert sorted((r.head[0], r.cells[0]) for r in records.collect()) == [("Name", "R"), ("Name", "SQL")]
+    # What the plan hands on with each record stands in the second brackets.
+    carried = re.search(r"Generate explode\(.*\), \[(.*?)\], false", records._jdf.queryExecution().executedPlan().toString())[1]
+    assert sorted(re.sub(r"#\d+L?", "", carried).split(", ")) == ["bundle_id", "file_name", "head"]
+
+
 def _as_files(exports: ExportTables):
     """The exports as CSV files: Latin-1 where the bundle says so, and an index column in bundle 2."""
     charset = {r.bundle_id: r.encoding for r in exports.bundles.collect()}

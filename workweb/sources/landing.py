@@ -55,14 +55,16 @@ def file_records(files: DataFrame) -> DataFrame:
     ``files`` has an ``encoding`` besides the columns of landed files; ``head``
     holds the file's column names in the order of ``cells``.
     """
-    records = files.select(
-        "bundle_id", "file_name",
-        F.regexp_extract_all(decoded(F.col("content"), F.col("encoding")), F.lit(RECORD), F.lit(0)).alias("records"),
-    )
-    return records.select(
+    text = decoded(F.col("content"), F.col("encoding"))
+    records = files.select("bundle_id", "file_name", F.regexp_extract_all(text, F.lit(RECORD), F.lit(0)).alias("records"))
+    # The header is read before the records are dealt out, or each of them would come with the whole file.
+    parts = records.select(
         "bundle_id", "file_name", _cells(F.get("records", F.lit(0))).alias("head"),
-        F.explode(F.slice("records", 2, F.greatest(F.size("records"), F.lit(1)))).alias("record"),
-    ).select("bundle_id", "file_name", "head", _cells(F.col("record")).alias("cells"))
+        F.slice("records", 2, F.greatest(F.size("records"), F.lit(1))).alias("body"),
+    )
+    return parts.select("bundle_id", "file_name", "head", F.explode("body").alias("record")).select(
+        "bundle_id", "file_name", "head", _cells(F.col("record")).alias("cells")
+    )
 
 
 def named_columns(records: DataFrame, kind: str) -> DataFrame:
