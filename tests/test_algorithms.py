@@ -106,6 +106,11 @@ def test_coworker_projection_is_salted_but_exact(spark):
     assert pairs == {k: v for k, v in _brute_projection(rows).items() if k[0] < k[1]}
 
 
+def test_coworker_pairs_are_not_shuffled(spark):
+    pairs = P.coworker_projection(_edges(spark))
+    assert "Aggregate" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_golden_projection(spark):
     got = {(r.src, r.dst): r.weight for r in P.coworker_projection(_edges(spark)).collect()}
     assert len(got) == 12 and got[("Ana", "Caro")] == 1 and got[("Caro", "Eva")] == 1
