@@ -107,8 +107,8 @@ def test_coworker_projection_is_salted_but_exact(spark):
 
 
 def test_coworker_pairs_are_not_shuffled(spark):
-    pairs = P.coworker_projection(_edges(spark))
-    assert "Aggregate" not in pairs._jdf.queryExecution().executedPlan().toString()
+    for pairs in (P.coworker_projection(_edges(spark)), P.shared_employer_pairs(_edges(spark))):
+        assert "Aggregate" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
 def test_golden_projection(spark):
