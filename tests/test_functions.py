@@ -131,3 +131,9 @@ def test_zoned_timestamps(spark):
         ["Wed Jun 04 15:07:09 UTC 2025", "Mon Jun 04 15:07:09 GMT 2025", "unknown", "Wed Jun 31 15:07:09 UTC 2025"],
     )
     assert got == ["2025-06-04 15:07:09", "2025-06-04 15:07:09", None, None]
+
+
+def test_keys_of_plain_names_follow_the_same_rules(spark):
+    names = ["ana RÍOS", "a", "Þor ðin", "ÿ ß", "Ana  Ríos", " Ana", "Ana\n", "acme.io", "Acme, Inc", "", None, "İna ǆ", "o'neil x"]
+    assert _apply(spark, wf.company_key, names) == _apply(spark, lambda c: wf.normalize_org_name(wf.normalize_org_name(c)), names)
+    assert _apply(spark, wf.person_key, names) == _apply(spark, lambda c: wf.normalize_org_name(wf.clean_person_name(c)), names)

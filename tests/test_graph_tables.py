@@ -187,3 +187,11 @@ def test_audits_of_a_load_are_counted(spark, exports):
     assert counts == {
         "missing_connections": 3, "missing_users": 1, "missing_companies": 2, "duplicate_names": 0, "unique_violations": 0, "node_key_violations": 1,
     }
+
+
+def test_kept_contact_lines_are_cleaned_once(spark, exports):
+    kept, plain = Staged(exports).keep_lines(), Staged(exports)
+    for name in ("user_nodes", "company_nodes", "worked_at_edges", "connected_edges"):
+        assert sorted(build_table(kept, name).collect(), key=str) == sorted(build_table(plain, name).collect(), key=str)
+    plans = [st.contact_names._jdf.queryExecution().executedPlan().toString() for st in (kept, plain)]
+    assert ["regexp_replace" in plan for plan in plans] == [False, True]

@@ -28,6 +28,9 @@ KEPT_ACCENTED_LETTERS = "ÁÉÍÓÚÑáéíóúñ"
 
 _ASCII_SPACE_RUN = r"[ \t\n\x0B\f\r]+"
 _BRACKETED = r"\([^)]*\)"
+# Words of Latin letters with single spaces between them.
+_LETTERS = "[A-Za-zÀ-ÖØ-Þà-öø-þ]++"
+_PLAIN_WORDS = rf"\A{_LETTERS}(?: {_LETTERS})*+\z"
 
 
 def _as_col(c) -> Column:
@@ -40,6 +43,12 @@ def title_words(c) -> Column:
     return F.initcap(_as_col(c))
 
 
+def _unless_plain(c, rules) -> Column:
+    """``rules`` of a name; in one of plain words they change only the case, so most names need no more."""
+    x = _as_col(c)
+    return F.when(x.rlike(_PLAIN_WORDS), F.initcap(x)).otherwise(rules(x))
+
+
 def normalize_org_name(c) -> Column:
     """One pass of the organisation rule.
 
@@ -57,7 +66,7 @@ def normalize_org_name(c) -> Column:
 
 def company_key(c) -> Column:
     """The Company node key: the organisation rule applied twice."""
-    return normalize_org_name(normalize_org_name(c))
+    return _unless_plain(c, lambda x: normalize_org_name(normalize_org_name(x)))
 
 
 def clean_person_name(c) -> Column:
@@ -78,7 +87,7 @@ def clean_person_name(c) -> Column:
 
 def person_key(c) -> Column:
     """The User node key: the person rule, then the organisation rule."""
-    return normalize_org_name(clean_person_name(c))
+    return _unless_plain(c, lambda x: normalize_org_name(clean_person_name(x)))
 
 
 def joined_name(first, last) -> Column:

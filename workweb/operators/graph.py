@@ -20,6 +20,7 @@ from workweb.operators import edges as E
 from workweb.operators import nodes as N
 from workweb.operators import staging as S
 from workweb.operators.common import Order, asc, desc, non_empty, pick_one, union_all
+from workweb.session import materialize
 from workweb.sources.exports import ExportTables
 
 
@@ -95,6 +96,11 @@ class Staged:
             self._cache[name] = df
         return self._cache[name]
 
+    def keep_lines(self) -> "Staged":
+        """Write the contact lines as a table, so that several tables are built without cleaning the names again."""
+        self._cache["lines"] = materialize(S.contact_lines(self.tables), "contact-lines")
+        return self
+
     def release(self) -> None:
         """Drop cached staged tables (only those this object persisted)."""
         if self.persist:

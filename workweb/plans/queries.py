@@ -325,7 +325,7 @@ def missing_users(spark, tables_dir):
 
 def missing_companies(spark, tables_dir):
     """Offered company values without a Company node, per staging table."""
-    st = _staged(spark, tables_dir)
+    st = _staged(spark, tables_dir).keep_lines()
     offered = {
         "stage_positions": st.positions,
         "stage_contact_jobs": st.contact_jobs,
@@ -337,7 +337,7 @@ def missing_companies(spark, tables_dir):
 
 def duplicate_names(spark, tables_dir):
     """Names held by more than one node of a label."""
-    st = _staged(spark, tables_dir)
+    st = _staged(spark, tables_dir).keep_lines()
     g = _in_memory_graph(st, ("user_nodes", "company_nodes", "university_nodes", "skill_nodes"))
     return A.duplicate_names({
         "User": g["user_nodes"], "Company": g["company_nodes"],
@@ -347,7 +347,7 @@ def duplicate_names(spark, tables_dir):
 
 def unique_violations(spark, tables_dir):
     """Violations of the key uniqueness rules."""
-    st = _staged(spark, tables_dir)
+    st = _staged(spark, tables_dir).keep_lines()
     names = ("user_nodes", "company_nodes", "university_nodes", "language_nodes", "skill_nodes", "job_nodes")
     g = _in_memory_graph(st, names)
     return A.unique_violations({
@@ -376,20 +376,23 @@ def resolve_identities(spark, tables_dir):
 
 def company_aliases(spark, tables_dir):
     """Company nodes that are one employer spelled differently."""
-    st, worked = _worked_at(spark, tables_dir)
+    st, worked = _worked_at(spark, tables_dir, more_tables=True)
     return A.company_aliases(build_table(st, "company_nodes"), worked)
 
 
 # ---------------------------------------------------------- projections
 
 
-def _worked_at(spark, tables_dir) -> tuple[Staged, DataFrame]:
+def _worked_at(spark, tables_dir, more_tables: bool = False) -> tuple[Staged, DataFrame]:
     """Staged exports and the WORKED_AT edges, written once as a table.
 
     Analyses read the edges several times (signatures, joins, reports);
     writing them once keeps the name cleaning from running again per use.
+    With ``more_tables`` the contact lines are kept too, for the other tables.
     """
     st = _staged(spark, tables_dir)
+    if more_tables:
+        st.keep_lines()
     edges = public_columns("worked_at_edges", build_table(st, "worked_at_edges"))
     return st, materialize(edges, "worked_at_edges")
 
@@ -419,19 +422,19 @@ def project_subgraph(spark, tables_dir):
 
 def employer_pagerank(spark, tables_dir):
     """Weighted PageRank of every User and Company node."""
-    st, worked = _worked_at(spark, tables_dir)
+    st, worked = _worked_at(spark, tables_dir, more_tables=True)
     return AN.employer_pagerank(build_table(st, "user_nodes"), build_table(st, "company_nodes"), worked)
 
 
 def employer_pagerank_job(spark, tables_dir):
     """The ten highest-ranked nodes by weighted PageRank."""
-    st, worked = _worked_at(spark, tables_dir)
+    st, worked = _worked_at(spark, tables_dir, more_tables=True)
     return AN.employer_pagerank_top(build_table(st, "user_nodes"), build_table(st, "company_nodes"), worked)
 
 
 def louvain_communities(spark, tables_dir):
     """A modularity partition of all users; ids are least member names."""
-    st, worked = _worked_at(spark, tables_dir)
+    st, worked = _worked_at(spark, tables_dir, more_tables=True)
     memberships = worked.select(F.col("src").alias("user"), F.col("dst").alias("company"))
     return run_louvain(build_table(st, "user_nodes"), memberships)
 
@@ -444,7 +447,7 @@ def _stored_communities(spark, tables_dir, communities: str | None) -> tuple[Dat
     """
     if communities is None:
         communities = scratch_path(spark, "communities")
-        st = _staged(spark, tables_dir)
+        st = _staged(spark, tables_dir).keep_lines()
         public_columns("worked_at_edges", build_table(st, "worked_at_edges")).write.parquet(f"{communities}/worked_at_edges")
         AN.coworker_communities(
             spark, build_table(st, "user_nodes"), spark.read.parquet(f"{communities}/worked_at_edges"), communities
@@ -455,7 +458,7 @@ def _stored_communities(spark, tables_dir, communities: str | None) -> tuple[Dat
 
 def attach_communities(spark, tables_dir):
     """Store communities on User nodes; report properties and communities."""
-    st, worked = _worked_at(spark, tables_dir)
+    st, worked = _worked_at(spark, tables_dir, more_tables=True)
     users = build_table(st, "user_nodes")
     memberships = worked.select(F.col("src").alias("user"), F.col("dst").alias("company"))
     assignment = run_louvain(users, memberships)
@@ -560,7 +563,7 @@ def employer_turnover(spark, tables_dir):
 
 def saved_job_referrals(spark, tables_dir):
     """The owner's own contacts at the company of each saved job."""
-    staged, worked = _worked_at(spark, tables_dir)
+    staged, worked = _worked_at(spark, tables_dir, more_tables=True)
     return N.saved_job_referrals(staged.saved_jobs, build_table(staged, "connected_edges"), worked)
 
 
@@ -610,7 +613,7 @@ def sample_employment(spark, tables_dir):
 
 def top_ranked_neighbourhood(spark, tables_dir):
     """The ten highest-PageRank nodes with every outgoing edge."""
-    st, worked = _worked_at(spark, tables_dir)
+    st, worked = _worked_at(spark, tables_dir, more_tables=True)
     g = _in_memory_graph(st) | {"worked_at_edges": worked}
     top = AN.employer_pagerank_top(g["user_nodes"], g["company_nodes"], g["worked_at_edges"]).transform(materialize)
     same = identical_neighbourhoods(P.project_subgraph(g["worked_at_edges"]), top_k=10)
@@ -784,7 +787,7 @@ def upsert_edges(spark, tables_dir):
 
 def graph_from_tables(spark, tables_dir):
     """WORKED_AT triplets of a graph assembled from node and edge tables."""
-    st = _staged(spark, tables_dir)
+    st = _staged(spark, tables_dir).keep_lines()
     g = _in_memory_graph(st, ("user_nodes", "company_nodes", "worked_at_edges"))
     graph = assemble_graph(
         {"User": g["user_nodes"], "Company": g["company_nodes"]},
