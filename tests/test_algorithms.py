@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 from collections import defaultdict
 
 import duckdb
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 
 from workweb.operators import projections as P
 from workweb.operators import reports as R
+from workweb.operators import similarity
 from workweb.operators.louvain import linked_parts, louvain_communities
 from workweb.operators.pagerank import pagerank
 from workweb.operators.similarity import node_similarity, node_similarity_metric
 from workweb.plans.analysis import employer_pagerank
 from workweb.plans.oracle import DERIVED_ORACLE_FILES, read_sql
+from workweb.session import materialize
 
 # A small employment graph: Ana holds two titles at Acme, Eva's title is
 # unknown, Gil and Echo have no edges.
@@ -274,6 +277,35 @@ def test_node_similarity_metric_matches_brute_force(spark):
     assert got == want
 
 
+def _random_sets(seed, users=60, companies=12):
+    """Made-up employments: most people have few employers, some have many."""
+    rng = random.Random(seed)
+    return [(f"u{u:02}", f"c{c}", None) for u in range(users) for c in rng.sample(range(companies), rng.choice([1, 1, 2, 2, 3, 4, 7]))]
+
+
+@pytest.mark.parametrize("small", [0, 3, 12])
+def test_similar_neighbourhoods_of_small_and_large_sets(spark, monkeypatch, small):
+    monkeypatch.setattr(similarity, "SMALL_SET", small)
+    plans = []
+
+    def written(df, *name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, *name)
+
+    monkeypatch.setattr(similarity, "materialize", written)
+    rows = _random_sets(3)
+    found = similarity.similar_neighbourhoods(P.project_subgraph(_edges(spark, rows)), 0.5, top_k=100)
+    got = {(r.src, r.dst): r.shared for r in found.collect()}
+    sets = defaultdict(set)
+    for user, company, _ in rows:
+        sets[user].add(company)
+        sets[company].add(user)
+    pairs = [(a, b) for a, b in itertools.permutations(sets, 2) if a[0] == b[0]]
+    assert got == {(a, b): len(sets[a] & sets[b]) for a, b in pairs if 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])}
+    # Sets are not held against every size that occurs.
+    assert not any("NestedLoop" in plan for plan in plans)
+
+
 def test_colleague_pairs_match_reference_sql(spark):
     worked = _edges(spark, GOLDEN + [(f"z{i}", "Zeta", None) for i in range(6)])
     got = [tuple(r) for r in R.colleague_pairs_by_company(worked).collect()]

@@ -14,13 +14,16 @@ user's peers are that list without the user.  No user-pair table is built.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workweb.operators.projections import DEFAULT_CHUNK, salted_self_pairs
 from workweb.operators.setsig import identical_set_groups
 from workweb.session import materialize
 
+#: Sets of up to so many elements are compared by way of their subsets, or by both sizes.
+SMALL_SET = 12
+
 
 def _least_members(groups: DataFrame, group_cols: list[str], order_cols: list, k: int) -> DataFrame:
     """The first ``k`` rows of each group in ``order_cols`` order, as an array.
@@ -149,22 +152,33 @@ def similar_sets(sets: DataFrame, cutoff: float) -> DataFrame:
 
     ``sets`` has distinct rows ``_group, _size, _elem``.  Two sets of given
     sizes need so many common elements that, with each set's rarest elements
-    first, they share one of the first few.  So a set is looked for under
-    those few, for every size that others have.  An element that very many
-    sets share comes last in all of them, and brings only sets together that
-    hold little else.  Each pair comes in both directions.
+    first, they share one of the first few.  An element that very many sets
+    share comes last in all of them, and brings only sets together that hold
+    little else.  Small sets are many and may hold little else, so they are
+    looked for under those few elements by the sizes of both; larger ones under
+    the element alone, with the sizes compared where they meet.  Each pair comes
+    in both directions.
     """
     counts = sets.groupBy("_elem").agg(F.count(F.lit(1)).alias("_count"))
     rarest = Window.partitionBy("_group").orderBy("_count", "_elem")
     ranked = sets.join(counts, "_elem").withColumn("_rank", F.row_number().over(rarest))
-    # There are few different sizes: n of them take n * n / 2 elements.
-    sizes = materialize(sets.select(F.col("_size").alias("_other")).distinct(), "set-sizes")
-    # The margin keeps a whole number from being rounded up.
-    needed = F.ceil((F.col("_size") + F.col("_other")) * (cutoff / (1 + cutoff)) - 1e-9)
-    within = (F.col("_other") >= F.col("_size") * cutoff - 1e-9) & (F.col("_other") * cutoff <= F.col("_size") + 1e-9)
-    first = ranked.join(F.broadcast(sizes), within & (F.col("_rank") <= F.col("_size") - needed + 1)).select("_group", "_elem", "_size", "_other")
-    left, right = first.toDF("left", "_elem", "_a", "_b"), first.toDF("right", "_elem", "_b", "_a")
-    likely = materialize(left.join(right, ["_elem", "_a", "_b"]).where("left < right").select("left", "right").distinct(), "likely-sets")
+    # The margins keep a whole number from being rounded away.
+    least, most = F.ceil(F.col("_size") * cutoff - 1e-9), F.floor(F.col("_size") / cutoff + 1e-9)
+    first = materialize(ranked.where(F.col("_rank") <= F.col("_size") - least + 1).select("_group", "_elem", "_size", "_rank"), "rarest-elements")
+
+    def early(size: str, other: str, rank: str) -> Column:
+        needed = F.ceil((F.col(size) + F.col(other)) * (cutoff / (1 + cutoff)) - 1e-9)
+        return F.col(rank) <= F.col(size) - needed + 1
+
+    small = first.where(F.col("_size") <= SMALL_SET).withColumn("_other", F.explode(F.sequence(least, F.least(most, F.lit(SMALL_SET)))))
+    keyed = small.where(early("_size", "_other", "_rank")).select("_group", "_elem", "_size", "_other")
+    both_small = keyed.toDF("left", "_elem", "_a", "_b").join(keyed.toDF("right", "_elem", "_b", "_a"), ["_elem", "_a", "_b"]).where("left < right")
+    larger = first.where(F.col("_size") > SMALL_SET).toDF("left", "_elem", "_a", "_rank_a")
+    others = first.where(F.col("_size") >= SMALL_SET * cutoff).toDF("right", "_elem", "_b", "_rank_b")
+    no_larger = (F.col("_b") < F.col("_a")) | ((F.col("_b") == F.col("_a")) & (F.col("left") < F.col("right")))
+    within = F.col("_b") >= F.col("_a") * cutoff - 1e-9
+    one_larger = larger.join(others, "_elem").where(no_larger & within & early("_a", "_b", "_rank_a") & early("_b", "_a", "_rank_b"))
+    likely = materialize(both_small.select("left", "right").unionByName(one_larger.select("left", "right")).distinct(), "likely-sets")
     elements = sets.select("_group", "_elem")
     found = likely.join(elements.toDF("left", "_elem"), "left").join(elements.toDF("right", "_elem"), ["right", "_elem"])
     pairs = found.groupBy("left", "right").agg(F.count(F.lit(1)).alias("shared"))
