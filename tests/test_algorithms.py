@@ -306,6 +306,32 @@ def test_similar_neighbourhoods_of_small_and_large_sets(spark, monkeypatch, smal
     assert not any("NestedLoop" in plan for plan in plans)
 
 
+@pytest.mark.parametrize("small", [0, 3, 12])
+def test_overlap_peers_of_small_and_large_sets(spark, monkeypatch, small):
+    monkeypatch.setattr(similarity, "SMALL_SET", small)
+    rows = _random_sets(5)
+    got = {(r.src, r.dst): r.shared for r in node_similarity_metric(_edges(spark, rows), top_k=4).collect()}
+    sets = defaultdict(set)
+    for user, company, _ in rows:
+        sets[user].add(company)
+    expected = {}
+    for a in sets:
+        scores = []
+        for b in sets:
+            shared, sizes = len(sets[a] & sets[b]), (len(sets[a]), len(sets[b]))
+            if a != b and 2 * shared >= min(sizes):
+                scores.append((-shared / min(sizes), -shared / math.sqrt(sizes[0] * sizes[1]), b, shared))
+        expected |= {(a, b): shared for _, _, b, shared in sorted(scores)[:4]}
+    assert got == expected
+
+
+def test_staff_of_a_large_employer_are_not_paired_for_overlap(spark):
+    n = 300
+    sets = spark.range(n).select(F.col("id").alias("_group"), F.lit(2).alias("_size"), F.explode(F.array(F.lit("Acme"), F.concat(F.lit("own "), "id"))).alias("company"))
+    heads = spark.range(n).select(F.col("id").alias("_group"), F.concat(F.lit("user "), "id").alias("user"))
+    assert similarity.peers_by_subset(sets, heads, top_k=3, chunk=50).count() <= n * 5
+
+
 def test_colleague_pairs_match_reference_sql(spark):
     worked = _edges(spark, GOLDEN + [(f"z{i}", "Zeta", None) for i in range(6)])
     got = [tuple(r) for r in R.colleague_pairs_by_company(worked).collect()]

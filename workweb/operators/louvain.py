@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 from workweb.session import materialize
 
 from workweb.operators.components import connected
-from workweb.operators.projections import DEFAULT_CHUNK, crowded_groups
+from workweb.operators.projections import DEFAULT_CHUNK, salted_lookup
 from workweb.operators.setsig import identical_set_groups
 
 log = logging.getLogger(__name__)
@@ -52,19 +52,6 @@ log = logging.getLogger(__name__)
 HANDOVER = 1e-3
 
 
-def _salted_lookup(left: DataFrame, right: DataFrame, key: str, chunk: int) -> DataFrame:
-    """Join on ``key`` where both sides may hold many rows for one key.
-
-    Keys with more than ``chunk`` left rows are split into salt buckets on
-    the left and the right rows are replicated per bucket.
-    """
-    crowded = crowded_groups(left, key, chunk)
-    buckets = F.coalesce("_buckets", F.lit(1))
-    salted = left.join(crowded, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), buckets).cast("int"))
-    spread = right.join(crowded, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), buckets - 1)))
-    return salted.drop("_buckets").join(spread.drop("_buckets"), [key, "_salt"]).drop("_salt")
-
-
 class _Level:
     """One level: super nodes with company multiplicities and degrees."""
 
@@ -106,7 +93,7 @@ class _Level:
         m = F.lit(float(self.m))
         own = comm.select("node", F.col("community").alias("own_c"))
         cand = (
-            _salted_lookup(self.b, cc.withColumnRenamed("community", "cand"), "company", self.chunk)
+            salted_lookup(self.b, cc.withColumnRenamed("community", "cand"), "company", self.chunk)
             .join(own, "node")
             .withColumn(
                 "part",
@@ -144,7 +131,7 @@ class _Level:
         """
         other = self.b.select(F.col("node").alias("to"), "company", F.col("a").alias("a_to"))
         weights = (
-            _salted_lookup(self.b, other, "company", self.chunk)
+            salted_lookup(self.b, other, "company", self.chunk)
             .where(F.col("node") != F.col("to"))
             .groupBy("node", "to")
             .agg(F.sum(F.col("a") * F.col("a_to")).alias("w"))

@@ -35,6 +35,19 @@ def crowded_groups(rows: DataFrame, key: str, chunk: int) -> DataFrame:
     return materialize(sizes.where(F.col("_buckets") > 1), "crowded-groups")
 
 
+def salted_lookup(left: DataFrame, right: DataFrame, key: str, chunk: int) -> DataFrame:
+    """Join on ``key`` where both sides may hold many rows for one key.
+
+    Keys with more than ``chunk`` left rows are split into salt buckets on
+    the left and the right rows are replicated per bucket.
+    """
+    crowded = crowded_groups(left, key, chunk)
+    buckets = F.coalesce("_buckets", F.lit(1))
+    salted = left.join(crowded, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), buckets).cast("int"))
+    spread = right.join(crowded, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), buckets - 1)))
+    return salted.drop("_buckets").join(spread.drop("_buckets"), [key, "_salt"]).drop("_salt")
+
+
 def salted_self_pairs(
     members: DataFrame, item: str, group: str, chunk: int = DEFAULT_CHUNK, carry: str | None = None
 ) -> DataFrame:

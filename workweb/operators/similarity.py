@@ -6,9 +6,10 @@ group's least ``top_k + 1`` members only, so a group of a million identical
 nodes costs a million times ``top_k`` rows, not a million squared.
 
 For the overlap and cosine variants, users with identical employer sets
-share every score, so candidate pairs are formed between such groups
-through their common employers (a salted self-join at group level), and
-each group keeps a ranked list of its ``top_k + 1`` best candidates.  A
+share every score, so each such group keeps one ranked list of its
+``top_k + 1`` best candidates.  They are looked up by the subsets of its
+set, so a large employer's groups are never paired with each other; only
+the few large sets meet all others through their common employers.  A
 user's peers are that list without the user.  No user-pair table is built.
 """
 
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from workweb.operators.projections import DEFAULT_CHUNK, salted_self_pairs
+from workweb.operators.projections import DEFAULT_CHUNK, salted_lookup
 from workweb.operators.setsig import identical_set_groups
 from workweb.session import materialize
 
@@ -77,21 +78,34 @@ def node_similarity(
     )
 
 
-def _shared_elements(groups: DataFrame, group_sets: DataFrame, elem: str, top_k: int, chunk: int) -> DataFrame:
-    """``left``, ``right`` and ``shared``, the common elements, of pairs of identical-set groups.
+def peers_by_subset(group_sets: DataFrame, heads: DataFrame, top_k: int, chunk: int) -> DataFrame:
+    """``left``, ``sa``, ``dst``, ``sb`` and ``shared`` of small sets and the users that may be among their best peers.
 
-    A group of more than ``top_k`` members fills their places with each other,
-    as no other set scores as high, so as ``left`` it only meets itself.
+    What a set has in common with another one is a subset of both.  Of all sets
+    of one size that hold this subset, those of the least users score no lower,
+    so ``top_k + 1`` users for every subset and size are enough.
     """
-    full = groups.groupBy("_group").agg((F.count(F.lit(1)) > top_k).alias("full"))
-    flagged = group_sets.join(full, "_group")
-    pairs = (
-        salted_self_pairs(flagged, "_group", elem, chunk, carry="full").where(~F.col("left_full"))
-        .groupBy("left", "right")
-        .agg(F.count(F.lit(1)).alias("shared"))
+    small = group_sets.where(F.col("_size") <= SMALL_SET).groupBy("_group", "_size").agg(F.sort_array(F.collect_list("company")).alias("_set"))
+    numbered = small.withColumn("_bits", F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.col("_size")).cast("int") - 1)))
+    chosen = F.filter("_set", lambda _, i: F.getbit(F.col("_bits"), i) == 1)
+    subsets = materialize(numbered.select(chosen.alias("_subset"), "_group", "_size"), "subsets")
+    holders = subsets.join(heads.select("_group", "user"), "_group").select("_subset", F.col("_size").alias("sb"), F.col("user").alias("dst"))
+    least = _least_members(holders, ["_subset", "sb"], ["dst"], top_k + 1).drop("_rn")
+    asking = subsets.select("_subset", F.col("_group").alias("left"), F.col("_size").alias("sa"))
+    met = salted_lookup(asking, least, "_subset", chunk)
+    return met.groupBy("left", "sa", "dst", "sb").agg(F.max(F.size("_subset")).cast("long").alias("shared"))
+
+
+def _peers_of_large_sets(group_sets: DataFrame, heads: DataFrame, chunk: int) -> DataFrame:
+    """The same for all pairs with a large set, by their common elements."""
+    right = group_sets.select("company", F.col("_group").alias("right"), F.col("_size").alias("sb"))
+    large = group_sets.where(F.col("_size") > SMALL_SET).select("company", F.col("_group").alias("left"), F.col("_size").alias("sa"))
+    pairs = salted_lookup(right, large, "company", chunk).groupBy("left", "sa", "right", "sb").agg(F.count(F.lit(1)).alias("shared"))
+    back = pairs.where(F.col("sb") <= SMALL_SET).select(
+        F.col("right").alias("left"), F.col("sb").alias("sa"), F.col("left").alias("right"), F.col("sa").alias("sb"), "shared"
     )
-    itself = flagged.where("full").select(F.col("_group").alias("left"), F.col("_group").alias("right"), F.col("_size").alias("shared"))
-    return pairs.unionByName(itself.distinct())
+    users = heads.select(F.col("_group").alias("right"), F.col("user").alias("dst"))
+    return pairs.unionByName(back).join(users, "right").select("left", "sa", "dst", "sb", "shared")
 
 
 def node_similarity_metric(
@@ -110,24 +124,16 @@ def node_similarity_metric(
         members.join(groups.select("user", "_group", "_size"), "user")
         .select("_group", "_size", "company")
         .distinct()
-    )
-    sizes = group_sets.select("_group", "_size").distinct()
-    pairs = _shared_elements(groups, group_sets, "company", top_k, chunk)
-    scored = (
-        pairs.join(sizes.select(F.col("_group").alias("left"), F.col("_size").alias("sa")), "left")
-        .join(sizes.select(F.col("_group").alias("right"), F.col("_size").alias("sb")), "right")
-        .select(
-            "left", "right", "shared",
-            (F.col("shared") / F.least("sa", "sb")).alias("overlap"),
-            (F.col("shared") / F.sqrt(F.col("sa") * F.col("sb"))).alias("cosine"),
-        )
-        .where(F.col("overlap") >= F.lit(cutoff))
-    )
-    # Candidate members: the least top_k + 1 users of each right-hand group.
-    heads = _least_members(groups.select("_group", "user"), ["_group"], ["user"], top_k + 1).select(
-        F.col("_group").alias("right"), F.col("user").alias("dst")
-    )
-    cand = scored.join(heads, "right")
+        .transform(materialize)
+    )
+    # Candidate members: the least top_k + 1 users of each group.
+    heads = _least_members(groups.select("_group", "user"), ["_group"], ["user"], top_k + 1)
+    found = peers_by_subset(group_sets, heads, top_k, chunk).unionByName(_peers_of_large_sets(group_sets, heads, chunk))
+    cand = found.select(
+        "left", "dst", "shared",
+        (F.col("shared") / F.least("sa", "sb")).alias("overlap"),
+        (F.col("shared") / F.sqrt(F.col("sa") * F.col("sb"))).alias("cosine"),
+    ).where(F.col("overlap") >= F.lit(cutoff))
     ranked = _least_members(
         cand, ["left"], [F.desc("overlap"), F.desc("cosine"), F.asc("dst")], top_k + 1
     ).select("left", "_rn", "dst", "shared", "overlap", "cosine")
