@@ -57,6 +57,8 @@ def test_overlapping_periods_equal_a_month_by_month_comparison(spark):
             expected.add((a, b, company, day(min(common)), None if max(common) == end else day(max(common))))
     found = overlapping_colleagues(spark.createDataFrame(rows + rows[:9], "owner string, company string, first int, last int"))
     assert len(expected) > 100 and sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, expected))
+    # Pairs are many, so none is shuffled.
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_identities_join_spellings_and_part_namesakes(spark):

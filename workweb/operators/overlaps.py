@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from workweb.functions import parse_month_date
 from workweb.functions import company_key, person_key
 from workweb.operators.common import non_empty
+from workweb.operators.projections import DEFAULT_CHUNK, salted_lookup
+from workweb.session import materialize
 from workweb.sources.exports import ExportTables
 
 #: Periods are brought together by stretches of so many months, so that a large employer is many keys.
@@ -41,35 +43,57 @@ def merged_periods(periods: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_colleagues(periods: DataFrame) -> DataFrame:
+def overlapping_colleagues(periods: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Pairs of owners with a month in common at a company, with the first and the last such month.
 
     ``periods`` has owner, company, first and last (numbers of months, null
     for a position that goes on).  Two periods overlap exactly if the later
     start lies in the other one.  So each start is one row, in its stretch of
     months, and each period has a row for every stretch it covers: a pair of
-    periods meets once, and a company's staff only within a stretch.
+    periods meets once, and a company's staff only within a stretch.  Owners with
+    several periods at a company bring all of them along.  A pair of owners is
+    kept where their first common month begins, and the lists give the last one
+    there, so pairs are never shuffled.
     """
-    merged = merged_periods(periods)
+    merged = materialize(merged_periods(periods), "periods")
     latest = merged.agg(F.max(F.greatest("first", F.coalesce("last", F.col("first"))))).first()[0] or 0
     end = F.coalesce("last", F.lit(latest))
-    stretch = lambda month: F.floor(month / STRETCH)
-    starts = merged.select("company", F.col("owner").alias("late"), F.col("first").alias("from"), F.col("last").alias("late_last"), stretch(F.col("first")).alias("stretch"))
-    covers = merged.select(
-        "company", F.col("owner").alias("early"), F.col("first").alias("early_first"), F.col("last").alias("early_last"),
-        F.explode(F.sequence(stretch(F.col("first")), stretch(end))).alias("stretch"),
+    lists = merged.groupBy("owner", "company").agg(F.collect_list(F.struct("first", "last")).alias("all")).where(F.size("all") > 1)
+    listed = materialize(merged.join(lists, ["owner", "company"], "left"), "period-lists")
+    place = lambda stretch: F.struct("company", stretch.alias("stretch")).alias("place")
+    starts = listed.select(
+        place(F.floor(F.col("first") / STRETCH)), F.col("owner").alias("late"), F.col("first").alias("from"), F.col("last").alias("late_last"),
+        F.col("all").alias("late_all"),
+    )
+    stretches = F.sequence(F.floor(F.col("first") / STRETCH), F.floor(end / STRETCH))
+    covers = listed.withColumn("stretch", F.explode(stretches)).select(
+        place(F.col("stretch")), F.col("owner").alias("early"), F.col("first").alias("early_first"), F.col("last").alias("early_last"),
+        F.col("all").alias("early_all"),
     )
     inside = (F.col("from") >= F.col("early_first")) & (F.col("from") <= F.coalesce("early_last", F.lit(latest)))
     # Of two periods that start together, the one of the lesser name counts as the earlier.
     once = (F.col("from") > F.col("early_first")) | (F.col("early") < F.col("late"))
-    met = starts.join(covers, ["company", "stretch"]).where(inside & once & (F.col("early") != F.col("late")))
-    still = F.col("late_last").isNull() & F.col("early_last").isNull()
-    pairs = met.groupBy(F.least("early", "late").alias("person_a"), F.greatest("early", "late").alias("person_b"), "company").agg(
-        F.min("from").alias("first"), F.max(F.coalesce(F.least("late_last", "early_last"), F.lit(latest))).alias("last"), F.max(still).alias("still")
+    met = salted_lookup(starts, covers, "place", chunk).where(inside & once & (F.col("early") != F.col("late")))
+    several = F.col("late_all").isNotNull() | F.col("early_all").isNotNull()
+    pairs = met.withColumn("common", F.when(several, _common_periods())).where(
+        F.col("common").isNull() | (F.array_min(F.col("common.first")) == F.col("from"))
     )
-    return pairs.select(
-        "person_a", "person_b", "company", _first_day("first").alias("first_month"), F.when(~F.col("still"), _first_day("last")).alias("last_month")
+    last = F.when(F.col("common").isNull(), F.least("late_last", "early_last")).when(
+        ~F.exists("common", lambda c: c["last"].isNull()), F.array_max(F.col("common.last"))
     )
+    return pairs.select(
+        F.least("early", "late").alias("person_a"), F.greatest("early", "late").alias("person_b"), F.col("place.company").alias("company"),
+        F.col("from").alias("first"), last.alias("last"),
+    ).select("person_a", "person_b", "company", _first_day("first").alias("first_month"), F.when(F.col("last").isNotNull(), _first_day("last")).alias("last_month"))
+
+
+def _common_periods() -> Column:
+    """What the periods of both owners of a pair have in common; ``last`` is null where both go on."""
+    late = F.coalesce("late_all", F.array(F.struct(F.col("from").alias("first"), F.col("late_last").alias("last"))))
+    early = F.coalesce("early_all", F.array(F.struct(F.col("early_first").alias("first"), F.col("early_last").alias("last"))))
+    both = lambda x, y: F.struct(F.greatest(x["first"], y["first"]).alias("first"), F.least(x["last"], y["last"]).alias("last"))
+    common = F.flatten(F.transform(late, lambda x: F.transform(early, lambda y: both(x, y))))
+    return F.filter(common, lambda c: c["last"].isNull() | (c["first"] <= c["last"]))
 
 
 def _first_day(month: str) -> Column:
