@@ -137,3 +137,9 @@ def test_keys_of_plain_names_follow_the_same_rules(spark):
     names = ["ana RÍOS", "a", "Þor ðin", "ÿ ß", "Ana  Ríos", " Ana", "Ana\n", "acme.io", "Acme, Inc", "", None, "İna ǆ", "o'neil x"]
     assert _apply(spark, wf.company_key, names) == _apply(spark, lambda c: wf.normalize_org_name(wf.normalize_org_name(c)), names)
     assert _apply(spark, wf.person_key, names) == _apply(spark, lambda c: wf.normalize_org_name(wf.clean_person_name(c)), names)
+
+
+def test_dates_cut_each_part_out_of_the_text_once(spark):
+    for parse, parts in ((wf.parse_day_date, 3), (wf.parse_month_date, 2)):
+        plan = spark.range(1).select(parse(F.col("id").cast("string")).alias("day"))._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("regexp_extract") == parts

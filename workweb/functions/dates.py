@@ -2,7 +2,7 @@
 
 Each parser first checks the whole text against a strict pattern with a
 regular expression, rebuilds a canonical ISO string from the captured parts
-and hands it to ``try_to_date`` / ``try_to_timestamp``, so impossible dates
+and hands it to ``try_cast`` / ``try_to_timestamp``, so impossible dates
 such as ``31 Feb 2024`` and any junk give null instead of an error, under
 ANSI mode and whatever the session's parser policy.  Timestamps are read as
 UTC wall time regardless of the session time zone.
@@ -25,12 +25,12 @@ def _as_col(c) -> Column:
 
 
 def _month_number(name: Column) -> Column:
-    """Month number (1-12) of a full or three-letter English month name."""
-    expr = None
-    for i, full in enumerate(MONTHS, start=1):
-        hit = name.isin(full, full[:3])
-        expr = F.when(hit, F.lit(i)) if expr is None else expr.when(hit, F.lit(i))
-    return expr
+    """Month number (1-12) of a full or three-letter English month name.
+
+    The name is looked up in one go: a case for every month would cut it out
+    of its text anew for each.
+    """
+    return F.array_position(F.array(*[F.lit(full[:3]) for full in MONTHS]), F.substring(name, 1, 3))
 
 
 _MONTH_ALT = "|".join(sorted({m for full in MONTHS for m in (full, full[:3])}, key=len, reverse=True))
@@ -38,8 +38,8 @@ _ABBR_ALT = "|".join(full[:3] for full in MONTHS)
 
 
 def _date_from_parts(year: Column, month: Column, day: Column) -> Column:
-    text = F.format_string("%04d-%02d-%02d", year.try_cast("int"), month.try_cast("int"), day.try_cast("int"))
-    return F.try_to_date(text, "yyyy-MM-dd")
+    text = F.concat_ws("-", year, month.cast("string"), day.cast("string"))
+    return text.try_cast("date")
 
 
 def _utc_timestamp(year, month, day, hour, minute, second) -> Column:
