@@ -195,3 +195,9 @@ def test_kept_contact_lines_are_cleaned_once(spark, exports):
         assert sorted(build_table(kept, name).collect(), key=str) == sorted(build_table(plain, name).collect(), key=str)
     plans = [st.contact_names._jdf.queryExecution().executedPlan().toString() for st in (kept, plain)]
     assert ["regexp_replace" in plan for plan in plans] == [False, True]
+
+
+def test_names_of_nodes_are_listed_without_reading_dates(exports):
+    for name in ("company_nodes", "user_nodes"):
+        plan = build_table(Staged(exports), name)._jdf.queryExecution().optimizedPlan().toString()
+        assert " as date)" not in plan.lower() and " as timestamp)" not in plan.lower()

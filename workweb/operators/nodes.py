@@ -23,7 +23,8 @@ def user_nodes(bundles: DataFrame, contact_names: DataFrame, parties: DataFrame)
 
 def company_nodes(positions: DataFrame, contact_jobs: DataFrame, follows: DataFrame, saved_jobs: DataFrame) -> DataFrame:
     """Employers, contacts' employers, followed and saved-job companies."""
-    names = union_all([df.select(F.col("company").alias("name")) for df in (positions, contact_jobs, follows, saved_jobs)])
+    # Distinct names per table: the planner then leaves out the other columns, with their dates, before it compares rows.
+    names = union_all([df.select(F.col("company").alias("name")).distinct() for df in (positions, contact_jobs, follows, saved_jobs)])
     return names.where(non_empty("name")).distinct()
 
 

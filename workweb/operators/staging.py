@@ -196,5 +196,7 @@ def stage_connections(tables: ExportTables, lines: DataFrame | None = None) -> D
 
 def invitation_parties(invitations: DataFrame) -> DataFrame:
     """Every non-empty sender or recipient key of staged invitations, once."""
-    names = invitations.select(F.explode(F.array("from_key", "to_key")).alias("name"))
+    # Distinct pairs need no send times, so these aren't read.
+    pairs = invitations.select("from_key", "to_key").distinct()
+    names = pairs.select(F.explode(F.array("from_key", "to_key")).alias("name"))
     return names.where(non_empty("name")).distinct()
