@@ -143,3 +143,16 @@ def test_dates_cut_each_part_out_of_the_text_once(spark):
     for parse, parts in ((wf.parse_day_date, 3), (wf.parse_month_date, 2)):
         plan = spark.range(1).select(parse(F.col("id").cast("string")).alias("day"))._jdf.queryExecution().executedPlan().toString()
         assert plan.count("regexp_extract") == parts
+
+
+def test_times_are_read_without_a_search_for_each_part(spark):
+    for parse in (wf.parse_short_timestamp, wf.parse_zoned_timestamp):
+        plan = spark.range(1).select(parse(F.col("id").cast("string")).alias("time"))._jdf.queryExecution().executedPlan().toString()
+        assert "regexp_extract" not in plan
+
+
+def test_times_that_do_not_exist_are_null(spark):
+    short = ["2/29/24, 1:00 AM", "2/29/23, 1:00 AM", "6/4/25, 0:10 AM", "6/4/25, 13:10 PM", "6/4/25, 1:60 PM", " 6/4/25,\t\n3:07 PM ", "6/4/2025, 3:07 PM", None]
+    assert _utc(spark, wf.parse_short_timestamp, short) == ["2024-02-29 01:00:00", None, None, None, None, "2025-06-04 15:07:00", None, None]
+    zoned = ["Wed Jun 04 24:00:00 UTC 2025", "Wed Jun 04 23:60:00 UTC 2025", "Wed Jun 04 23:59:60 UTC 2025", "Wed Jun 04 23:59:59 PST 2025", None]
+    assert _utc(spark, wf.parse_zoned_timestamp, zoned) == [None] * 5

@@ -42,13 +42,9 @@ def _date_from_parts(year: Column, month: Column, day: Column) -> Column:
     return text.try_cast("date")
 
 
-def _utc_timestamp(year, month, day, hour, minute, second) -> Column:
-    text = F.format_string(
-        "%04d-%02d-%02dT%02d:%02d:%02dZ",
-        year.try_cast("int"), month.try_cast("int"), day.try_cast("int"),
-        hour.try_cast("int"), minute.try_cast("int"), second.try_cast("int"),
-    )
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+def _utc_timestamp(date: Column, time: Column) -> Column:
+    """``2025-6-4`` and ``15:07:09`` to a UTC timestamp; null for a day or time that doesn't exist."""
+    return F.concat(date, F.lit("T"), time, F.lit("Z")).try_cast("timestamp")
 
 
 def _guarded(text: Column, pattern: str, parsed: Column) -> Column:
@@ -85,19 +81,21 @@ def parse_short_timestamp(c) -> Column:
     the ends are trimmed first.  The year is 2000 plus the two digits; 12 AM
     is hour 0 and 12 PM hour 12.
     """
-    v = F.regexp_replace(_as_col(c), r"(?U)[\s\x{00A0}\x{202F}]+", " ")
-    v = F.regexp_replace(v, r"^ | $", "")
-    pattern = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}), ([0-9]{1,2}):([0-9]{2}) (AM|PM)\z"
-    month = F.regexp_extract(v, pattern, 1).try_cast("int")
-    day = F.regexp_extract(v, pattern, 2).try_cast("int")
-    year = F.regexp_extract(v, pattern, 3).try_cast("int") + 2000
-    hour12 = F.regexp_extract(v, pattern, 4).try_cast("int")
-    minute = F.regexp_extract(v, pattern, 5).try_cast("int")
-    pm = F.regexp_extract(v, pattern, 6) == "PM"
-    valid_hour = (hour12 >= 1) & (hour12 <= 12) & (minute <= 59)
-    hour = (hour12 % 12) + F.when(pm, 12).otherwise(0)
-    ts = _utc_timestamp(year, month, day, hour, minute, F.lit(0))
-    return F.when(v.rlike(pattern) & valid_hour, ts)
+    clean = F.trim(F.regexp_replace(_as_col(c), r"(?U)[\s\x{00A0}\x{202F}]+", " "))
+    # Held as an array's item, the clean text is made once for all of its parts.
+    return F.get(F.transform(F.array(clean), _short_timestamp), F.lit(0))
+
+
+def _short_timestamp(v: Column) -> Column:
+    pattern = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}, (?:0?[1-9]|1[0-2]):[0-5][0-9] [AP]M\z"
+    day = F.substring_index(v, ",", 1)
+    date = F.concat(
+        F.lit("20"), F.substring_index(day, "/", -1), F.lit("-"), F.substring_index(day, "/", 1), F.lit("-"),
+        F.substring_index(F.substring_index(day, "/", 2), "/", -1),
+    )
+    hour12 = F.substring_index(F.substring_index(v, ":", 1), " ", -1).try_cast("int")
+    hour = (hour12 % 12) + F.when(F.endswith(v, F.lit("PM")), 12).otherwise(0)
+    return _guarded(v, pattern, _utc_timestamp(date, F.concat(hour.cast("string"), F.lit(":"), F.substring(v, -5, 2), F.lit(":00"))))
 
 
 def parse_zoned_timestamp(c) -> Column:
@@ -108,19 +106,10 @@ def parse_zoned_timestamp(c) -> Column:
     gives null.
     """
     v = _as_col(c)
-    pattern = (
-        rf"^[A-Za-z]{{3}} ({_ABBR_ALT}) ([0-9]{{2}}) "
-        r"([0-9]{2}):([0-9]{2}):([0-9]{2}) (UTC|GMT) ([0-9]{4})\z"
-    )
-    month = _month_number(F.regexp_extract(v, pattern, 1))
-    day = F.regexp_extract(v, pattern, 2)
-    hour = F.regexp_extract(v, pattern, 3).try_cast("int")
-    minute = F.regexp_extract(v, pattern, 4).try_cast("int")
-    second = F.regexp_extract(v, pattern, 5).try_cast("int")
-    year = F.regexp_extract(v, pattern, 7)
-    ok = (hour <= 23) & (minute <= 59) & (second <= 59)
-    ts = _utc_timestamp(year, month, day, hour, minute, second)
-    return F.when(v.rlike(pattern) & ok, ts)
+    # Every part has its place in the text.
+    pattern = rf"^[A-Za-z]{{3}} (?:{_ABBR_ALT}) [0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} (?:UTC|GMT) [0-9]{{4}}\z"
+    date = F.concat_ws("-", F.substring(v, -4, 4), _month_number(F.substring(v, 5, 3)).cast("string"), F.substring(v, 9, 2))
+    return _guarded(v, pattern, _utc_timestamp(date, F.substring(v, 12, 8)))
 
 
 def parse_iso_date(c) -> Column:
