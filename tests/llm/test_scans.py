@@ -10,8 +10,10 @@ import time
 import textwrap
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from workweb.llm.license_texts import LICENSE_TEXTS
-from workweb.llm.licenses import find_licenses
+from workweb.llm.licenses import canonical, find_licenses
 from workweb.llm.pii import find_personal_data, personal_data_report, sanitise
 from workweb.llm.secret_scan import find_secrets, key_spans
 
@@ -157,6 +159,29 @@ def test_common_titles_and_copyright_statements_without_a_year(make_docs):
     assert [(rows[i].licenses, rows[i].is_license_text) for i in range(3)] == [(["MIT"], True), (["MIT"], True), (["ISC"], True)]
 
 
+def test_comparing_a_text_costs_little_more_than_cutting_it_into_words(spark, prose):
+    text = "\n".join(prose(12, i) for i in range(300))
+    texts = spark.range(400, numPartitions=4).select(F.concat(F.lit(text), F.col("id").cast("string")).alias("text")).localCheckpoint()
+
+    def seconds(made):
+        taken = []
+        for _ in range(4):
+            began = time.monotonic()
+            texts.select(F.max(F.length(made))).collect()
+            taken.append(time.monotonic() - began)
+        return min(taken)
+
+    words = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", "  ")
+    assert seconds(canonical(F.col("text"))) < 2.8 * seconds(words)
+
+
+def test_statements_are_left_out_wherever_they_stand(spark):
+    """Made-up statements: with a year or sign on any line, without one only as a paragraph of their own."""
+    texts = ["a\n\ncopyright some body\n\nb", "a\ncopyright some body\nb", "a\n(c) 2020 some body\nb", "a\n \t\r\nCopyright some body\r\n\r\nb", "© some body\nb", "a  non-commercial v 2"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").select("i", canonical(F.col("text")).alias("c")).collect()
+    assert [r.c for r in sorted(rows)] == ["a b", "a copyright some body b", "a b", "a b", "b", "a non commercial version 2"]
+
+
 def test_wrapped_keys_in_settings_files_and_long_runs():
     """A made-up DER key and OpenSSH key, and lines that only look like the start of one."""
     number = bytes([2, 17]) + bytes(range(1, 18))

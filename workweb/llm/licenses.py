@@ -29,17 +29,20 @@ SPELLINGS = {
 _YEAR = r"(?:(?:19|20)[0-9]{2}|yyyy|year)\b"
 # A licence's own sentences may also have a line that begins with the word copyright, or an item (c).
 _COPYRIGHT_LINE = rf"(?m)^[^\w\n]*(?:copyright[^\w\n]*(?:\(c\)|©|{_YEAR})|\(c\)[^\w\n]*{_YEAR}|©).*$"
-# Without a year, such a statement is a paragraph of one line.
-_COPYRIGHT_LINE += r"|(?<=\n[\x20\t]{0,9}\r?\n)copyright\b.*(?=\r?\n[\x20\t]*\r?\n)"
+# Without a year, such a statement is a paragraph of one line.  The word comes first, or each character would be looked back from.
+_COPYRIGHT_LINE += r"|copyright\b(?<=\n[\x20\t]{0,9}\r?\ncopyright).*(?=\r?\n[\x20\t]*\r?\n)"
 
 
 def canonical(text: Column) -> Column:
     """``text`` as words with single spaces, in the form in which licence texts are compared."""
-    plain = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, " ")
-    words = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
+    lower = F.lower(text)
+    stated = F.contains(lower, F.lit("copyright")) | F.contains(lower, F.lit("(c)")) | F.contains(lower, F.lit("©"))
+    plain = F.when(stated, F.regexp_replace(lower, _COPYRIGHT_LINE, " ")).otherwise(lower)
+    # Most characters are plain letters, which are told faster by their range than by their category.
+    words = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^a-z0-9\p{L}\p{N}]+", "  "), F.lit(" "))
     for spelling, chosen in SPELLINGS.items():
         words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {chosen} "))
-    return F.trim(F.regexp_replace(words, " +", " "))
+    return F.trim(F.replace(words, F.lit("  "), F.lit(" ")))
 
 
 def known_digests(docs: DataFrame, known: Sequence[tuple[str, str]] = LICENSE_TEXTS) -> DataFrame:
