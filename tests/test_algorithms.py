@@ -11,6 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from workweb.operators import louvain
 from workweb.operators import projections as P
 from workweb.operators import reports as R
 from workweb.operators import similarity
@@ -347,3 +348,11 @@ def test_similarity_stats(spark):
     s = R.similarity_stats(pairs).first()
     # Ana-Beto, Dani-Eva and Core-Dyne in both directions.
     assert (s.pairs, s.nodes_with_peers, s.avg_degree, s.mean_peers) == (6, 6, 4.0, 1.0)
+
+
+def test_communities_that_gain_by_no_merge_are_left_out_of_later_rounds(spark):
+    members = spark.createDataFrame([("a", "x", 3), ("b", "x", 3), ("c", "y", 4)], "node string, company string, a long")
+    staff = spark.createDataFrame([("x", 6), ("y", 4)], "company string, n long")
+    joining, gaining = louvain._Level(members, staff, 42, 256).merges(0)
+    assert [tuple(r) for r in joining.collect()] == [("b", "a")]
+    assert sorted(r.node for r in gaining.collect()) == ["a", "b"]

@@ -22,7 +22,9 @@ A small component's gain is a tiny share of a large graph's modularity, so
 local moves don't decide when the work is done.  Merging does: communities
 join their best partners, round by round, until no two linked communities
 gain anything by it.  Whether a merge gains is decided in whole numbers, so
-it is as exact in a graph of billions of edges as in a small one.
+it is as exact in a graph of billions of edges as in a small one.  The gain of
+joining a merged community is the sum of the gains of joining its parts, so a
+community that gains with no other one is finished, and later rounds leave it out.
 
 Moves may leave a community in parts that nothing links, when the member
 between them goes elsewhere.  Each such part becomes a community of its own
@@ -121,8 +123,10 @@ class _Level:
             "node", "own_c", "b.cand", "sizeD", "b.sizeC"
         )
 
-    def merges(self, round_no: int) -> DataFrame:
-        """node and community of nodes that join another one, each with a gain; none if no merge of two linked nodes gains.
+    def merges(self, round_no: int) -> tuple[DataFrame, DataFrame]:
+        """Nodes that join another one (``cand``), each with a gain, and all nodes that would gain by a merge.
+
+        Both are empty if no merge of two linked nodes gains.
 
         A node's best partner is the one with the highest gain.  Where two
         nodes are each other's best partner, the smaller one stays and the
@@ -162,7 +166,7 @@ class _Level:
         drawn = joining.join(wanting, "to").where(F.col("first") | (chance < room / F.col("all"))).transform(materialize)
         together = drawn.groupBy("to").agg(F.sum("deg").alias("drawn"))
         still = F.col("gain") > _whole("deg") * _whole(F.col("drawn") - F.col("deg"))
-        return drawn.join(together, "to").where(F.col("first") | still).select("node", F.col("to").alias("cand"))
+        return drawn.join(together, "to").where(F.col("first") | still).select("node", F.col("to").alias("cand")), best.select("node")
 
 
 def _whole(c: str | Column) -> Column:
@@ -170,9 +174,10 @@ def _whole(c: str | Column) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("decimal(19,0)")
 
 
-def _apply(comm: DataFrame, moves: DataFrame) -> DataFrame:
+def _apply(comm: DataFrame, moves: DataFrame, by: str = "node") -> DataFrame:
+    """The assignment after ``moves``, which say where single nodes or whole communities go."""
     return (
-        comm.join(moves.select("node", "cand"), "node", "left")
+        comm.join(moves.select(by, "cand"), by, "left")
         .select("node", F.coalesce("cand", "community").alias("community"))
         .transform(materialize)
     )
@@ -270,9 +275,22 @@ def louvain_communities(users: DataFrame, memberships: DataFrame, chunk: int = D
     user_node, b = first_node, first_b
     contract(linked_parts(b, reached.transform(materialize)).withColumnRenamed("part", "community").transform(materialize))
     round_no = 0
-    while not (merges := _Level(b, staff, m, chunk).merges(round_no).transform(materialize)).isEmpty():
-        contract(_apply(b.select("node", F.col("node").alias("community")).distinct(), merges))
+    comm = b.select("node", F.col("node").alias("community")).distinct()
+    while True:
+        merges, gaining = _Level(b, staff, m, chunk).merges(round_no)
+        merges = merges.transform(materialize)
+        if merges.isEmpty():
+            break
+        comm = _apply(comm, merges.withColumnRenamed("node", "community"), "community")
+        b = (
+            b.join(gaining, "node")
+            .join(merges, "node", "left")
+            .groupBy(F.coalesce("cand", "node").alias("node"), "company")
+            .agg(F.sum("a").alias("a"))
+            .transform(materialize)
+        )
         round_no += 1
+    user_node = user_node.join(comm, "node").select("user", F.col("community").alias("node")).transform(materialize)
     log.info("louvain: %d levels, %d rounds of merges", level_no, round_no)
     naming = user_node.groupBy("node").agg(F.min("user").alias("community_id"))
     assigned = user_node.join(naming, "node").select(F.col("user").alias("name"), "community_id")
